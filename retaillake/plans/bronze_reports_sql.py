@@ -6,7 +6,7 @@ from retaillake.plans.silver_sql import (
     _order_by, batch_date_sql, canonical_sql, email_norm_sql, email_valid_sql, known_sql, money_sql,
     silver_ctes, std_select, title_sql,
 )
-from retaillake.schemas import BRONZE_SCHEMAS, DATASETS, KEYS, VOCAB_COLUMNS
+from retaillake.schemas import BRONZE_SCHEMAS, DATASETS, KEYS, MONEY_COLUMNS, VOCAB_COLUMNS
 
 BD = batch_date_sql()
 
@@ -125,3 +125,23 @@ st AS (
   FROM o LEFT JOIN silver_customers c ON o.customer_id = c.customer_id
          LEFT JOIN silver_products p ON o.product_id = p.product_id)
 SELECT * FROM st WHERE customer_state <> 'ok' OR product_state <> 'ok'"""
+
+
+def dedupe_by_key_sql(name: str) -> str:
+    """Typed dated rows with a key, one per key: earliest created_at, then the other columns."""
+    cols = []
+    for f in BRONZE_SCHEMAS[name].fields:
+        cols.append(f"{money_sql(f.name)} AS {f.name}" if f.name in MONEY_COLUMNS[name] else f.name)
+    return f"""SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {KEYS[name]} ORDER BY {_order_by(name, first=('created_at',), last=('partition_date',))}) AS _rn
+  FROM (SELECT {', '.join(cols)}, {BD} AS partition_date FROM bronze_{name}
+        WHERE {BD} IS NOT NULL AND {KEYS[name]} IS NOT NULL)) WHERE _rn = 1"""
+
+
+PAYMENTS_DEDUPE_SQL = dedupe_by_key_sql("payments")
+
+REJECTED_PAYMENTS_SQL = f"""SELECT payment_id, {BD} AS partition_date, source_file, created_at, amount,
+  list_filter([CASE WHEN payment_id IS NULL THEN 'null_key' END,
+               CASE WHEN NOT coalesce({money_sql('amount')} > 0, false) THEN 'bad_amount' END], lambda x: x IS NOT NULL) AS reasons
+FROM bronze_payments
+WHERE {BD} IS NOT NULL AND (payment_id IS NULL OR NOT coalesce({money_sql('amount')} > 0, false))"""
