@@ -109,8 +109,8 @@ LATE_RESENT_ORDERS_SQL = f"""WITH std AS (
 surv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY order_id, partition_date
           ORDER BY {_order_by('orders', first=('created_at',))}) AS _rn FROM std) WHERE _rn = 1)
 SELECT order_id, min(partition_date) AS first_batch_date, max(partition_date) AS last_batch_date,
-  count(*) AS batches, arg_min(order_status, partition_date) AS first_status,
-  arg_max(order_status, partition_date) AS last_status
+  count(*) AS batches, (list(order_status ORDER BY partition_date))[1] AS first_status,
+  (list(order_status ORDER BY partition_date DESC))[1] AS last_status
 FROM surv GROUP BY order_id HAVING count(*) >= 2"""
 
 ORPHAN_ORDERS_SQL = silver_ctes(("customers", "products")) + f""",
