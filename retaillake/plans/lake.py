@@ -108,6 +108,13 @@ def append_bronze(raw: DataFrame, lake: Lake, name: str) -> None:
      .write.mode("append").partitionBy("partition_date").parquet(lake.bronze(name)))
 
 
+def load_landing(spark: SparkSession, folder: str, lake: Lake, name: str) -> None:
+    """Appends every dated file of a landing folder to the Bronze store."""
+    from retaillake.sources.bronze import read_daily_files
+
+    append_bronze(read_daily_files(spark, folder, name), lake, name)
+
+
 def bronze_partition_counts(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
     """Rows stored per dataset and partition of the Bronze store."""
     frames = [

@@ -53,17 +53,49 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(raw_schema(name)).parquet(path)
 
 
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+
+
+def _nanos_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
+    """Timestamp columns that a file stores in nanoseconds (they read as bigint)."""
+    found = spark.read.parquet(path).schema
+    names = {f.name: f.dataType for f in found.fields}
+    return [f.name for f in schema.fields
+            if isinstance(f.dataType, T.TimestampNTZType) and isinstance(names.get(f.name), T.LongType)]
+
+
 def read_daily_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Rows of every Parquet file in a landing folder, tagged with their file name.
 
-    A missing or empty folder is an error, as there is nothing to promote.
+    Files written by pandas often store timestamps in nanoseconds, which
+    Spark cannot read as timestamps; such files are read with those columns
+    as integers and converted to microsecond ``timestamp_ntz``. Only the
+    footers of the folder's files are inspected (one file per day). A missing
+    or empty folder is an error, as there is nothing to load.
     """
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"no Bronze folder for {name}: {folder}")
-    df = spark.read.schema(BRONZE_SCHEMAS[name]).parquet(folder)
-    if not df.inputFiles():
+    schema = BRONZE_SCHEMAS[name]
+    files = spark.read.schema(schema).parquet(folder).inputFiles()
+    if not files:
         raise FileNotFoundError(f"Bronze folder for {name} has no files: {folder}")
-    return df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+    spark.conf.set(NANOS_AS_LONG, "true")
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for f in sorted(files):
+        groups.setdefault(tuple(_nanos_columns(spark, f, schema)), []).append(f)
+    frames = []
+    for nanos, paths in groups.items():
+        read_schema = T.StructType([T.StructField(f.name, T.LongType() if f.name in nanos else f.dataType, True)
+                                    for f in schema.fields])
+        df = spark.read.schema(read_schema).parquet(*paths).withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+        for c in nanos:
+            epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            df = df.withColumn(c, F.timestamp_add("MICROSECOND", F.floor(F.col(c) / 1000), epoch))
+        frames.append(df)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def with_batch_date(raw: DataFrame) -> DataFrame:
