@@ -19,7 +19,7 @@ import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,39 +166,44 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
             start: dt.date | None = None, end: dt.date | None = None) -> list[tuple]:
     """Promotes every batch date of ``name`` in ``[start, end]`` into Silver.
 
-    Without ``start`` the whole Silver dataset is rebuilt (static overwrite);
-    otherwise only the partitions of dates in the range are replaced, and keys
-    already in Silver before ``start`` are skipped. Dates in the range whose
-    rows were all rejected or seen earlier get an empty partition, so no stale
-    rows survive. Returns the manifest rows written (one per date).
+    Without ``start`` or ``end`` the whole Silver dataset is rebuilt (static
+    overwrite); otherwise only the partitions of dates in the range are
+    replaced, and keys already in Silver before ``start`` are skipped. Rows
+    per date are counted while they are written (``observe``), in the same
+    pass; a date whose rows were all rejected or seen earlier gets an empty
+    partition, so no stale rows survive. Returns the manifest rows written
+    (one per date with Bronze rows).
     """
     key = dataset(name).key
+    bronze = dated(raw_of(name).select(SOURCE_FILE))
+    if start is not None:
+        bronze = bronze.where(F.col("partition_date") >= F.lit(start))
+    if end is not None:
+        bronze = bronze.where(F.col("partition_date") <= F.lit(end))
+    # One row per date: bounded by the number of days in the range.
+    bronze_counts = {r["partition_date"]: int(r["n"]) for r in
+                     bronze.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if not bronze_counts:
+        return []
+    days = sorted(bronze_counts)
+
     flagged = flagged_range(spark, raw_of, lake, name, start, end)
     out = cleaning.silver_rows(flagged, name)
     if start is not None:
         earlier = read_silver(spark, lake, name).where(F.col("partition_date") < F.lit(start)).select(key)
         out = out.join(earlier, key, "left_anti")
+    seen = Observation(f"promote_{name}_{uuid.uuid4().hex[:8]}")
+    out = out.observe(seen, *[F.count_if(F.col("partition_date") == F.lit(d)).alias(d.isoformat()) for d in days])
     mode = "static" if start is None and end is None else "dynamic"
     (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("partition_date").parquet(lake.silver(name)))
-
-    bronze_counts = flagged.groupBy("partition_date").agg(F.count(F.lit(1)).alias("bronze_rows"))
-    stored = read_silver(spark, lake, name)
-    if start is not None:
-        stored = stored.where(F.col("partition_date") >= F.lit(start))
-    if end is not None:
-        stored = stored.where(F.col("partition_date") <= F.lit(end))
-    silver_counts = stored.groupBy("partition_date").agg(F.count(F.lit(1)).alias("silver_rows"))
-    counts = (bronze_counts.join(silver_counts, "partition_date", "left")
-              .select("partition_date", "bronze_rows", F.coalesce("silver_rows", F.lit(0)).alias("silver_rows"))
-              .orderBy("partition_date").collect())
-    _write_empty_partitions(spark, lake, name, [r["partition_date"] for r in counts if r["silver_rows"] == 0])
+    written = {dt.date.fromisoformat(k): int(v) for k, v in seen.get.items()}
+    _write_empty_partitions(spark, lake, name, [d for d in days if written.get(d, 0) == 0])
 
     run_id = uuid.uuid4().hex
     now = dt.datetime.now().replace(microsecond=0)
-    rows = [(name, r["partition_date"], int(r["bronze_rows"]), int(r["silver_rows"]), run_id, now) for r in counts]
-    if rows:
-        spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
+    rows = [(name, d, bronze_counts[d], written.get(d, 0), run_id, now) for d in days]
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
     return rows
 
 
