@@ -39,6 +39,23 @@ MANIFEST_SCHEMA = T.StructType([
 ])
 
 
+# Target rows per written file; partitions are clustered so that each date's
+# rows land in ceil(rows / ROWS_PER_FILE) files, written by parallel tasks.
+ROWS_PER_FILE = 1_000_000
+
+
+def cluster_by_date(df: DataFrame, spread: list, max_rows_per_date: int) -> DataFrame:
+    """Hash-partitions rows by ``(partition_date, bucket)`` before a partitioned write.
+
+    Without it every task writes a file for every date it holds (tasks x dates
+    small files). With it a date's rows spread over just enough buckets to
+    keep files near :data:`ROWS_PER_FILE` rows, so a busy sale day is written
+    by several tasks while a quiet day gets one file.
+    """
+    buckets = max(1, -(-max_rows_per_date // ROWS_PER_FILE))
+    return df.repartition("partition_date", F.pmod(F.xxhash64(*spread), F.lit(buckets)))
+
+
 class Lake:
     """Paths of one lake root."""
 
@@ -104,7 +121,12 @@ def append_bronze(raw: DataFrame, lake: Lake, name: str) -> None:
     batch twice doubles its rows; stray-file rows are not written.
     """
     cols = [f.name for f in raw_schema(name).fields]
-    (dated(raw.select(*cols))
+    rows = dated(raw.select(*cols))
+    per_date = rows.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
+    if per_date is None or per_date["m"] is None:
+        return
+    spread = [F.col(c) for c in cols]
+    (cluster_by_date(rows, spread, int(per_date["m"]))
      .write.mode("append").partitionBy("partition_date").parquet(lake.bronze(name)))
 
 
@@ -192,6 +214,7 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
     if start is not None:
         earlier = read_silver(spark, lake, name).where(F.col("partition_date") < F.lit(start)).select(key)
         out = out.join(earlier, key, "left_anti")
+    out = cluster_by_date(out, [F.col(key)], max(bronze_counts.values()))
     seen = Observation(f"promote_{name}_{uuid.uuid4().hex[:8]}")
     out = out.observe(seen, *[F.count_if(F.col("partition_date") == F.lit(d)).alias(d.isoformat()) for d in days])
     mode = "static" if start is None and end is None else "dynamic"
