@@ -154,3 +154,24 @@ def dataset(name: str) -> Dataset:
     if name not in BRONZE_SCHEMAS:
         raise ValueError(f"unknown dataset {name!r}; expected one of {DATASETS}")
     return Dataset(name, KEYS[name], BRONZE_SCHEMAS[name], MONEY_COLUMNS[name])
+
+
+# Word lists for synthetic Indian-locale contact details, written for this
+# library: given names, family names, cities, states and mail domains.
+FIRST_NAMES = (
+    "Aarav", "Vivaan", "Aditya", "Vihaan", "Arjun", "Sai", "Reyansh", "Krishna", "Ishaan", "Rohan",
+    "Ananya", "Diya", "Saanvi", "Aadhya", "Kavya", "Priya", "Meera", "Isha", "Neha", "Pooja",
+)
+LAST_NAMES = (
+    "Sharma", "Verma", "Gupta", "Patel", "Reddy", "Nair", "Iyer", "Rao", "Singh", "Kumar",
+    "Das", "Mehta", "Joshi", "Chopra", "Bose", "Menon", "Pillai", "Kapoor", "Malhotra", "Banerjee",
+)
+CITIES = (
+    "Mumbai", "Delhi", "Bengaluru", "Hyderabad", "Chennai", "Kolkata", "Pune", "Ahmedabad", "Jaipur",
+    "Lucknow", "Kochi", "Indore", "Bhopal", "Nagpur", "Surat", "Patna",
+)
+STATES = (
+    "Andhra Pradesh", "Assam", "Bihar", "Gujarat", "Haryana", "Karnataka", "Kerala", "Madhya Pradesh",
+    "Maharashtra", "Odisha", "Punjab", "Rajasthan", "Tamil Nadu", "Telangana", "Uttar Pradesh", "West Bengal",
+)
+MAIL_DOMAINS = ("gmail.com", "yahoo.co.in", "outlook.com", "rediffmail.com", "example.in")

@@ -75,3 +75,13 @@ def test_attach_random_parent(spark):
     with pytest.raises(ValueError):
         attach_random_parent(child, empty, h(3, "pick", F.col("c")), h(3, "rank", F.col("pid")), ["pid", "label"],
                              {"pid": "pid"})
+
+
+def test_union_batches_by_name(spark):
+    from retaillake.operators.batches import union_batches
+
+    a = spark.createDataFrame([("k1", 1)], "k string, v int")
+    b = spark.createDataFrame([(2, "k2"), (2, "k2")], "v int, k string")
+    c = spark.createDataFrame([("k3",)], "k string")
+    got = sorted((r["k"], r["v"]) for r in union_batches(a, b, c).collect())
+    assert got == [("k1", 1), ("k2", 2), ("k2", 2), ("k3", None)]
