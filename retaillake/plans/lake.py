@@ -34,6 +34,9 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("partition_date", T.DateType(), False),
     T.StructField("bronze_rows", T.LongType(), False),
     T.StructField("silver_rows", T.LongType(), False),
+    T.StructField("null_key", T.LongType(), True),
+    T.StructField("invalid", T.LongType(), True),
+    T.StructField("dropped", T.LongType(), True),
     T.StructField("run_id", T.StringType(), False),
     T.StructField("written_at", T.TimestampNTZType(), False),
 ])
@@ -107,10 +110,24 @@ def read_manifest(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASE
     for f in frames[1:]:
         allrows = allrows.unionByName(f)
     latest = allrows.groupBy("dataset", "partition_date").agg(
-        F.max(F.struct("written_at", "run_id", "bronze_rows", "silver_rows")).alias("m"))
+        F.max(F.struct("written_at", "run_id", "bronze_rows", "silver_rows", "null_key", "invalid", "dropped"))
+        .alias("m"))
     return latest.select("dataset", "partition_date", "m.bronze_rows", "m.silver_rows")
 
 
+def read_audit(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
+    """Counts recorded per promoted date: rejected (null key, invalid), dropped and kept."""
+    frames = [read_partitioned(spark, lake.manifest(n), MANIFEST_SCHEMA) for n in names]
+    allrows = frames[0]
+    for f in frames[1:]:
+        allrows = allrows.unionByName(f)
+    latest = allrows.groupBy("dataset", "partition_date").agg(
+        F.max(F.struct("written_at", "run_id", "bronze_rows", "null_key", "invalid", "dropped", "silver_rows"))
+        .alias("m"))
+    return latest.select("dataset", "partition_date", "m.bronze_rows", "m.null_key", "m.invalid", "m.dropped",
+                         "m.silver_rows")
+
+
 # ---------------------------------------------------------------- Bronze
 
 
@@ -184,6 +201,20 @@ def _write_empty_partitions(spark: SparkSession, lake: Lake, name: str, days: It
             f"{lake.silver(name)}/partition_date={d.isoformat()}")
 
 
+def _observed(obs: Observation) -> dict[str, int]:
+    """Metrics of an observation; empty when adaptive execution pruned an empty subtree.
+
+    When a stage produces no rows, adaptive execution replaces the plan above
+    it with an empty relation and its metrics node never runs; no row passed
+    it, so every count it would report is zero.
+    """
+    try:
+        values = obs.get
+    except Exception:
+        return {}
+    return {k: int(v or 0) for k, v in values.items()}
+
+
 def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
             start: dt.date | None = None, end: dt.date | None = None) -> list[tuple]:
     """Promotes every batch date of ``name`` in ``[start, end]`` into Silver.
@@ -210,6 +241,14 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
     days = sorted(bronze_counts)
 
     flagged = flagged_range(spark, raw_of, lake, name, start, end)
+    # Rejections per date are counted as rows stream through the same job.
+    rejects = Observation(f"rejects_{name}_{uuid.uuid4().hex[:8]}")
+    metrics = []
+    for d in days:
+        on_day = F.col("partition_date") == F.lit(d)
+        metrics.append(F.count_if(on_day & F.col("null_key")).alias(f"null_key_{d.isoformat()}"))
+        metrics.append(F.count_if(on_day & ~F.col("null_key") & ~F.col("_valid")).alias(f"invalid_{d.isoformat()}"))
+    flagged = flagged.observe(rejects, *metrics)
     out = cleaning.silver_rows(flagged, name)
     if start is not None:
         earlier = read_silver(spark, lake, name).where(F.col("partition_date") < F.lit(start)).select(key)
@@ -220,12 +259,19 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
     mode = "static" if start is None and end is None else "dynamic"
     (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy("partition_date").parquet(lake.silver(name)))
-    written = {dt.date.fromisoformat(k): int(v) for k, v in seen.get.items()}
+    written = {dt.date.fromisoformat(k): v for k, v in _observed(seen).items()}
+    rejected = _observed(rejects)
     _write_empty_partitions(spark, lake, name, [d for d in days if written.get(d, 0) == 0])
 
     run_id = uuid.uuid4().hex
     now = dt.datetime.now().replace(microsecond=0)
-    rows = [(name, d, bronze_counts[d], written.get(d, 0), run_id, now) for d in days]
+    rows = []
+    for d in days:
+        null_key = rejected.get(f"null_key_{d.isoformat()}", 0)
+        invalid = rejected.get(f"invalid_{d.isoformat()}", 0)
+        kept = written.get(d, 0)
+        rows.append((name, d, bronze_counts[d], kept, null_key, invalid, bronze_counts[d] - null_key - invalid - kept,
+                     run_id, now))
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
     return rows
 

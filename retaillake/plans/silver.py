@@ -8,6 +8,7 @@ read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,15 +95,25 @@ def rejected_rows_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return back.select("dataset", "partition_date", "record_key", "created_at", "source_file", "reasons")
 
 
-def current_orders(flagged_orders: DataFrame) -> DataFrame:
-    """Current state of each order after merging all dates in ascending order.
+def _day_survivors(valid: DataFrame) -> DataFrame:
+    ds = dataset("orders")
+    return pick_survivors(valid.select(*ds.columns, "partition_date"), [ds.key, "partition_date"],
+                          survivor_order(ds.columns, ds.key))
+
+
+def current_orders(flagged_orders: DataFrame, through: dt.date | None = None) -> DataFrame:
+    """Current state of each order after merging dates in ascending order.
 
     A valid row of a later date replaces the stored version; invalid rows
-    never remove one. Within a date the usual survivor wins.
+    never remove one. Within a date the usual survivor wins. Computed in one
+    pass: per order, the survivor of its latest valid date and its first
+    valid date.
     """
     ds = dataset("orders")
-    valid = flagged_orders.where(F.col("_valid")).select(*ds.columns, "partition_date")
-    per_date = pick_survivors(valid, [ds.key, "partition_date"], survivor_order(ds.columns, ds.key))
+    valid = flagged_orders.where(F.col("_valid"))
+    if through is not None:
+        valid = valid.where(F.col("partition_date") <= F.lit(through))
+    per_date = _day_survivors(valid)
     payload = ds.columns[1:]
     latest = per_date.groupBy(ds.key).agg(
         F.max(F.struct("partition_date", *payload)).alias("_v"),
@@ -112,6 +123,58 @@ def current_orders(flagged_orders: DataFrame) -> DataFrame:
                          F.col("_v.partition_date").alias("partition_date"), "first_batch_date")
 
 
+CURRENT_COLUMNS = dataset("orders").columns + ["partition_date", "first_batch_date"]
+
+
+def write_current_version(state: DataFrame, store: str, day: dt.date) -> None:
+    """Stores the current-state table as of ``day`` (replacing that version only)."""
+    state.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(f"{store}/as_of={day.isoformat()}")
+
+
+def read_current_version(spark: SparkSession, store: str, before: dt.date) -> DataFrame | None:
+    """The newest stored version strictly before ``before``, or None."""
+    from retaillake.sources.bronze import path_exists
+
+    if not path_exists(spark, store):
+        return None
+    versions = spark.read.parquet(store).select("as_of").distinct()
+    row = versions.where(F.col("as_of") < F.lit(before)).agg(F.max("as_of").alias("v")).first()
+    if row is None or row["v"] is None:
+        return None
+    return spark.read.parquet(f"{store}/as_of={row['v'].isoformat()}")
+
+
+def merge_orders_day(spark: SparkSession, flagged_orders: DataFrame, store: str, day: dt.date) -> DataFrame:
+    """Upserts one batch date's valid orders into the current-state table.
+
+    Reads the newest version before ``day``, replaces every order that has a
+    valid row on ``day`` (keeping its first valid date), and stores the
+    result as the version of ``day``. Only versions before ``day`` are read,
+    so merging a date again gives the same table.
+    """
+    ds = dataset("orders")
+    new = _day_survivors(flagged_orders.where(F.col("_valid") & (F.col("partition_date") == F.lit(day))))
+    prev = read_current_version(spark, store, day)
+    if prev is None:
+        merged = new.withColumn("first_batch_date", F.col("partition_date"))
+    else:
+        firsts = prev.select(ds.key, F.col("first_batch_date").alias("_first"))
+        fresh = (new.join(firsts, ds.key, "left")
+                 .withColumn("first_batch_date", F.coalesce("_first", "partition_date")).drop("_first"))
+        merged = prev.select(*CURRENT_COLUMNS).join(new.select(ds.key), ds.key, "left_anti") \
+            .unionByName(fresh.select(*CURRENT_COLUMNS))
+    write_current_version(merged, store, day)
+    return spark.read.parquet(f"{store}/as_of={day.isoformat()}").select(*CURRENT_COLUMNS)
+
+
 def orders_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per order: its latest valid version and the first date it was valid."""
-    return current_orders(Tables(spark, source_dir).flagged("orders"))
+    """Current state of every order: history up to the day before the newest batch is
+    built in bulk and stored, then the newest batch date is merged into it."""
+    from retaillake.sources.bronze import latest_batch_date
+
+    t = Tables(spark, source_dir)
+    store = Lake(new_work_dir(spark, "lake")).current("orders")
+    newest = latest_batch_date(t.raw("orders"), "orders")
+    write_current_version(current_orders(t.flagged("orders"), newest - dt.timedelta(days=1)), store,
+                          newest - dt.timedelta(days=1))
+    return merge_orders_day(spark, t.flagged("orders"), store, newest)

@@ -175,3 +175,45 @@ def test_daily_files_with_nanosecond_timestamps(spark, scratch):
         == [(dt.date(2024, 1, 29), 1), (dt.date(2024, 1, 30), 1)]
     with pytest.raises(FileNotFoundError):
         read_daily_files(spark, scratch + "/missing", "customers")
+
+
+def test_current_state_merge_day_by_day(spark, scratch):
+    from retaillake.plans.silver import current_orders, merge_orders_day
+
+    d = ["2024-01-0%d.parquet" % i for i in (1, 2, 3, 4)]
+    src = write_exports(
+        scratch + "/src", customers=[customer("c1", file=d[0])], products=[product("p1", file=d[0])],
+        orders=[order("o1", "c1", "p1", file=d[0], status="Placed"), order("o2", "c1", "p1", file=d[0]),
+                order("o1", "c1", "p1", file=d[1], status="shipped"),
+                order("o1", "c1", "p1", file=d[2], qty=0, status="Cancelled"),
+                order("o3", "c1", "p1", file=d[3]), order("o2", "c1", "p1", file=d[3], status="Delivered ")])
+    flagged = Tables(spark, src).flagged("orders")
+    store = scratch + "/current"
+    for i in (1, 2, 3, 4):
+        merged = merge_orders_day(spark, flagged, store, dt.date(2024, 1, i)).collect()
+    merged_again = merge_orders_day(spark, flagged, store, dt.date(2024, 1, 4)).collect()
+    want = sorted(map(tuple, current_orders(flagged).collect()))
+    assert sorted(map(tuple, merged)) == want
+    assert sorted(map(tuple, merged_again)) == want
+    state = {r["order_id"]: r for r in merged}
+    assert state["o1"]["order_status"] == "Shipped" and state["o1"]["first_batch_date"] == dt.date(2024, 1, 1)
+    assert state["o2"]["partition_date"] == dt.date(2024, 1, 4) and state["o2"]["first_batch_date"] == dt.date(2024, 1, 1)
+
+
+def test_manifest_records_the_audit(spark, scratch):
+    from retaillake.plans.lake import read_audit
+    from rows import payment
+
+    src = write_exports(scratch + "/src", payments=[
+        payment("a", file=D1), payment("a", file=D1), payment("a", file=D2), payment(None, file=D1),
+        payment("b", amount=-1.0, file=D1), payment("b", amount=3.0, file=D2)])
+    lake = Lake(scratch + "/lake")
+    t = Tables(spark, src)
+    promote(spark, t.raw_of, lake, "payments")
+    got = sorted(tuple(r) for r in read_audit(spark, lake, ["payments"]).collect())
+    assert got == [("payments", dt.date(2024, 1, 1), 4, 1, 1, 1, 1), ("payments", dt.date(2024, 1, 2), 2, 0, 0, 1, 1)]
+    audit = {r["partition_date"]: r for r in cleaning.audit_counts(t.flagged("payments"), "payments").collect()}
+    for _, d, before, null_key, invalid, dropped, kept in got:
+        a = audit[d]
+        assert (before, null_key, invalid, dropped, kept) == (
+            a["rows_before"], a["null_key"], a["invalid"], a["duplicate"] + a["seen_earlier"], a["rows_after"])
