@@ -219,10 +219,12 @@ def build_returns(orders_raw: DataFrame, seed: int = 42, as_of: dt.datetime = DE
     return _output(_stamp(out, as_of), "returns")
 
 
-def append_batch(built: DataFrame, lake: Lake, name: str) -> DataFrame:
-    """Appends a built batch to its Bronze partition and returns that partition's rows.
+def append_batch(built: DataFrame, lake: Lake, name: str, day: dt.date) -> DataFrame:
+    """Appends a built batch to the Bronze partition of ``day`` and returns that partition's rows.
 
-    Built money is decimal; Bronze stores it as double, like the source.
+    Built money is decimal; Bronze stores it as double, like the source. The
+    read-back filters the partition column with a literal, so only that
+    partition's files are listed and read.
     """
     spark = built.sparkSession
     raw_cols = []
@@ -230,8 +232,7 @@ def append_batch(built: DataFrame, lake: Lake, name: str) -> DataFrame:
         raw_cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
     day_file = F.concat(F.date_format("partition_date", "yyyy-MM-dd"), F.lit(".parquet"))
     append_bronze(built.select(*raw_cols, day_file.alias(SOURCE_FILE)), lake, name)
-    days = built.select("partition_date").distinct()
-    stored = read_bronze_store(spark, lake, name).join(days, "partition_date", "left_semi")
+    stored = read_bronze_store(spark, lake, name).where(F.col("partition_date") == F.lit(day))
     typed_cols = []
     for f in dataset(name).typed.fields:
         typed_cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
@@ -243,21 +244,21 @@ def orders_batch_build(spark: SparkSession, source_dir: str, n: int = 5000, seed
     """Builds ``n`` orders from the newest Bronze customers and products and appends them."""
     built = build_orders(spark, read_raw(spark, source_dir, "customers"), read_raw(spark, source_dir, "products"),
                          n, seed, batch_id, as_of)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "orders")
+    return append_batch(built, Lake(new_work_dir(spark, "lake")), "orders", as_of.date())
 
 
 def payments_batch_build(spark: SparkSession, source_dir: str, seed: int = 42,
                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Builds one payment per order of the newest Bronze orders batch and appends them."""
     built = build_payments(read_raw(spark, source_dir, "orders"), seed, as_of)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "payments")
+    return append_batch(built, Lake(new_work_dir(spark, "lake")), "payments", as_of.date())
 
 
 def returns_batch_build(spark: SparkSession, source_dir: str, seed: int = 42,
                         as_of: dt.datetime = DEFAULT_AS_OF, rate: float | None = None) -> DataFrame:
     """Builds returns for an exact sample of the newest batch's delivered orders and appends them."""
     built = build_returns(read_raw(spark, source_dir, "orders"), seed, as_of, rate)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "returns")
+    return append_batch(built, Lake(new_work_dir(spark, "lake")), "returns", as_of.date())
 
 
 def _newest_batch_rows(spark: SparkSession, source_dir: str, name: str) -> int:
@@ -270,7 +271,7 @@ def customers_batch_build(spark: SparkSession, source_dir: str, seed: int = 42,
     """Builds a customer batch as large as the newest Bronze customer batch and appends it."""
     n = _newest_batch_rows(spark, source_dir, "customers")
     built = build_customers(spark, n, seed, batch_id, as_of)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "customers")
+    return append_batch(built, Lake(new_work_dir(spark, "lake")), "customers", as_of.date())
 
 
 def products_batch_build(spark: SparkSession, source_dir: str, seed: int = 42, batch_id: str = "1",
@@ -278,4 +279,4 @@ def products_batch_build(spark: SparkSession, source_dir: str, seed: int = 42, b
     """Builds a product batch as large as the newest Bronze product batch and appends it."""
     n = _newest_batch_rows(spark, source_dir, "products")
     built = build_products(spark, n, seed, batch_id, as_of)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "products")
+    return append_batch(built, Lake(new_work_dir(spark, "lake")), "products", as_of.date())

@@ -17,7 +17,6 @@ from retaillake.functions.batch import batch_date
 from retaillake.functions.money import to_money
 from retaillake.functions.text import canonical, email_is_valid, is_member, normalize_email, title_case
 from retaillake.operators.dedupe import full_row_counts, pick_survivors, repeated_keys, survivor_order
-from retaillake.plans import cleaning
 from retaillake.plans.lake import Lake, append_bronze, bronze_partition_counts
 from retaillake.plans.tables import Tables
 from retaillake.schemas import DATASETS, KEYS, VOCAB_COLUMNS, dataset
@@ -271,10 +270,3 @@ def bronze_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
     for n in DATASETS:
         append_bronze(t.raw(n), lake, n)
     return bronze_partition_counts(spark, lake)
-
-
-def typed_rows(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Typed rows of dated files of any dataset."""
-    return typed(Tables(spark, source_dir).dated(name), name)
-
-

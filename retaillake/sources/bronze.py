@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from retaillake.functions.batch import batch_date
 from retaillake.functions.money import to_money, to_rating
-from retaillake.schemas import BRONZE_SCHEMAS, DATASETS, dataset
+from retaillake.schemas import BRONZE_SCHEMAS, dataset
 
 SOURCE_FILE = "source_file"
 
@@ -173,7 +173,3 @@ def read_batch(raw: DataFrame, day: dt.date) -> DataFrame:
     """
     name = f"{day.isoformat()}.parquet"
     return raw.where(F.col(SOURCE_FILE) == F.lit(name)).withColumn("partition_date", F.lit(day))
-
-
-def all_datasets() -> tuple[str, ...]:
-    return DATASETS

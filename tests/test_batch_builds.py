@@ -1,8 +1,6 @@
 import datetime as dt
 import re
 
-from pyspark.sql import functions as F
-
 from retaillake.operators.sampling import exact_size
 from retaillake.plans.batch_builds import build_orders, build_payments, build_returns, default_return_rate
 from retaillake.plans.lake import Lake
@@ -48,7 +46,7 @@ def test_orders_build(spark, scratch):
     other = build_orders(spark, cust, prod, n=10, seed=5, batch_id="b2", as_of=AS_OF).collect()
     assert not {r["order_id"] for r in other} & {r["order_id"] for r in rows}
     lake = Lake(scratch + "/lake")
-    stored = append_batch(built, lake, "orders")
+    stored = append_batch(built, lake, "orders", AS_OF.date())
     assert stored.count() == 2000
 
 
