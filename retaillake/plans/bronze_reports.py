@@ -18,7 +18,7 @@ from retaillake.functions.money import to_money
 from retaillake.functions.text import canonical, email_is_valid, is_member, normalize_email, title_case
 from retaillake.operators.dedupe import full_row_counts, pick_survivors, repeated_keys, survivor_order
 from retaillake.plans.lake import Lake, append_bronze, bronze_partition_counts
-from retaillake.plans.tables import Tables
+from retaillake.plans.tables import as_tables
 from retaillake.schemas import DATASETS, KEYS, VOCAB_COLUMNS, dataset
 from retaillake.session import new_work_dir
 from retaillake.sources.bronze import SOURCE_FILE, latest_batch_date, read_batch, typed
@@ -34,7 +34,7 @@ def _rows_per_file(raw: DataFrame) -> DataFrame:
 
 def partition_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows per dataset and batch date (repeats and null keys counted)."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     frames = []
     for n in DATASETS:
         per_file = _rows_per_file(t.raw(n)).withColumn("partition_date", batch_date(SOURCE_FILE))
@@ -48,7 +48,7 @@ def partition_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stray_file_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Files whose names are not a real batch date, with their row counts."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     return _union([
         _rows_per_file(t.raw(n)).where(batch_date(SOURCE_FILE).isNull())
         .select(F.lit(n).alias("dataset"), SOURCE_FILE, "rows")
@@ -58,7 +58,7 @@ def stray_file_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def latest_partition_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest batch date per dataset from its file names; fails for a dataset without one."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     frames = []
     for n in DATASETS:
         latest = t.raw(n).select(SOURCE_FILE).distinct().agg(F.max(batch_date(SOURCE_FILE)).alias("d"))
@@ -69,19 +69,19 @@ def latest_partition_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_orders_typed_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """All Bronze orders of dated files with typed money and their batch date."""
-    return typed(Tables(spark, source_dir).dated("orders"), "orders")
+    return typed(as_tables(spark, source_dir).dated("orders"), "orders")
 
 
 def newest_orders_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row of the newest Bronze orders batch, typed, as the Bronze jobs consume it."""
-    raw = Tables(spark, source_dir).raw("orders")
+    raw = as_tables(spark, source_dir).raw("orders")
     day = latest_batch_date(raw, "orders")
     return typed(read_batch(raw, day), "orders")
 
 
 def null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows with a null primary key per dataset and batch date."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     return _union([
         t.dated(n).where(F.col(KEYS[n]).isNull()).groupBy("partition_date")
         .agg(F.count(F.lit(1)).alias("null_key_rows"))
@@ -92,7 +92,7 @@ def null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys held by two or more Bronze rows: copies, distinct rows and date range."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     return _union([
         repeated_keys(t.dated(n), KEYS[n])
         .select(F.lit(n).alias("dataset"), F.col(KEYS[n]).alias("record_key"), "copies", "distinct_rows",
@@ -103,7 +103,7 @@ def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows repeated exactly in every column, such as a batch appended twice."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     return _union([
         full_row_counts(t.raw(n)).where(F.col("copies") >= 2)
         .select(F.lit(n).alias("dataset"), F.col(KEYS[n]).alias("record_key"), SOURCE_FILE, "created_at", "copies")
@@ -114,27 +114,27 @@ def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_orders_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed Bronze order per key: earliest created_at, then the other columns."""
     ds = dataset("orders")
-    rows = typed(Tables(spark, source_dir).dated("orders"), "orders").where(F.col(ds.key).isNotNull())
+    rows = typed(as_tables(spark, source_dir).dated("orders"), "orders").where(F.col(ds.key).isNotNull())
     order = survivor_order(ds.columns, ds.key, last=("partition_date",))
     return pick_survivors(rows, [ds.key], order)
 
 
 def customer_text_standardize(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every Bronze customer row with name, city and state in tidy title case."""
-    raw = Tables(spark, source_dir).raw("customers")
+    raw = as_tables(spark, source_dir).raw("customers")
     return raw.select("customer_id", *[title_case(c).alias(c) for c in ("customer_name", "city", "state")])
 
 
 def email_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every Bronze customer e-mail of a dated file, normalized and checked."""
-    rows = Tables(spark, source_dir).dated("customers")
+    rows = as_tables(spark, source_dir).dated("customers")
     return rows.select("customer_id", "email", normalize_email("email").alias("normalized_email")).withColumn(
         "is_valid", email_is_valid("normalized_email"))
 
 
 def vocab_value_map(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct raw value of the vocabulary columns, its canonical spelling and count."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     frames = []
     for n in DATASETS:
         for col_name, members in VOCAB_COLUMNS[n].items():
@@ -174,7 +174,7 @@ def nonpositive_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     One scan per dataset profiles all its columns at once.
     """
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     frames = []
     for n, cols in POSITIVE_COLUMNS.items():
         rows = t.dated(n)
@@ -191,7 +191,7 @@ def nonpositive_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def selling_price_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Selling price recomputed from cost and whole-percent markup, in exact decimal."""
-    rows = Tables(spark, source_dir).dated("products").where(F.col("product_id").isNotNull())
+    rows = as_tables(spark, source_dir).dated("products").where(F.col("product_id").isNotNull())
     cost = to_money("cost_price")
     markup = (F.lit(100) + F.col("margin_percent")).cast("decimal(20,0)")
     expected = F.round(cost * markup * F.lit(0.01).cast("decimal(3,2)"), 2).try_cast("decimal(12,2)")
@@ -202,7 +202,7 @@ def selling_price_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_total_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order total recomputed as quantity times unit price, flagged when it disagrees."""
-    rows = Tables(spark, source_dir).dated("orders").where(F.col("order_id").isNotNull())
+    rows = as_tables(spark, source_dir).dated("orders").where(F.col("order_id").isNotNull())
     unit = to_money("unit_price")
     expected = (F.col("quantity").cast("decimal(20,0)") * unit).try_cast("decimal(12,2)")
     out = rows.select("order_id", "partition_date", "quantity", unit.alias("unit_price"),
@@ -213,7 +213,7 @@ def order_total_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_resent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders sent again in a later batch, with their status in the first and last batch."""
     ds = dataset("orders")
-    std = Tables(spark, source_dir).standardized("orders").where(F.col(ds.key).isNotNull())
+    std = as_tables(spark, source_dir).standardized("orders").where(F.col(ds.key).isNotNull())
     per_date = pick_survivors(std.select(*ds.columns, "partition_date"), [ds.key, "partition_date"],
                               survivor_order(ds.columns, ds.key))
     per_order = per_date.groupBy(ds.key).agg(
@@ -236,7 +236,7 @@ def _parent_state(fk: str, parent_date: str) -> Column:
 
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze orders whose customer or product is unknown to Silver or only arrives later."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     orders = (t.dated("orders").where(F.col("order_id").isNotNull())
               .select("order_id", "partition_date", "customer_id", "product_id").distinct())
     c = t.key_dates("customers").select(F.col("customer_id").alias("_ck"), F.col("partition_date").alias("_cd"))
@@ -255,7 +255,7 @@ def approx_distinct_customers_per_day(spark: SparkSession, source_dir: str, rsd:
     With ``rsd=0.01`` the sketch error is far inside 5% on every date, and
     each date's state is a fixed-size register array however large it grows.
     """
-    rows = Tables(spark, source_dir).dated("orders")
+    rows = as_tables(spark, source_dir).dated("orders")
     return rows.groupBy("partition_date").agg(
         F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("estimated_customers"))
 
@@ -265,7 +265,7 @@ def bronze_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Returns the rows stored per dataset and date, read back from the store.
     """
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     lake = Lake(new_work_dir(spark, "lake"))
     for n in DATASETS:
         append_bronze(t.raw(n), lake, n)

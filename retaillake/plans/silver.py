@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retaillake.operators.dedupe import pick_survivors, survivor_order
 from retaillake.plans import cleaning
 from retaillake.plans.lake import Lake, promote, read_silver, rebuild_history
-from retaillake.plans.tables import Tables
+from retaillake.plans.tables import as_tables
 from retaillake.schemas import DATASETS, dataset
 from retaillake.session import new_work_dir
 
@@ -30,7 +30,7 @@ def promote_all_dates(spark: SparkSession, source_dir: str, names: tuple[str, ..
                       lake: Lake | None = None) -> Lake:
     """Rebuilds Silver of ``names`` (parents first) into ``lake`` or a fresh one."""
     lake = lake or Lake(new_work_dir(spark, "lake"))
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     for name in names:
         promote(spark, t.raw_of, lake, name)
     return lake
@@ -69,12 +69,12 @@ def silver_returns_clean(spark: SparkSession, source_dir: str) -> DataFrame:
 def silver_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuilds every Silver partition; Bronze and Silver rows per dataset and date."""
     lake = Lake(new_work_dir(spark, "lake"))
-    return rebuild_history(spark, Tables(spark, source_dir).raw_of, lake)
+    return rebuild_history(spark, as_tables(spark, source_dir).raw_of, lake)
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per dataset and batch date: rows rejected, dropped as copies, seen earlier and kept."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     return _union([
         cleaning.audit_counts(t.flagged(n), n).select(F.lit(n).alias("dataset"), "*") for n in DATASETS
     ])
@@ -82,7 +82,7 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every Bronze row that cleaning rejects, with all the rules it fails."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     return _union([cleaning.rejected(t.flagged(n), n) for n in DATASETS])
 
 
@@ -172,7 +172,7 @@ def orders_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     built in bulk and stored, then the newest batch date is merged into it."""
     from retaillake.sources.bronze import latest_batch_date
 
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     store = Lake(new_work_dir(spark, "lake")).current("orders")
     newest = latest_batch_date(t.raw("orders"), "orders")
     write_current_version(current_orders(t.flagged("orders"), newest - dt.timedelta(days=1)), store,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from retaillake.functions.draws import h
 from retaillake.functions.text import canonical, title_case
 from retaillake.operators.sampling import exact_sample
-from retaillake.plans.tables import Tables
+from retaillake.plans.tables import Tables, as_tables
 from retaillake.schemas import BRANDS, CATEGORIES, MONEY, MONEY_SUM
 
 
@@ -37,7 +37,7 @@ def delivered(t: Tables) -> DataFrame:
 
 def delivered_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders whose canonical status is Delivered: the population returns come from."""
-    return delivered(Tables(spark, source_dir))
+    return delivered(as_tables(spark, source_dir))
 
 
 def returns_exact_sample(spark: SparkSession, source_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
@@ -46,14 +46,14 @@ def returns_exact_sample(spark: SparkSession, source_dir: str, fraction: float =
     Rows with the smallest draws win, so a smaller fraction picks a subset of
     a larger one and reruns pick the same rows under any partitioning.
     """
-    pop = delivered(Tables(spark, source_dir))
+    pop = delivered(as_tables(spark, source_dir))
     draw = h(seed, "returns.sample", F.col("order_id"))
     return exact_sample(pop, draw, ["order_id"], fraction).drop("_pos")
 
 
 def order_copy_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders whose copied customer or product attributes disagree with the parent."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     o = t.silver("orders").alias("o")
     c = t.silver("customers").select("customer_id", "customer_name", "city", "state").alias("c")
     p = t.silver("products").select("product_id", "product_name", "category", "brand").alias("p")
@@ -72,7 +72,7 @@ def order_copy_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payment_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver payments whose amount, date or customer disagree with their Silver order."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     pay = t.silver("payments").alias("pay")
     o = t.silver("orders").select("order_id", "total_amount", "order_date", "customer_id").alias("o")
     j = pay.join(o, F.col("pay.order_id") == F.col("o.order_id"))
@@ -87,7 +87,7 @@ def payment_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame
 
 def refund_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver returns failing a check against their order: missing, not delivered or different."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     r = t.silver("returns").alias("r")
     o = (t.silver("orders").select("order_id", "order_status", "total_amount", "customer_id", "product_id")
          .withColumn("_found", F.lit(True)).alias("o"))
@@ -106,7 +106,7 @@ def refund_order_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def date_order_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Returns dated before their order, and orders dated before signup or product launch."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     o = t.silver("orders")
     r = t.silver("returns").select("return_id", "order_id", "return_date")
     ro = r.join(o.select("order_id", "order_date"), "order_id").where(F.col("return_date") < F.col("order_date"))
@@ -128,21 +128,21 @@ def date_order_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_without_payment(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders that no Silver payment names (cancelled orders included)."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     return (t.silver("orders").join(t.silver("payments").select("order_id"), "order_id", "left_anti")
             .select("order_id", "partition_date", "order_status", "total_amount"))
 
 
 def payments_without_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver payments whose order is null or not in Silver orders."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     return (t.silver("payments").join(t.silver("orders").select("order_id"), "order_id", "left_anti")
             .select("payment_id", "order_id", "partition_date", "amount"))
 
 
 def repeat_payments_per_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders paid more than once under different payment keys."""
-    pay = Tables(spark, source_dir).silver("payments").where(F.col("order_id").isNotNull())
+    pay = as_tables(spark, source_dir).silver("payments").where(F.col("order_id").isNotNull())
     agg = pay.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payments"),
         F.sort_array(F.collect_list("payment_id")).alias("payment_ids"),
@@ -161,24 +161,24 @@ def _shared(df: DataFrame, value: str, key: str, count_name: str, list_name: str
 
 def sku_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """SKU codes carried by two or more Silver products."""
-    return _shared(Tables(spark, source_dir).silver("products"), "sku", "product_id", "products", "product_ids")
+    return _shared(as_tables(spark, source_dir).silver("products"), "sku", "product_id", "products", "product_ids")
 
 
 def transaction_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction ids carried by two or more Silver payments."""
-    return _shared(Tables(spark, source_dir).silver("payments"), "transaction_id", "payment_id", "payments",
+    return _shared(as_tables(spark, source_dir).silver("payments"), "transaction_id", "payment_id", "payments",
                    "payment_ids")
 
 
 def shared_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     """Normalized e-mail addresses used by two or more Silver customers."""
-    return _shared(Tables(spark, source_dir).silver("customers"), "email", "customer_id", "customers",
+    return _shared(as_tables(spark, source_dir).silver("customers"), "email", "customer_id", "customers",
                    "customer_ids")
 
 
 def payment_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver payments per canonical status, with each status's share of all payments."""
-    pay = Tables(spark, source_dir).silver("payments")
+    pay = as_tables(spark, source_dir).silver("payments")
     counts = pay.groupBy("payment_status").agg(F.count(F.lit(1)).alias("payments"))
     # The window runs over the handful of distinct statuses, not over payments.
     total = F.sum("payments").over(Window.partitionBy())
@@ -187,13 +187,13 @@ def payment_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_status_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver orders per batch date and canonical status."""
-    return (Tables(spark, source_dir).silver("orders")
+    return (as_tables(spark, source_dir).silver("orders")
             .groupBy("partition_date", "order_status").agg(F.count(F.lit(1)).alias("orders")))
 
 
 def daily_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order batch date, the share of delivered orders that have a Silver return."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     returned = t.silver("returns").where(F.col("order_id").isNotNull()).select("order_id").distinct() \
         .withColumn("_returned", F.lit(1))
     d = delivered(t).join(returned, "order_id", "left")
@@ -206,7 +206,7 @@ def daily_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per Silver customer: orders, spend, returns, refunds and first and last order date."""
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     o = t.silver("orders").groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("spent"),
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"))
@@ -230,7 +230,7 @@ def top_customers_by_orders(spark: SparkSession, source_dir: str, k: int = 10) -
 
     A top-k: each task keeps its best ten, so only ten rows per task move.
     """
-    t = Tables(spark, source_dir)
+    t = as_tables(spark, source_dir)
     per_customer = t.silver("orders").groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
     total = t.silver("orders").agg(F.count(F.lit(1)).alias("_total"))
     top = per_customer.orderBy(F.col("orders").desc(), F.col("customer_id").asc()).limit(k)
@@ -253,7 +253,7 @@ def approx_order_total_quantiles(spark: SparkSession, source_dir: str, accuracy:
     ``percentile_approx`` keeps a bounded sketch per group; with the default
     accuracy its rank error is 1/10000, well inside one percent.
     """
-    o = Tables(spark, source_dir).silver("orders").withColumn("category", category_of())
+    o = as_tables(spark, source_dir).silver("orders").withColumn("category", category_of())
     q = F.percentile_approx(F.col("total_amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     agg = o.groupBy("category").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q"))
     return agg.select("category", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
@@ -262,7 +262,7 @@ def approx_order_total_quantiles(spark: SparkSession, source_dir: str, accuracy:
 
 def daily_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per batch date and canonical category: Silver orders, units and revenue."""
-    o = Tables(spark, source_dir).silver("orders").withColumn("category", category_of())
+    o = as_tables(spark, source_dir).silver("orders").withColumn("category", category_of())
     return o.groupBy("partition_date", "category").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("bigint").alias("units"),
         F.sum("total_amount").cast(MONEY_SUM).alias("revenue"))
@@ -270,6 +270,6 @@ def daily_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refund_totals_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per canonical return reason and refund status: Silver returns and amount refunded."""
-    r = Tables(spark, source_dir).silver("returns")
+    r = as_tables(spark, source_dir).silver("returns")
     return r.groupBy("return_reason", "refund_status").agg(
         F.count(F.lit(1)).alias("returns"), F.sum("refund_amount").cast(MONEY_SUM).alias("refunded"))

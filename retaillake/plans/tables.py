@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retaillake.plans import cleaning
+from retaillake.schemas import KEYS
 from retaillake.sources.bronze import dated, read_raw
 
 
@@ -55,3 +56,35 @@ class Tables:
 
     def raw_of(self, name: str) -> DataFrame:
         return self.raw(name)
+
+
+class LakeTables(Tables):
+    """The same frames over a stored lake: Silver is read from its partitions.
+
+    Reports given a :class:`LakeTables` read the promoted Silver tables
+    instead of recomputing the cleaning, and raw rows come from the
+    partitioned Bronze store.
+    """
+
+    def __init__(self, spark: SparkSession, lake):
+        super().__init__(spark, lake.root)
+        self.lake = lake
+
+    def raw(self, name: str) -> DataFrame:
+        from retaillake.plans.lake import read_bronze_store
+
+        return self._get("raw", name, lambda: read_bronze_store(self.spark, self.lake, name).drop("partition_date"))
+
+    def key_dates(self, name: str) -> DataFrame:
+        key = KEYS[name]
+        return self._get("keydates", name, lambda: self.silver(name).select(key, "partition_date"))
+
+    def silver(self, name: str) -> DataFrame:
+        from retaillake.plans.lake import read_silver
+
+        return self._get("silver", name, lambda: read_silver(self.spark, self.lake, name))
+
+
+def as_tables(spark: SparkSession, source) -> Tables:
+    """``source`` as tables: a folder of raw exports, or an existing :class:`Tables`."""
+    return source if isinstance(source, Tables) else Tables(spark, source)

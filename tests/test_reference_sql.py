@@ -85,3 +85,23 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     got = fn(spark, odd).collect()
     want = duck(odd).execute(sql).fetchall()
     assert not diff(got, want), diff(got, want)
+
+
+def test_reports_read_a_stored_lake(spark, sf0001, tmp_path_factory):
+    """Reports over a promoted lake equal the same reports computed from the raw exports."""
+    import tempfile
+
+    from retaillake.plans.lake import Lake, append_bronze, rebuild_history
+    from retaillake.plans.tables import LakeTables, Tables
+    from retaillake.schemas import DATASETS
+
+    lake = Lake(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    t = Tables(spark, sf0001)
+    for n in DATASETS:
+        append_bronze(t.raw(n), lake, n)
+    rebuild_history(spark, t.raw_of, lake)
+    stored = LakeTables(spark, lake)
+    for name in ("customer_order_summary", "order_copy_consistency", "refund_order_consistency",
+                 "daily_return_rate", "orphan_orders", "late_resent_orders", "cleaning_audit"):
+        fn = CASES[name][0]
+        assert not diff(fn(spark, stored).collect(), fn(spark, sf0001).collect()), name
