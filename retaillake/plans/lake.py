@@ -35,8 +35,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("bronze_rows", T.LongType(), False),
     T.StructField("silver_rows", T.LongType(), False),
     T.StructField("null_key", T.LongType(), True),
-    T.StructField("invalid", T.LongType(), True),
-    T.StructField("dropped", T.LongType(), True),
+    T.StructField("not_kept", T.LongType(), True),
     T.StructField("run_id", T.StringType(), False),
     T.StructField("written_at", T.TimestampNTZType(), False),
 ])
@@ -110,22 +109,24 @@ def read_manifest(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASE
     for f in frames[1:]:
         allrows = allrows.unionByName(f)
     latest = allrows.groupBy("dataset", "partition_date").agg(
-        F.max(F.struct("written_at", "run_id", "bronze_rows", "silver_rows", "null_key", "invalid", "dropped"))
-        .alias("m"))
+        F.max(F.struct("written_at", "run_id", "bronze_rows", "silver_rows")).alias("m"))
     return latest.select("dataset", "partition_date", "m.bronze_rows", "m.silver_rows")
 
 
 def read_audit(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
-    """Counts recorded per promoted date: rejected (null key, invalid), dropped and kept."""
+    """Counts recorded per promoted date: Bronze rows, null keys, rows not kept, Silver rows.
+
+    Rows not kept are those with a key that failed a rule, lost to their
+    key's survivor, or whose key was already in Silver; the cleaning audit
+    report splits them.
+    """
     frames = [read_partitioned(spark, lake.manifest(n), MANIFEST_SCHEMA) for n in names]
     allrows = frames[0]
     for f in frames[1:]:
         allrows = allrows.unionByName(f)
     latest = allrows.groupBy("dataset", "partition_date").agg(
-        F.max(F.struct("written_at", "run_id", "bronze_rows", "null_key", "invalid", "dropped", "silver_rows"))
-        .alias("m"))
-    return latest.select("dataset", "partition_date", "m.bronze_rows", "m.null_key", "m.invalid", "m.dropped",
-                         "m.silver_rows")
+        F.max(F.struct("written_at", "run_id", "bronze_rows", "null_key", "not_kept", "silver_rows")).alias("m"))
+    return latest.select("dataset", "partition_date", "m.bronze_rows", "m.null_key", "m.not_kept", "m.silver_rows")
 
 
 # ---------------------------------------------------------------- Bronze
@@ -201,77 +202,73 @@ def _write_empty_partitions(spark: SparkSession, lake: Lake, name: str, days: It
             f"{lake.silver(name)}/partition_date={d.isoformat()}")
 
 
-def _observed(obs: Observation) -> dict[str, int]:
-    """Metrics of an observation; empty when adaptive execution pruned an empty subtree.
+def _observed_days(obs: Observation) -> list[dt.date]:
+    """The dates an observation saw; none when adaptive execution pruned an empty subtree.
 
     When a stage produces no rows, adaptive execution replaces the plan above
     it with an empty relation and its metrics node never runs; no row passed
-    it, so every count it would report is zero.
+    it, so it saw no dates.
     """
     try:
         values = obs.get
     except Exception:
-        return {}
-    return {k: int(v or 0) for k, v in values.items()}
+        return []
+    return list(values.get("days") or [])
 
 
 def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
             start: dt.date | None = None, end: dt.date | None = None) -> list[tuple]:
     """Promotes every batch date of ``name`` in ``[start, end]`` into Silver.
 
-    Without ``start`` or ``end`` the whole Silver dataset is rebuilt (static
-    overwrite); otherwise only the partitions of dates in the range are
-    replaced, and keys already in Silver before ``start`` are skipped. Rows
-    per date are counted while they are written (``observe``), in the same
-    pass; a date whose rows were all rejected or seen earlier gets an empty
-    partition, so no stale rows survive. Returns the manifest rows written
-    (one per date with Bronze rows).
+    Only the partitions of dates in the range are replaced (all dates when
+    neither bound is given); keys already in Silver before ``start`` are
+    skipped. The
+    dates that produced rows are observed during the write itself (one
+    bounded set); a date whose rows were all rejected or seen earlier gets an
+    empty partition, so no stale rows survive, and Silver rows per date are
+    then read back from the partitions just written. Returns the manifest
+    rows written (one per date with Bronze rows).
     """
     key = dataset(name).key
-    bronze = dated(raw_of(name).select(SOURCE_FILE))
+    bronze = dated(raw_of(name).select(SOURCE_FILE, key))
     if start is not None:
         bronze = bronze.where(F.col("partition_date") >= F.lit(start))
     if end is not None:
         bronze = bronze.where(F.col("partition_date") <= F.lit(end))
     # One row per date: bounded by the number of days in the range.
-    bronze_counts = {r["partition_date"]: int(r["n"]) for r in
-                     bronze.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counted = bronze.groupBy("partition_date").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("null_key")).collect()
+    bronze_counts = {r["partition_date"]: (int(r["n"]), int(r["null_key"])) for r in counted}
     if not bronze_counts:
         return []
     days = sorted(bronze_counts)
 
     flagged = flagged_range(spark, raw_of, lake, name, start, end)
-    # Rejections per date are counted as rows stream through the same job.
-    rejects = Observation(f"rejects_{name}_{uuid.uuid4().hex[:8]}")
-    metrics = []
-    for d in days:
-        on_day = F.col("partition_date") == F.lit(d)
-        metrics.append(F.count_if(on_day & F.col("null_key")).alias(f"null_key_{d.isoformat()}"))
-        metrics.append(F.count_if(on_day & ~F.col("null_key") & ~F.col("_valid")).alias(f"invalid_{d.isoformat()}"))
-    flagged = flagged.observe(rejects, *metrics)
     out = cleaning.silver_rows(flagged, name)
     if start is not None:
         earlier = read_silver(spark, lake, name).where(F.col("partition_date") < F.lit(start)).select(key)
         out = out.join(earlier, key, "left_anti")
-    out = cluster_by_date(out, [F.col(key)], max(bronze_counts.values()))
+    out = cluster_by_date(out, [F.col(key)], max(n for n, _ in bronze_counts.values()))
     seen = Observation(f"promote_{name}_{uuid.uuid4().hex[:8]}")
-    out = out.observe(seen, *[F.count_if(F.col("partition_date") == F.lit(d)).alias(d.isoformat()) for d in days])
-    mode = "static" if start is None and end is None else "dynamic"
-    (out.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    out = out.observe(seen, F.collect_set("partition_date").alias("days"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date").parquet(lake.silver(name)))
-    written = {dt.date.fromisoformat(k): v for k, v in _observed(seen).items()}
-    rejected = _observed(rejects)
-    _write_empty_partitions(spark, lake, name, [d for d in days if written.get(d, 0) == 0])
+    with_rows = set(_observed_days(seen))
+    _write_empty_partitions(spark, lake, name, [d for d in days if d not in with_rows])
+
+    stored = read_silver(spark, lake, name).where(F.col("partition_date").isin(sorted(with_rows))) \
+        if with_rows else None
+    kept = {} if stored is None else {
+        r["partition_date"]: int(r["n"])
+        for r in stored.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")).collect()}
 
     run_id = uuid.uuid4().hex
     now = dt.datetime.now().replace(microsecond=0)
     rows = []
     for d in days:
-        null_key = rejected.get(f"null_key_{d.isoformat()}", 0)
-        invalid = rejected.get(f"invalid_{d.isoformat()}", 0)
-        kept = written.get(d, 0)
-        rows.append((name, d, bronze_counts[d], kept, null_key, invalid, bronze_counts[d] - null_key - invalid - kept,
-                     run_id, now))
+        n, null_key = bronze_counts[d]
+        k = kept.get(d, 0)
+        rows.append((name, d, n, k, null_key, n - null_key - k, run_id, now))
     spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
     return rows
 

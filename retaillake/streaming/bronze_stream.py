@@ -71,19 +71,28 @@ def run_row_counts(spark: SparkSession, landings: dict[str, str], sink: str, che
     """Counts every dated row as files land, late files included (no watermark).
 
     The state holds one counter per dataset and date. Each micro-batch
-    rewrites the whole count table (complete mode), so the sink always
-    shows the counts of the files processed so far.
+    emits the whole count table (complete mode) into its own ``batch_id``
+    partition; :func:`read_row_counts` shows the newest. A replayed batch
+    replaces only its own partition.
     """
     use_rocksdb_state(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink))
 
     writer = (row_counts_stream(spark, landings).writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint).foreachBatch(write))
     return _run(writer)
 
 
+def read_row_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Row counts per dataset and batch date as of the newest micro-batch."""
+    log = spark.read.parquet(sink)
+    newest = log.agg(F.max("batch_id").alias("b")).first()["b"]
+    return log.where(F.col("batch_id") == F.lit(newest)).select("dataset", "partition_date", "rows")
+
+
 # ------------------------------------------------------------ payments dedupe
 
 

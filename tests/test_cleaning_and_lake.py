@@ -211,9 +211,9 @@ def test_manifest_records_the_audit(spark, scratch):
     t = Tables(spark, src)
     promote(spark, t.raw_of, lake, "payments")
     got = sorted(tuple(r) for r in read_audit(spark, lake, ["payments"]).collect())
-    assert got == [("payments", dt.date(2024, 1, 1), 4, 1, 1, 1, 1), ("payments", dt.date(2024, 1, 2), 2, 0, 0, 1, 1)]
+    assert got == [("payments", dt.date(2024, 1, 1), 4, 1, 2, 1), ("payments", dt.date(2024, 1, 2), 2, 0, 1, 1)]
     audit = {r["partition_date"]: r for r in cleaning.audit_counts(t.flagged("payments"), "payments").collect()}
-    for _, d, before, null_key, invalid, dropped, kept in got:
+    for _, d, before, null_key, not_kept, kept in got:
         a = audit[d]
-        assert (before, null_key, invalid, dropped, kept) == (
-            a["rows_before"], a["null_key"], a["invalid"], a["duplicate"] + a["seen_earlier"], a["rows_after"])
+        assert (before, null_key, not_kept, kept) == (
+            a["rows_before"], a["null_key"], a["invalid"] + a["duplicate"] + a["seen_earlier"], a["rows_after"])

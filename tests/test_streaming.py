@@ -48,7 +48,7 @@ def test_row_counts_count_late_files(spark, scratch):
     _land(lands["customers"], "customers", [("2024-01-01.parquet", [customer("c0")]), ("junk.parquet", [customer("x")])],
           base + 50)
     S.run_row_counts(spark, lands, scratch + "/counts", scratch + "/ck")
-    got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/counts").collect())
+    got = sorted(tuple(r) for r in S.read_row_counts(spark, scratch + "/counts").collect())
     assert got == [("customers", dt.date(2024, 1, 1), 1), ("customers", dt.date(2024, 1, 2), 2),
                    ("payments", dt.date(2024, 1, 1), 1)]
 
