@@ -155,6 +155,15 @@ def load_landing(spark: SparkSession, folder: str, lake: Lake, name: str) -> Non
     append_bronze(read_daily_files(spark, folder, name), lake, name)
 
 
+def store_raw_of(spark: SparkSession, lake: Lake) -> RawOf:
+    """Raw rows from the lake's partitioned Bronze store, for promotion jobs.
+
+    Its rows keep their stored ``partition_date``, so promoting one date reads
+    only that date's partition.
+    """
+    return lambda name: read_bronze_store(spark, lake, name)
+
+
 def bronze_partition_counts(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
     """Rows stored per dataset and partition of the Bronze store."""
     frames = [
@@ -230,7 +239,8 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
     rows written (one per date with Bronze rows).
     """
     key = dataset(name).key
-    bronze = dated(raw_of(name).select(SOURCE_FILE, key))
+    raw = raw_of(name)
+    bronze = dated(raw.select(SOURCE_FILE, key, *[c for c in ("partition_date",) if c in raw.columns]))
     if start is not None:
         bronze = bronze.where(F.col("partition_date") >= F.lit(start))
     if end is not None:
@@ -308,7 +318,9 @@ def promote_newest(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
 
 def first_incomplete_date(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str) -> dt.date | None:
     """The first batch date of ``name`` with no complete Silver partition, or None."""
-    bronze_dates = (dated(raw_of(name).select(SOURCE_FILE)).select("partition_date").distinct())
+    raw = raw_of(name)
+    bronze_dates = dated(raw.select(SOURCE_FILE, *[c for c in ("partition_date",) if c in raw.columns])) \
+        .select("partition_date").distinct()
     done = read_manifest(spark, lake, [name]).select("partition_date")
     row = bronze_dates.join(done, "partition_date", "left_anti").agg(F.min("partition_date").alias("d")).first()
     return row["d"] if row else None

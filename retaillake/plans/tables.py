@@ -73,7 +73,7 @@ class LakeTables(Tables):
     def raw(self, name: str) -> DataFrame:
         from retaillake.plans.lake import read_bronze_store
 
-        return self._get("raw", name, lambda: read_bronze_store(self.spark, self.lake, name).drop("partition_date"))
+        return self._get("raw", name, lambda: read_bronze_store(self.spark, self.lake, name))
 
     def key_dates(self, name: str) -> DataFrame:
         key = KEYS[name]

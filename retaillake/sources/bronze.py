@@ -99,7 +99,13 @@ def read_daily_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def with_batch_date(raw: DataFrame) -> DataFrame:
-    """Adds ``partition_date`` (null for stray files)."""
+    """Adds ``partition_date`` (null for stray files).
+
+    Rows read from the partitioned Bronze store already carry it as their
+    partition column; it is kept, so date filters prune partitions.
+    """
+    if "partition_date" in raw.columns:
+        return raw
     return raw.withColumn("partition_date", batch_date(SOURCE_FILE))
 
 
@@ -159,7 +165,10 @@ def latest_batch_date(raw: DataFrame, what: str = "dataset") -> dt.date:
     distinct values before parsing. Raises ``FileNotFoundError`` when no file
     carries a real date.
     """
-    row = raw.select(SOURCE_FILE).distinct().agg(F.max(batch_date(SOURCE_FILE)).alias("d")).first()
+    if "partition_date" in raw.columns:
+        row = raw.select("partition_date").distinct().agg(F.max("partition_date").alias("d")).first()
+    else:
+        row = raw.select(SOURCE_FILE).distinct().agg(F.max(batch_date(SOURCE_FILE)).alias("d")).first()
     if row is None or row["d"] is None:
         raise FileNotFoundError(f"no dated Bronze file for {what}")
     return row["d"]

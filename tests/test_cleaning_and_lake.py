@@ -217,3 +217,26 @@ def test_manifest_records_the_audit(spark, scratch):
         a = audit[d]
         assert (before, null_key, not_kept, kept) == (
             a["rows_before"], a["null_key"], a["invalid"] + a["duplicate"] + a["seen_earlier"], a["rows_after"])
+
+
+def test_daily_job_over_the_bronze_store_prunes_partitions(spark, scratch):
+    from retaillake.plans.lake import promote_newest, store_raw_of
+    from retaillake.plans.tables import LakeTables
+
+    src = _full_tables(scratch + "/src")
+    t = Tables(spark, src)
+    lake = Lake(scratch + "/lake")
+    for n in ("customers", "products", "orders", "payments", "returns"):
+        append_bronze(t.raw(n), lake, n)
+    raw_of = store_raw_of(spark, lake)
+    for n in ("customers", "products", "orders"):
+        promote(spark, raw_of, lake, n, end=dt.date(2024, 1, 2))
+    plan = LakeTables(spark, lake).dated("orders").where(F.col("partition_date") == dt.date(2024, 1, 3))
+    assert "PartitionFilters: [isnotnull(partition_date" in plan._jdf.queryExecution().executedPlan().toString()
+    # The stored store has no payments or returns rows: promote the three that have dates.
+    for n in ("customers", "products", "orders"):
+        promote(spark, raw_of, lake, n, start=dt.date(2024, 1, 3), end=dt.date(2024, 1, 3))
+    got = sorted(map(tuple, read_silver(spark, lake, "orders").collect()))
+    assert got == sorted(map(tuple, t.silver("orders").collect()))
+    with pytest.raises(FileNotFoundError):
+        promote_newest(spark, raw_of, lake)
