@@ -37,7 +37,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_CONF, ROCKSDB)
 
 
-def read_landing(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 8) -> DataFrame:
+def read_landing(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 16) -> DataFrame:
     """A stream of the rows of the files landing in ``folder``, with ``source_file``.
 
     Files are picked up oldest first, ``files_per_trigger`` per micro-batch,
