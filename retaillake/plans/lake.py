@@ -283,15 +283,47 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
     return rows
 
 
-def rebuild_history(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
+# Datasets whose promotion depends on no other; orders wait for customers and products.
+INDEPENDENT = ("customers", "products", "payments", "returns")
+
+
+def promote_many(spark: SparkSession, raw_of: RawOf, lake: Lake,
+                 ranges: dict[str, tuple[dt.date | None, dt.date | None]], parallel: bool = True) -> None:
+    """Promotes each named dataset over its own date range, parents before orders.
+
+    Datasets that depend on no other are submitted as concurrent Spark jobs
+    from driver threads, so their fixed per-job costs overlap and the
+    scheduler fills the cluster with all of their tasks; orders follow once
+    customers and products are written.
+    """
+    first = [n for n in INDEPENDENT if n in ranges]
+    if parallel and len(first) > 1:
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(first)) as pool:
+            for f in [pool.submit(promote, spark, raw_of, lake, n, *ranges[n]) for n in first]:
+                f.result()
+    else:
+        for n in first:
+            promote(spark, raw_of, lake, n, *ranges[n])
+    if "orders" in ranges:
+        promote(spark, raw_of, lake, "orders", *ranges["orders"])
+
+
+def promote_all(spark: SparkSession, raw_of: RawOf, lake: Lake, start: dt.date | None = None,
+                end: dt.date | None = None, parallel: bool = True) -> None:
+    """Promotes the same date range of every dataset (see :func:`promote_many`)."""
+    promote_many(spark, raw_of, lake, {n: (start, end) for n in DATASETS}, parallel)
+
+
+def rebuild_history(spark: SparkSession, raw_of: RawOf, lake: Lake, parallel: bool = True) -> DataFrame:
     """Rebuilds all Silver partitions of the five datasets from Bronze.
 
     Each dataset is promoted in one job over all its dates (the same result
     as promoting date by date in ascending order), customers and products
     before orders. Returns per dataset and date the Bronze and Silver rows.
     """
-    for name in DATASETS:
-        promote(spark, raw_of, lake, name)
+    promote_all(spark, raw_of, lake, parallel=parallel)
     return read_manifest(spark, lake)
 
 
@@ -310,10 +342,10 @@ def promote_newest(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
     are left untouched; a rerun rewrites the same partitions.
     """
     latest = newest_dates(raw_of)
-    rows = []
-    for name in DATASETS:
-        rows += promote(spark, raw_of, lake, name, start=latest[name], end=latest[name])
-    return spark.createDataFrame(rows, MANIFEST_SCHEMA).select("dataset", "partition_date", "bronze_rows", "silver_rows")
+    promote_many(spark, raw_of, lake, {n: (d, d) for n, d in latest.items()})
+    done = read_manifest(spark, lake)
+    wanted = spark.createDataFrame([(n, d) for n, d in latest.items()], "dataset string, partition_date date")
+    return done.join(F.broadcast(wanted), ["dataset", "partition_date"])
 
 
 def first_incomplete_date(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str) -> dt.date | None:
@@ -332,10 +364,8 @@ def resume_rebuild(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
     Complete partitions before that date are not rewritten; a partial
     partition at or after it is replaced. Ends as a full rebuild would.
     """
-    for name in DATASETS:
-        start = first_incomplete_date(spark, raw_of, lake, name)
-        if start is not None:
-            promote(spark, raw_of, lake, name, start=start)
+    starts = {n: first_incomplete_date(spark, raw_of, lake, n) for n in DATASETS}
+    promote_many(spark, raw_of, lake, {n: (s, None) for n, s in starts.items() if s is not None})
     return read_manifest(spark, lake)
 
 
@@ -345,6 +375,5 @@ def repromote_from(spark: SparkSession, raw_of: RawOf, lake: Lake, start: dt.dat
     Partitions before ``start`` are not touched, and the result equals a
     fresh rebuild.
     """
-    for name in DATASETS:
-        promote(spark, raw_of, lake, name, start=start)
+    promote_all(spark, raw_of, lake, start=start)
     return read_manifest(spark, lake)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from retaillake.operators.dedupe import pick_survivors, survivor_order
 from retaillake.plans import cleaning
-from retaillake.plans.lake import Lake, promote, read_silver, rebuild_history
+from retaillake.plans.lake import Lake, promote_many, read_silver, rebuild_history
 from retaillake.plans.tables import as_tables
 from retaillake.schemas import DATASETS, dataset
 from retaillake.session import new_work_dir
@@ -31,8 +31,7 @@ def promote_all_dates(spark: SparkSession, source_dir: str, names: tuple[str, ..
     """Rebuilds Silver of ``names`` (parents first) into ``lake`` or a fresh one."""
     lake = lake or Lake(new_work_dir(spark, "lake"))
     t = as_tables(spark, source_dir)
-    for name in names:
-        promote(spark, t.raw_of, lake, name)
+    promote_many(spark, t.raw_of, lake, {n: (None, None) for n in names})
     return lake
 
 
