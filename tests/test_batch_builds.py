@@ -1,3 +1,5 @@
+"""Batch builders on small made-up parent batches (values invented for the tests)."""
+
 import datetime as dt
 import re
 

@@ -1,3 +1,5 @@
+"""Cleaning rules and lake jobs on small made-up batches, including dirty rows."""
+
 import datetime as dt
 
 import pytest
@@ -240,3 +242,14 @@ def test_daily_job_over_the_bronze_store_prunes_partitions(spark, scratch):
     assert got == sorted(map(tuple, t.silver("orders").collect()))
     with pytest.raises(FileNotFoundError):
         promote_newest(spark, raw_of, lake)
+
+
+def test_command_line_daily_job(spark, scratch):
+    from retaillake.__main__ import main
+
+    src = _full_tables(scratch + "/src")
+    lake = scratch + "/lake"
+    main(["rebuild", "--lake", lake, "--exports", src])
+    main(["backfill", "--lake", lake, "--exports", src, "--date", "2024-01-02"])
+    got = sorted((r["dataset"], r["partition_date"], r["silver_rows"]) for r in read_manifest(spark, Lake(lake)).collect())
+    assert ("orders", dt.date(2024, 1, 3), 1) in got

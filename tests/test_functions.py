@@ -1,3 +1,5 @@
+"""Column functions on small values; names, e-mails and file names here are made up for the tests."""
+
 import datetime as dt
 import decimal
 

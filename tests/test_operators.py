@@ -1,3 +1,5 @@
+"""Operators on small made-up frames."""
+
 import datetime as dt
 
 import pytest

@@ -1,3 +1,5 @@
+"""Streaming jobs over landing folders of small made-up daily files."""
+
 import datetime as dt
 import os
 import time
