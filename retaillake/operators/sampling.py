@@ -29,22 +29,31 @@ def _bucket(draw: Column) -> Column:
 def bucket_offsets(df: DataFrame, draw_col: str) -> DataFrame:
     """Per bucket: row count and the number of rows in all earlier buckets.
 
-    At most :data:`N_BUCKETS` rows, so it is safe to broadcast and to order
-    in a single task.
+    Computed as one aggregation to at most :data:`N_BUCKETS` rows, brought to
+    the driver (a proven bound) and returned as a small local frame, so the
+    caller learns the total row count from the same pass and the offsets are
+    broadcast without being recomputed.
     """
-    counts = df.groupBy(_bucket(F.col(draw_col)).alias("_bucket")).agg(F.count(F.lit(1)).alias("_count"))
-    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.withColumn("_offset", F.coalesce(F.sum("_count").over(w), F.lit(0)))
-
-
-def with_position(df: DataFrame, draw_col: str, tiebreak: Sequence[str], below: int | None = None) -> DataFrame:
+    counts = (df.groupBy(_bucket(F.col(draw_col)).alias("_bucket")).agg(F.count(F.lit(1)).alias("_count"))
+              .collect())
+    rows, running = [], 0
+    for r in sorted(counts, key=lambda r: r["_bucket"]):
+        rows.append((r["_bucket"], r["_count"], running))
+        running += r["_count"]
+    spark = df.sparkSession
+    return spark.createDataFrame(rows, "_bucket int, _count bigint, _offset bigint")
+
+
+def with_position(df: DataFrame, draw_col: str, tiebreak: Sequence[str], below: int | None = None,
+                  offsets: DataFrame | None = None) -> DataFrame:
     """Adds ``_pos``: the 0-based rank of each row by ``(draw, tiebreak...)``.
 
     With ``below`` set, only rows whose rank is below it are kept, and only
     the buckets that can hold them are ranked.
     """
-    offsets = F.broadcast(bucket_offsets(df, draw_col))
-    with_b = df.withColumn("_bucket", _bucket(F.col(draw_col))).join(offsets, "_bucket")
+    if offsets is None:
+        offsets = bucket_offsets(df, draw_col)
+    with_b = df.withColumn("_bucket", _bucket(F.col(draw_col))).join(F.broadcast(offsets), "_bucket")
     if below is not None:
         with_b = with_b.where(F.col("_offset") < F.lit(below))
     order = [F.col(draw_col)] + [f for pair in zip(
@@ -56,6 +65,11 @@ def with_position(df: DataFrame, draw_col: str, tiebreak: Sequence[str], below:
     return ranked.drop("_bucket", "_count", "_offset")
 
 
+def _total(offsets: DataFrame) -> int:
+    row = offsets.agg(F.sum("_count").alias("n")).first()
+    return int(row["n"] or 0)
+
+
 def exact_size(fraction: float | decimal.Decimal | str, n: int) -> int:
     """``round(fraction * n)`` in exact decimal with ties to even (5% of 50 is 2)."""
     k = decimal.Decimal(str(fraction)) * n
@@ -70,12 +84,11 @@ def exact_sample(df: DataFrame, draw: Column, tiebreak: Sequence[str], fraction,
     chance. ``_pos`` (the row's rank in the draw order) is kept.
     """
     staged = df.withColumn("_draw", draw)
-    if n is None:
-        n = staged.count()
-    k = exact_size(fraction, n)
+    offsets = bucket_offsets(staged, "_draw")
+    k = exact_size(fraction, _total(offsets) if n is None else n)
     if k <= 0:
         return staged.withColumn("_pos", F.lit(0).cast("bigint")).where(F.lit(False)).drop("_draw")
-    return with_position(staged, "_draw", tiebreak, below=k).drop("_draw")
+    return with_position(staged, "_draw", tiebreak, below=k, offsets=offsets).drop("_draw")
 
 
 def dense_index(df: DataFrame, draw: Column, tiebreak: Sequence[str]) -> DataFrame:
@@ -92,10 +105,12 @@ def attach_random_parent(child: DataFrame, parent: DataFrame, pick_draw: Column,
     child name). The child count never changes. An empty parent table is an
     error, since no child could be built.
     """
-    numbered = dense_index(parent, parent_draw, parent_tiebreak)
-    m = parent.count()
+    staged = parent.withColumn("_draw", parent_draw)
+    offsets = bucket_offsets(staged, "_draw")
+    m = _total(offsets)
     if m == 0:
         raise ValueError("cannot pick a parent from an empty table")
+    numbered = with_position(staged, "_draw", parent_tiebreak, offsets=offsets).drop("_draw")
     picked = child.withColumn("_pick", pick_draw % F.lit(m))
     lookup = numbered.select(F.col("_pos").alias("_pick"), *[F.col(p).alias(c) for p, c in columns.items()])
     return picked.join(lookup, "_pick", "left").drop("_pick")
