@@ -19,6 +19,7 @@ from retaillake.functions.draws import (
     date_between, dependent_pick, h, pattern_code, pick, uniform_decimal, uniform_int, uuid4_text, weighted_pick,
 )
 from retaillake.functions.money import to_money
+from retaillake.operators.rules import drop_null_keys, filter_by_status
 from retaillake.operators.sampling import attach_random_parent, exact_sample
 from retaillake.plans.lake import Lake, append_bronze, read_bronze_store
 from retaillake.schemas import (
@@ -32,7 +33,7 @@ from retaillake.sources.bronze import SOURCE_FILE, latest_batch_date, read_batch
 DEFAULT_AS_OF = dt.datetime(2024, 4, 1, 9, 0, 0)
 
 
-def _stamp(df: DataFrame, as_of: dt.datetime) -> DataFrame:
+def stamp_batch(df: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Adds ``created_at = as_of`` and ``partition_date = date(as_of)``."""
     return df.withColumn("created_at", F.lit(as_of).cast("timestamp_ntz")).withColumn(
         "partition_date", F.lit(as_of.date()))
@@ -91,7 +92,13 @@ def build_customers(spark: SparkSession, n: int = 1000, seed: int = 42, batch_id
         pick(LOYALTY_LEVELS, h(seed, "customers.loyalty_level", k)).alias("loyalty_level"),
         date_between(F.date_sub(F.lit(day), 730), F.lit(day), h(seed, "customers.signup_date", k)).alias("signup_date"),
     )
-    return _output(_stamp(out, as_of), "customers")
+    return _output(stamp_batch(out, as_of), "customers")
+
+
+def with_total_amount(df: DataFrame) -> DataFrame:
+    """Total = quantity x unit price in exact decimal, as decimal(12,2)."""
+    total = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
+    return df.withColumn("total_amount", total.try_cast(MONEY))
 
 
 def with_selling_price(df: DataFrame, cost: str = "cost_price", markup: str = "margin_percent") -> DataFrame:
@@ -120,7 +127,7 @@ def build_products(spark: SparkSession, n: int = 500, seed: int = 42, batch_id:
         uniform_decimal("3", "5", 1, h(seed, "products.rating", k)).try_cast("decimal(2,1)").alias("rating"),
         date_between(F.date_sub(F.lit(day), 730), F.lit(day), h(seed, "products.launch_date", k)).alias("launch_date"),
     )
-    return _output(_stamp(with_selling_price(out), as_of), "products")
+    return _output(stamp_batch(with_selling_price(out), as_of), "products")
 
 
 def build_orders(spark: SparkSession, customers_raw: DataFrame, products_raw: DataFrame, n: int = 5000,
@@ -152,14 +159,13 @@ def build_orders(spark: SparkSession, customers_raw: DataFrame, products_raw: Da
         "customer_id", "product_id", "customer_name", "city", "state", "product_name", "category", "brand",
         quantity.alias("quantity"),
         unit_price.alias("unit_price"),
-        (quantity.cast("decimal(20,0)") * unit_price).try_cast(MONEY).alias("total_amount"),
         pick(ORDER_STATUSES, h(seed, "orders.order_status", k)).alias("order_status"),
         pick(PAYMENT_STATUSES, h(seed, "orders.payment_status", k)).alias("payment_status"),
         uniform_int(1, 10, h(seed, "orders.estimated_delivery_days", k)).alias("estimated_delivery_days"),
         date_between(F.make_date(F.lit(day.year), F.lit(1), F.lit(1)), F.lit(day),
                      h(seed, "orders.order_date", k)).alias("order_date"),
     )
-    return _output(_stamp(out, as_of), "orders")
+    return _output(stamp_batch(with_total_amount(out), as_of), "orders")
 
 
 def build_payments(orders_raw: DataFrame, seed: int = 42, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -169,7 +175,7 @@ def build_payments(orders_raw: DataFrame, seed: int = 42, as_of: dt.datetime = D
     and Silver can drop the copy. Status is drawn 85/7/5/3 and is unrelated
     to the order's own payment status.
     """
-    orders = newest_batch(orders_raw, "orders").where(F.col("order_id").isNotNull())
+    orders = drop_null_keys(newest_batch(orders_raw, "orders"), "order_id")
     k = F.col("order_id")
     out = orders.select(
         uuid4_text(seed, "payments.payment_id", k).alias("payment_id"),
@@ -181,7 +187,7 @@ def build_payments(orders_raw: DataFrame, seed: int = 42, as_of: dt.datetime = D
         to_money("total_amount").alias("amount"),
         F.col("order_date").alias("payment_date"),
     )
-    return _output(_stamp(out, as_of), "payments")
+    return _output(stamp_batch(out, as_of), "payments")
 
 
 def default_return_rate(seed: int, as_of: dt.datetime) -> float:
@@ -203,8 +209,7 @@ def build_returns(orders_raw: DataFrame, seed: int = 42, as_of: dt.datetime = DE
     if rate is None:
         rate = default_return_rate(seed, as_of)
     day = as_of.date()
-    pop = newest_batch(orders_raw, "orders").where(F.col("order_status") == "Delivered") \
-        .drop(SOURCE_FILE, "partition_date")
+    pop = filter_by_status(newest_batch(orders_raw, "orders"), "Delivered").drop(SOURCE_FILE, "partition_date")
     tiebreak = [c for c in pop.columns]
     picked = exact_sample(pop, h(seed, "returns.sample", F.col("order_id")), tiebreak, rate)
     k = F.concat_ws(":", F.lit(day.isoformat()), F.col("_pos").cast("string"))
@@ -216,7 +221,7 @@ def build_returns(orders_raw: DataFrame, seed: int = 42, as_of: dt.datetime = DE
         pick(REFUND_STATUSES, h(seed, "returns.refund_status", k)).alias("refund_status"),
         date_between(F.lit(day.replace(day=1)), F.lit(day), h(seed, "returns.return_date", k)).alias("return_date"),
     )
-    return _output(_stamp(out, as_of), "returns")
+    return _output(stamp_batch(out, as_of), "returns")
 
 
 def append_batch(built: DataFrame, lake: Lake, name: str, day: dt.date) -> DataFrame:

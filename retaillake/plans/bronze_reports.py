@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from retaillake.functions.batch import batch_date
 from retaillake.functions.money import to_money
 from retaillake.functions.text import canonical, email_is_valid, is_member, normalize_email, title_case
+from retaillake.operators.rules import drop_null_keys
 from retaillake.operators.dedupe import full_row_counts, pick_survivors, repeated_keys, survivor_order
 from retaillake.plans.lake import Lake, append_bronze, bronze_partition_counts
 from retaillake.plans.tables import as_tables
@@ -114,7 +115,7 @@ def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_orders_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """One typed Bronze order per key: earliest created_at, then the other columns."""
     ds = dataset("orders")
-    rows = typed(as_tables(spark, source_dir).dated("orders"), "orders").where(F.col(ds.key).isNotNull())
+    rows = drop_null_keys(typed(as_tables(spark, source_dir).dated("orders"), "orders"), ds.key)
     order = survivor_order(ds.columns, ds.key, last=("partition_date",))
     return pick_survivors(rows, [ds.key], order)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from retaillake.functions.draws import h
 from retaillake.functions.text import canonical, title_case
+from retaillake.operators.rules import filter_by_status, orphans
 from retaillake.operators.sampling import exact_sample
 from retaillake.plans.tables import Tables, as_tables
 from retaillake.schemas import BRANDS, CATEGORIES, MONEY, MONEY_SUM
@@ -31,7 +32,7 @@ def _mismatches(pairs: list[tuple[str, Column, Column]]) -> Column:
 
 
 def delivered(t: Tables) -> DataFrame:
-    return t.silver("orders").where(F.col("order_status") == "Delivered").select(
+    return filter_by_status(t.silver("orders"), "Delivered").select(
         "order_id", "partition_date", "customer_id", "product_id", "total_amount")
 
 
@@ -136,8 +137,8 @@ def orders_without_payment(spark: SparkSession, source_dir: str) -> DataFrame:
 def payments_without_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver payments whose order is null or not in Silver orders."""
     t = as_tables(spark, source_dir)
-    return (t.silver("payments").join(t.silver("orders").select("order_id"), "order_id", "left_anti")
-            .select("payment_id", "order_id", "partition_date", "amount"))
+    return orphans(t.silver("payments"), t.silver("orders"), "order_id").select(
+        "payment_id", "order_id", "partition_date", "amount")
 
 
 def repeat_payments_per_order(spark: SparkSession, source_dir: str) -> DataFrame:

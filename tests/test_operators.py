@@ -87,3 +87,15 @@ def test_union_batches_by_name(spark):
     c = spark.createDataFrame([("k3",)], "k string")
     got = sorted((r["k"], r["v"]) for r in union_batches(a, b, c).collect())
     assert got == [("k1", 1), ("k2", 2), ("k2", 2), ("k3", None)]
+
+
+def test_rule_filters(spark):
+    from retaillake.operators.rules import drop_null_keys, filter_by_status, orphans, require_reference
+
+    child = spark.createDataFrame([("o1", "c1", "Delivered"), ("o2", "c2", " delivered "), ("o3", None, "Delivered"),
+                                   (None, "c1", "Placed")], "order_id string, customer_id string, order_status string")
+    parent = spark.createDataFrame([("c1",), ("c1",), (None,)], "customer_id string")
+    assert [r["order_id"] for r in filter_by_status(child).collect()] == ["o1", "o3"]
+    assert sorted(r["order_id"] or "" for r in drop_null_keys(child, "order_id").collect()) == ["o1", "o2", "o3"]
+    assert sorted(r["order_id"] or "" for r in require_reference(child, parent, "customer_id").collect()) == ["", "o1"]
+    assert sorted(r["order_id"] for r in orphans(child, parent, "customer_id").collect()) == ["o2", "o3"]
