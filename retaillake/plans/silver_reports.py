@@ -181,9 +181,10 @@ def payment_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver payments per canonical status, with each status's share of all payments."""
     pay = as_tables(spark, source_dir).silver("payments")
     counts = pay.groupBy("payment_status").agg(F.count(F.lit(1)).alias("payments"))
-    # The window runs over the handful of distinct statuses, not over payments.
-    total = F.sum("payments").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("payments") / total)
+    # One row: the total, broadcast next to the handful of statuses.
+    total = pay.agg(F.count(F.lit(1)).alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "payment_status", "payments", (F.col("payments") / F.col("_total")).alias("share"))
 
 
 def order_status_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
