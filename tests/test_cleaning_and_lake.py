@@ -253,3 +253,11 @@ def test_command_line_daily_job(spark, scratch):
     main(["backfill", "--lake", lake, "--exports", src, "--date", "2024-01-02"])
     got = sorted((r["dataset"], r["partition_date"], r["silver_rows"]) for r in read_manifest(spark, Lake(lake)).collect())
     assert ("orders", dt.date(2024, 1, 3), 1) in got
+
+
+def test_empty_landing_folder_is_an_error(spark, scratch):
+    import os
+
+    os.makedirs(scratch + "/empty")
+    with pytest.raises(FileNotFoundError):
+        read_daily_files(spark, scratch + "/empty", "orders")
