@@ -261,3 +261,15 @@ def test_empty_landing_folder_is_an_error(spark, scratch):
     os.makedirs(scratch + "/empty")
     with pytest.raises(FileNotFoundError):
         read_daily_files(spark, scratch + "/empty", "orders")
+
+
+@pytest.mark.parametrize("name", ["customers", "products", "payments", "returns"])
+def test_cleaning_twice_equals_once(spark, sf0001, name):
+    from retaillake.functions.batch import file_name_of
+    from retaillake.schemas import BRONZE_SCHEMAS
+
+    once = Tables(spark, sf0001).silver(name)
+    as_raw = once.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMAS[name].fields],
+                         file_name_of(F.col("partition_date")).alias("source_file"))
+    twice = cleaning.clean(as_raw.withColumn("partition_date", F.to_date(F.substring("source_file", 1, 10))), name)
+    assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
