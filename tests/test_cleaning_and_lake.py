@@ -263,13 +263,16 @@ def test_empty_landing_folder_is_an_error(spark, scratch):
         read_daily_files(spark, scratch + "/empty", "orders")
 
 
-@pytest.mark.parametrize("name", ["customers", "products", "payments", "returns"])
+@pytest.mark.parametrize("name", ["customers", "products", "orders", "payments", "returns"])
 def test_cleaning_twice_equals_once(spark, sf0001, name):
     from retaillake.functions.batch import file_name_of
     from retaillake.schemas import BRONZE_SCHEMAS
 
-    once = Tables(spark, sf0001).silver(name)
+    t = Tables(spark, sf0001)
+    once = t.silver(name)
+    parents = {"customers": t.key_dates("customers"), "products": t.key_dates("products")} if name == "orders" else {}
     as_raw = once.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in BRONZE_SCHEMAS[name].fields],
                          file_name_of(F.col("partition_date")).alias("source_file"))
-    twice = cleaning.clean(as_raw.withColumn("partition_date", F.to_date(F.substring("source_file", 1, 10))), name)
+    twice = cleaning.clean(as_raw.withColumn("partition_date", F.to_date(F.substring("source_file", 1, 10))), name,
+                           **parents)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
