@@ -276,3 +276,20 @@ def test_cleaning_twice_equals_once(spark, sf0001, name):
     twice = cleaning.clean(as_raw.withColumn("partition_date", F.to_date(F.substring("source_file", 1, 10))), name,
                            **parents)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_silver_laws_on_sf001(spark, data_dir):
+    import os
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    orders = t.silver("orders").select("order_id", "customer_id", "product_id", "partition_date")
+    c = t.silver("customers").select("customer_id", F.col("partition_date").alias("c_date"))
+    p = t.silver("products").select("product_id", F.col("partition_date").alias("p_date"))
+    joined = orders.join(c, "customer_id", "left").join(p, "product_id", "left")
+    bad = joined.where(F.col("c_date").isNull() | F.col("p_date").isNull()
+                       | (F.col("c_date") > F.col("partition_date")) | (F.col("p_date") > F.col("partition_date")))
+    assert bad.count() == 0
+    for name, key in (("customers", "customer_id"), ("orders", "order_id"), ("payments", "payment_id")):
+        s = t.silver(name)
+        assert s.count() == s.select(key).distinct().count()
+        assert s.where(F.col(key).isNull()).count() == 0
