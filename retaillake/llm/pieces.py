@@ -30,6 +30,8 @@ SPACE = "▁"
 #: Kinds of pieces and of models in the file.
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
+#: Words that a worker remembers; two libraries and a model take memory beside them.
+MAX_WORDS = 200_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -134,7 +136,7 @@ class PieceCodec:
         # No piece holds a space after another character, nor a line end: words can be encoded alone.
         self.by_word = (self.model.byte_fallback and not self.model.char_map and not self.model.single_spaces
                         and not any("\n" in p or SPACE in p.lstrip(SPACE) for p in normal))
-        self.words = WordCache(self._encode_new)
+        self.words = WordCache(self._encode_new, MAX_WORDS)
         self.odd: set[str] = set()
         self.bytes = [bytes([int(p[3:-1], 16)]) if kind == BYTE else
                       b"" if kind == CONTROL else " ⁇ ".encode() if kind == UNKNOWN else
@@ -142,11 +144,12 @@ class PieceCodec:
 
     def _encode_new(self, words: list[str]) -> Iterator[bytes]:
         """Ids of new words, compared with those of the sentencepiece library."""
-        made = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        marked = [w.replace(" ", SPACE) for w in words]
+        made = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
         if self.by_word:
             # Behind a line end no prefix is added; the ids of the prefix and the line end go.
             skip = len(self.judge.encode("\n"))
-            right = [x[skip:] for x in self.judge.encode(["\n" + w.replace(SPACE, " ") for w in words], num_threads=1)]
+            right = [x[skip:] for x in self.judge.encode(["\n" + w for w in words], num_threads=1)]
         else:
             right = self.judge.encode([w.removeprefix(SPACE).replace(SPACE, " ") for w in words], num_threads=1)
         self.odd |= {w for w, a, b in zip(words, made, right, strict=True) if a != b}
@@ -155,9 +158,9 @@ class PieceCodec:
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bool]]:
         """Ids of each text, as 32-bit integers, and whether both libraries agree on them."""
         if self.by_word:
-            prefix = SPACE if self.model.add_prefix else ""
-            split = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n").findall
-            words = [split(prefix + t.replace(" ", SPACE)) if t else [] for t in texts]
+            prefix = " " if self.model.add_prefix else ""
+            split = re.compile(f"[ {SPACE}]*[^ {SPACE}\n]+|[ {SPACE}]+|\n").findall
+            words = [split(prefix + t) if t else [] for t in texts]
         else:
             words = [[self.normalizer.normalize_str(t)] if t else [] for t in texts]
         ids = self.words.ids(words)

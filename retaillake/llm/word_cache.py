@@ -20,12 +20,12 @@ class WordCache:
     Right only for words that a tokenizer treats alike wherever they stand.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode, self.known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = MAX_WORDS):
+        self.encode, self.limit, self.known = encode, limit, {}
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The packed ids of each text, given as a list of words."""
-        if len(self.known) > MAX_WORDS:
+        if len(self.known) > self.limit:
             self.known = {}
         new = list(set().union(*texts) - self.known.keys())
         self.known.update(zip(new, self.encode(new), strict=True))
