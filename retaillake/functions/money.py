@@ -31,5 +31,9 @@ def is_positive(col: str | Column) -> Column:
 
 
 def is_positive_money(col: str | Column) -> Column:
-    """A raw double that is a usable positive amount once typed."""
-    return is_positive(to_money(col))
+    """A raw amount that is non-null, finite and above zero, however large or small; never null itself.
+
+    Judged before typing: an amount beyond ``decimal(12,2)`` is typed as null but is no error.
+    """
+    raw = _c(col).cast("double")
+    return F.coalesce((raw > 0) & (raw < F.lit(float("inf"))), F.lit(False))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retaillake.functions.draws import (
@@ -212,7 +212,10 @@ def build_returns(orders_raw: DataFrame, seed: int = 42, as_of: dt.datetime = DE
     pop = filter_by_status(newest_batch(orders_raw, "orders"), "Delivered").drop(SOURCE_FILE, "partition_date")
     tiebreak = [c for c in pop.columns]
     picked = exact_sample(pop, h(seed, "returns.sample", F.col("order_id")), tiebreak, rate)
-    k = F.concat_ws(":", F.lit(day.isoformat()), F.col("_pos").cast("string"))
+    # Ids follow from the order, and from a number where its row is repeated; the draw order keeps it at any rate.
+    copy = F.row_number().over(Window.partitionBy("order_id").orderBy("_pos"))
+    picked = picked.withColumn("_copy", copy)
+    k = F.concat_ws(":", F.coalesce("order_id", F.lit(day.isoformat())), F.col("_copy").cast("string"))
     out = picked.select(
         uuid4_text(seed, "returns.return_id", k).alias("return_id"),
         "order_id", "customer_id", "product_id",
@@ -264,24 +267,3 @@ def returns_batch_build(spark: SparkSession, source_dir: str, seed: int = 42,
     """Builds returns for an exact sample of the newest batch's delivered orders and appends them."""
     built = build_returns(read_raw(spark, source_dir, "orders"), seed, as_of, rate)
     return append_batch(built, Lake(new_work_dir(spark, "lake")), "returns", as_of.date())
-
-
-def _newest_batch_rows(spark: SparkSession, source_dir: str, name: str) -> int:
-    raw = read_raw(spark, source_dir, name)
-    return newest_batch(raw, name).count()
-
-
-def customers_batch_build(spark: SparkSession, source_dir: str, seed: int = 42, batch_id: str = "1",
-                          as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Builds a customer batch as large as the newest Bronze customer batch and appends it."""
-    n = _newest_batch_rows(spark, source_dir, "customers")
-    built = build_customers(spark, n, seed, batch_id, as_of)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "customers", as_of.date())
-
-
-def products_batch_build(spark: SparkSession, source_dir: str, seed: int = 42, batch_id: str = "1",
-                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Builds a product batch as large as the newest Bronze product batch and appends it."""
-    n = _newest_batch_rows(spark, source_dir, "products")
-    built = build_products(spark, n, seed, batch_id, as_of)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "products", as_of.date())

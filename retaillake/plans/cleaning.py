@@ -27,11 +27,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retaillake.functions.money import is_positive, to_money, to_rating
+from retaillake.functions.money import is_positive, is_positive_money, to_money, to_rating
 from retaillake.functions.text import canonical, email_is_valid, normalize_email, title_case
 from retaillake.operators.dedupe import pick_survivors, survivor_order
 from retaillake.schemas import TITLE_COLUMNS, VOCAB_COLUMNS, dataset
 
+# Standardized rows also say whether each raw amount was positive, in columns with this prefix.
+POSITIVE = "_positive_"
+
 # Rule names in the order a rejected row lists them.
 RULE_ORDER = (
     "null_key", "bad_email", "bad_cost_price", "bad_selling_price", "bad_quantity",
@@ -71,6 +74,7 @@ def standardize(raw_dated: DataFrame, name: str) -> DataFrame:
             cols.append(to_rating(c).alias(c))
         else:
             cols.append(F.col(c))
+    cols += [is_positive_money(c).alias(POSITIVE + c) for c in ds.money]
     extra = [F.col(c) for c in ("partition_date", "source_file") if c in raw_dated.columns]
     return raw_dated.select(*cols, *extra)
 
@@ -92,13 +96,13 @@ def with_rules(std: DataFrame, name: str, customers: DataFrame | None = None,
     if name == "customers":
         df = df.withColumn("bad_email", ~email_is_valid("email"))
     elif name == "products":
-        df = df.withColumn("bad_cost_price", ~is_positive("cost_price"))
-        df = df.withColumn("bad_selling_price", ~is_positive("selling_price"))
+        df = df.withColumn("bad_cost_price", ~F.col(POSITIVE + "cost_price"))
+        df = df.withColumn("bad_selling_price", ~F.col(POSITIVE + "selling_price"))
     elif name == "orders":
         if customers is None or products is None:
             raise ValueError("orders are validated against Silver customers and products")
         df = df.withColumn("bad_quantity", ~is_positive("quantity"))
-        df = df.withColumn("bad_total_amount", ~is_positive("total_amount"))
+        df = df.withColumn("bad_total_amount", ~F.col(POSITIVE + "total_amount"))
         c = _parent_dates(customers, "customer_id", "c")
         p = _parent_dates(products, "product_id", "p")
         df = (
@@ -109,14 +113,14 @@ def with_rules(std: DataFrame, name: str, customers: DataFrame | None = None,
             .drop("_c_key", "_c_date", "_p_key", "_p_date")
         )
     elif name == "payments":
-        df = df.withColumn("bad_amount", ~is_positive("amount"))
+        df = df.withColumn("bad_amount", ~F.col(POSITIVE + "amount"))
     elif name == "returns":
-        df = df.withColumn("bad_refund_amount", ~is_positive("refund_amount"))
+        df = df.withColumn("bad_refund_amount", ~F.col(POSITIVE + "refund_amount"))
     rules = RULES_BY_DATASET[name]
     failed = F.lit(False)
     for r in rules:
         failed = failed | F.col(r)
-    return df.withColumn("_valid", ~failed)
+    return df.withColumn("_valid", ~failed).drop(*[POSITIVE + c for c in ds.money])
 
 
 def reasons(name: str) -> Column:

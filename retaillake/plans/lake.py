@@ -148,11 +148,18 @@ def append_bronze(raw: DataFrame, lake: Lake, name: str) -> None:
      .write.mode("append").partitionBy("partition_date").parquet(lake.bronze(name)))
 
 
-def load_landing(spark: SparkSession, folder: str, lake: Lake, name: str) -> None:
-    """Appends every dated file of a landing folder to the Bronze store."""
-    from retaillake.sources.bronze import read_daily_files
+def load_landing(spark: SparkSession, folder: str, lake: Lake, name: str, repeat: bool = False) -> None:
+    """Appends the dated files of a landing folder whose dates Bronze lacks, so a second run adds nothing.
 
-    append_bronze(read_daily_files(spark, folder, name), lake, name)
+    One append is one commit, so a stopped load leaves no date half-loaded. ``repeat``
+    appends the files of all dates, those already loaded included.
+    """
+    from retaillake.sources.bronze import path_exists, read_daily_files
+
+    loaded: set[dt.date] = set()
+    if not repeat and path_exists(spark, lake.bronze(name)):
+        loaded = {r[0] for r in read_bronze_store(spark, lake, name).select("partition_date").distinct().collect()}
+    append_bronze(read_daily_files(spark, folder, name, skip_dates=loaded), lake, name)
 
 
 def store_raw_of(spark: SparkSession, lake: Lake) -> RawOf:
@@ -211,18 +218,20 @@ def _write_empty_partitions(spark: SparkSession, lake: Lake, name: str, days: It
             f"{lake.silver(name)}/partition_date={d.isoformat()}")
 
 
-def _observed_days(obs: Observation) -> list[dt.date]:
-    """The dates an observation saw; none when adaptive execution pruned an empty subtree.
+def _written_days(out: DataFrame, obs: Observation) -> list[dt.date]:
+    """The dates of the rows in ``out``, as observed while it was written.
 
-    When a stage produces no rows, adaptive execution replaces the plan above
-    it with an empty relation and its metrics node never runs; no row passed
-    it, so it saw no dates.
+    The observation is missing when it got lost or when adaptive execution
+    pruned an empty plan. The dates are then taken from the rows themselves, so
+    that a partition with rows is never taken for an empty one.
     """
     try:
-        values = obs.get
+        days = obs.get.get("days")
     except Exception:
-        return []
-    return list(values.get("days") or [])
+        days = None
+    if days is None:
+        days = [r[0] for r in out.select("partition_date").distinct().collect()]
+    return list(days)
 
 
 def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
@@ -260,10 +269,10 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
         out = out.join(earlier, key, "left_anti")
     out = cluster_by_date(out, [F.col(key)], max(n for n, _ in bronze_counts.values()))
     seen = Observation(f"promote_{name}_{uuid.uuid4().hex[:8]}")
-    out = out.observe(seen, F.collect_set("partition_date").alias("days"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    observed = out.observe(seen, F.collect_set("partition_date").alias("days"))
+    (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date").parquet(lake.silver(name)))
-    with_rows = set(_observed_days(seen))
+    with_rows = set(_written_days(out, seen))
     _write_empty_partitions(spark, lake, name, [d for d in days if d not in with_rows])
 
     stored = read_silver(spark, lake, name).where(F.col("partition_date").isin(sorted(with_rows))) \

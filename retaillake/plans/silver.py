@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retaillake.operators.dedupe import pick_survivors, survivor_order
@@ -177,3 +177,19 @@ def orders_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     write_current_version(current_orders(t.flagged("orders"), newest - dt.timedelta(days=1)), store,
                           newest - dt.timedelta(days=1))
     return merge_orders_day(spark, t.flagged("orders"), store, newest)
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status an order has had across resent batches, with the dates from and to which it held.
+
+    Per order and date the usual survivor counts; dates in a row with the same status are one
+    row. An order has one survivor per date at most, so the windows over its dates stay small.
+    """
+    valid = as_tables(spark, source_dir).flagged("orders").where(F.col("_valid"))
+    in_time = Window.partitionBy("order_id").orderBy("partition_date")
+    before = F.lag(F.struct("order_status")).over(in_time)
+    changes = (_day_survivors(valid).select("order_id", "partition_date", "order_status", before.alias("_before"))
+               .where(F.col("_before").isNull() | ~F.col("_before.order_status").eqNullSafe(F.col("order_status"))))
+    return (changes.withColumn("valid_to", F.lead("partition_date").over(in_time))
+            .select("order_id", F.col("partition_date").alias("valid_from"), "valid_to", "order_status",
+                    F.col("valid_to").isNull().alias("is_current")))

@@ -275,3 +275,53 @@ def refund_totals_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     r = as_tables(spark, source_dir).silver("returns")
     return r.groupBy("return_reason", "refund_status").agg(
         F.count(F.lit(1)).alias("returns"), F.sum("refund_amount").cast(MONEY_SUM).alias("refunded"))
+
+
+def customer_repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per signup month: Silver customers, and the share of them with two or more Silver orders."""
+    t = as_tables(spark, source_dir)
+    orders = t.silver("orders").groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    month = F.trunc("signup_date", "month").alias("signup_month")
+    return (t.silver("customers").join(orders, "customer_id", "left").groupBy(month)
+            .agg(F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_orders") >= 2).alias("repeat_customers"))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers")))
+
+
+def order_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per Silver order: what was charged, paid and refunded, what the shop keeps and what is open.
+
+    Payments and returns are summed per order before the join, so several of each count once.
+    """
+    t = as_tables(spark, source_dir)
+    paid = (filter_by_status(t.silver("payments"), "Success", "payment_status")
+            .groupBy("order_id").agg(F.sum("amount").alias("_paid")))
+    refunded = t.silver("returns").groupBy("order_id").agg(F.sum("refund_amount").alias("_refunded"))
+
+    def money(c: Column) -> Column:
+        return c.cast(MONEY_SUM)
+
+    zero = F.lit(0).cast(MONEY_SUM)
+    sums = (t.silver("orders").select("order_id", "total_amount")
+            .join(paid, "order_id", "left").join(refunded, "order_id", "left")
+            .select("order_id", "total_amount", F.coalesce(money(F.col("_paid")), zero).alias("paid"),
+                    F.coalesce(money(F.col("_refunded")), zero).alias("refunded")))
+    return sums.select("*", money(F.col("paid") - F.col("refunded")).alias("kept"),
+                       money(F.col("total_amount") - F.col("paid")).alias("open_amount"))
+
+
+def product_stock_runout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per Silver product: its stock, the units ordered, and the first batch date on which they exceed it.
+
+    Cancelled orders take no stock. Units are summed per product and date first, so the
+    running total has one row per date however popular the product.
+    """
+    t = as_tables(spark, source_dir)
+    taking = t.silver("orders").where(~F.col("order_status").eqNullSafe(F.lit("Cancelled")))
+    so_far = Window.partitionBy("product_id").orderBy("partition_date")
+    daily = (taking.groupBy("product_id", "partition_date").agg(F.sum("quantity").alias("_units"))
+             .withColumn("_so_far", F.sum("_units").over(so_far)))
+    over = F.when(F.col("_so_far") > F.col("stock_quantity"), F.col("partition_date"))
+    return (t.silver("products").select("product_id", "stock_quantity").join(daily, "product_id", "left")
+            .groupBy("product_id", "stock_quantity")
+            .agg(F.coalesce(F.sum("_units"), F.lit(0)).cast("bigint").alias("units_ordered"),
+                 F.min(over).alias("runout_date")))

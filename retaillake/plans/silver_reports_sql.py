@@ -101,3 +101,26 @@ FROM silver_orders GROUP BY ALL"""
 
 REFUND_TOTALS_BY_REASON_SQL = silver_ctes(("returns",)) + """SELECT return_reason, refund_status, count(*) AS returns,
   sum(refund_amount)::DECIMAL(22,2) AS refunded FROM silver_returns GROUP BY ALL"""
+
+CUSTOMER_REPEAT_PURCHASE_RATE_SQL = COP + """SELECT date_trunc('month', signup_date)::DATE AS signup_month,
+  count(*) AS customers, count(*) FILTER (orders >= 2) AS repeat_customers,
+  count(*) FILTER (orders >= 2) / count(*) AS repeat_rate
+FROM silver_customers LEFT JOIN (SELECT customer_id, count(*) AS orders FROM silver_orders GROUP BY 1) USING (customer_id)
+GROUP BY 1"""
+
+ORDER_SETTLEMENT_SQL = ALL + """SELECT order_id, total_amount, coalesce(paid, 0)::DECIMAL(22,2) AS paid,
+  coalesce(refunded, 0)::DECIMAL(22,2) AS refunded, (coalesce(paid, 0) - coalesce(refunded, 0))::DECIMAL(22,2) AS kept,
+  (total_amount - coalesce(paid, 0))::DECIMAL(22,2) AS open_amount
+FROM silver_orders
+LEFT JOIN (SELECT order_id, sum(amount) AS paid FROM silver_payments WHERE payment_status = 'Success' GROUP BY 1)
+  USING (order_id)
+LEFT JOIN (SELECT order_id, sum(refund_amount) AS refunded FROM silver_returns GROUP BY 1) USING (order_id)"""
+
+PRODUCT_STOCK_RUNOUT_SQL = COP + """, taking AS (
+  SELECT product_id, partition_date, quantity FROM silver_orders WHERE order_status IS DISTINCT FROM 'Cancelled')
+SELECT product_id, stock_quantity,
+  (SELECT coalesce(sum(quantity), 0) FROM taking t WHERE t.product_id = p.product_id)::BIGINT AS units_ordered,
+  (SELECT min(d.partition_date) FROM taking d WHERE d.product_id = p.product_id
+   AND (SELECT sum(quantity) FROM taking t WHERE t.product_id = p.product_id
+        AND t.partition_date <= d.partition_date) > p.stock_quantity) AS runout_date
+FROM silver_products p"""

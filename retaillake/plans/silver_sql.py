@@ -201,15 +201,27 @@ REJECTED_ROWS_QUARANTINE_SQL = silver_ctes() + "\nUNION ALL\n".join(_rejected(n)
 _ORDER_COLS = [f.name for f in BRONZE_SCHEMAS["orders"].fields]
 
 # Latest valid version of each order after merging dates in ascending order.
-ORDERS_CURRENT_STATE_MERGE_SQL = silver_ctes(("customers", "products", "orders")) + f""",
+ORDERS_PER_DATE = silver_ctes(("customers", "products", "orders")) + f""",
 per_date AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_id, partition_date
                                  ORDER BY {_order_by('orders', first=('created_at',))}) AS _rn
     FROM orders_flags WHERE _valid) WHERE _rn = 1),
-ranked AS (
+"""
+
+ORDERS_CURRENT_STATE_MERGE_SQL = ORDERS_PER_DATE + f"""ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY partition_date DESC) AS _latest,
          min(partition_date) OVER (PARTITION BY order_id) AS first_batch_date
   FROM per_date)
 SELECT {', '.join(_ORDER_COLS)}, partition_date, first_batch_date FROM ranked WHERE _latest = 1
 """
+
+ORDER_STATUS_HISTORY_SQL = ORDERS_PER_DATE + """changes AS (
+  SELECT * FROM (
+    SELECT order_id, partition_date, order_status, row_number() OVER w AS _n, lag(order_status) OVER w AS _before
+    FROM per_date WINDOW w AS (PARTITION BY order_id ORDER BY partition_date))
+  WHERE _n = 1 OR _before IS DISTINCT FROM order_status)
+SELECT order_id, partition_date AS valid_from, lead(partition_date) OVER w AS valid_to, order_status,
+       lead(partition_date) OVER w IS NULL AS is_current
+FROM changes WINDOW w AS (PARTITION BY order_id ORDER BY partition_date)
+"""

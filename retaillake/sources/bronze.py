@@ -16,7 +16,10 @@ file name and never trusts a file that is not a real calendar date.
 from __future__ import annotations
 
 import datetime as dt
+import re
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,15 +59,31 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
-def _nanos_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[str]:
-    """Timestamp columns that a file stores in nanoseconds (they read as bigint)."""
-    found = spark.read.parquet(path).schema
+def _nanos_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[str] | None:
+    """Timestamp columns that a file stores in nanoseconds (they read as bigint); None for a file without columns."""
+    try:
+        found = spark.read.parquet(path).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+    if not found.fields:
+        return None
     names = {f.name: f.dataType for f in found.fields}
     return [f.name for f in schema.fields
             if isinstance(f.dataType, T.TimestampNTZType) and isinstance(names.get(f.name), T.LongType)]
 
 
-def read_daily_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def file_date(path: str) -> dt.date | None:
+    """The date that a daily file's name states; None for stray files."""
+    found = re.fullmatch(r"(\d{4}-\d{2}-\d{2})\.parquet", path.rsplit("/", 1)[-1], re.ASCII)
+    try:
+        return dt.date.fromisoformat(found[1]) if found else None
+    except ValueError:
+        return None
+
+
+def read_daily_files(spark: SparkSession, folder: str, name: str, skip_dates: set[dt.date] | None = None) -> DataFrame:
     """Rows of every Parquet file in a landing folder, tagged with their file name.
 
     Files written by pandas often store timestamps in nanoseconds, which
@@ -72,17 +91,29 @@ def read_daily_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     as integers and converted to microsecond ``timestamp_ntz``. Only the
     footers of the folder's files are inspected (one file per day). A missing
     or empty folder is an error, as there is nothing to load.
+
+    With ``skip_dates`` only dated files are opened, and none of those dates:
+    stray files may then be half-written or have any name. A file without
+    columns, as pandas leaves for an empty batch, has no rows.
     """
     if not path_exists(spark, folder):
         raise FileNotFoundError(f"no Bronze folder for {name}: {folder}")
     schema = BRONZE_SCHEMAS[name]
-    files = spark.read.schema(schema).parquet(folder).inputFiles()
+    files = [unquote(f) for f in spark.read.schema(schema).parquet(folder).inputFiles()]
+    if skip_dates is not None:
+        files = [f for f in files if file_date(f)]
     if not files:
         raise FileNotFoundError(f"Bronze folder for {name} has no files: {folder}")
     spark.conf.set(NANOS_AS_LONG, "true")
     groups: dict[tuple[str, ...], list[str]] = {}
     for f in sorted(files):
-        groups.setdefault(tuple(_nanos_columns(spark, f, schema)), []).append(f)
+        if skip_dates and file_date(f) in skip_dates:
+            continue
+        nanos = _nanos_columns(spark, f, schema)
+        if nanos is not None:
+            groups.setdefault(tuple(nanos), []).append(f)
+    if not groups:
+        return spark.createDataFrame([], raw_schema(name))
     frames = []
     for nanos, paths in groups.items():
         read_schema = T.StructType([T.StructField(f.name, T.LongType() if f.name in nanos else f.dataType, True)
@@ -90,7 +121,7 @@ def read_daily_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
         df = spark.read.schema(read_schema).parquet(*paths).withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
         for c in nanos:
             epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-            df = df.withColumn(c, F.timestamp_add("MICROSECOND", F.floor(F.col(c) / 1000), epoch))
+            df = df.withColumn(c, F.timestamp_add("MICROSECOND", F.expr(f"`{c}` div 1000"), epoch))
         frames.append(df)
     out = frames[0]
     for f in frames[1:]:

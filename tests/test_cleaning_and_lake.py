@@ -293,3 +293,80 @@ def test_silver_laws_on_sf001(spark, data_dir):
         s = t.silver(name)
         assert s.count() == s.select(key).distinct().count()
         assert s.where(F.col(key).isNull()).count() == 0
+
+
+def test_amounts_are_judged_before_they_are_typed(spark, scratch):
+    src = write_exports(scratch, customers=[customer("c1")], products=[product("p1")], orders=[
+        order("huge", total=2e10), order("tiny", total=0.004), order("nan", total=float("nan")),
+        order("minus", total=-1.0)])
+    got = _silver(spark, src, "orders")
+    assert {k: r["total_amount"] for k, r in got.items()} == {"huge": None, "tiny": 0}
+
+
+def test_lost_write_metrics_never_empty_a_partition(spark, scratch, monkeypatch):
+    from retaillake.plans import lake as lake_jobs
+
+    class Lost(lake_jobs.Observation):
+        @property
+        def get(self):
+            raise RuntimeError("metrics are gone")
+
+    monkeypatch.setattr(lake_jobs, "Observation", Lost)
+    src = write_exports(scratch, customers=[customer("c1", file=D1), customer("c2", file=D2, email="bad")])
+    lake = Lake(scratch + "/lake")
+    promote(spark, Tables(spark, src).raw_of, lake, "customers")
+    assert [r["customer_id"] for r in read_silver(spark, lake, "customers").collect()] == ["c1"]
+
+
+def test_landing_load_takes_new_dated_files_only(spark, scratch):
+    import pandas as pd
+
+    folder, lake = scratch + "/landing", Lake(scratch + "/lake")
+    write_daily_file(folder, "customers", D1, [customer("c1"), customer("c1")])
+    write_daily_file(folder, "customers", "copy of 2024-01-01.parquet", [customer("c9")])
+    with open(folder + "/tmp.parquet", "wb") as half:
+        half.write(b"PAR1 half-written, made up for the test")
+    pd.DataFrame().to_parquet(folder + "/2024-01-05.parquet")
+    for _ in range(2):
+        load_landing(spark, folder, lake, "customers")
+        assert [r["rows"] for r in bronze_partition_counts(spark, lake, ["customers"]).collect()] == [2]
+    write_daily_file(folder, "customers", D2, [customer("c2")])
+    load_landing(spark, folder, lake, "customers")
+    assert sorted(r["rows"] for r in bronze_partition_counts(spark, lake, ["customers"]).collect()) == [1, 2]
+    load_landing(spark, folder, lake, "customers", repeat=True)
+    assert sorted(r["rows"] for r in bronze_partition_counts(spark, lake, ["customers"]).collect()) == [2, 4]
+
+
+def test_nanoseconds_are_exact(spark, scratch):
+    import pandas as pd
+
+    times = pd.to_datetime(["2024-01-30 10:00:00"] * 300) + pd.to_timedelta(range(1, 301), unit="us")
+    frame = pd.DataFrame([customer(f"c{i}") for i in range(300)]).drop(columns=["source_file"])
+    frame["created_at"] = times.astype("datetime64[ns]")
+    import os
+    os.makedirs(scratch + "/landing")
+    frame.to_parquet(scratch + "/landing/2024-01-30.parquet")
+    got = {r["customer_id"]: r["created_at"] for r in read_daily_files(spark, scratch + "/landing", "customers").collect()}
+    assert got == {f"c{i}": t.to_pydatetime() for i, t in enumerate(times)}
+
+
+def test_settlement_and_stock_by_hand(spark, scratch):
+    from decimal import Decimal as D
+
+    from retaillake.plans.silver_reports import customer_repeat_purchase_rate, order_settlement, product_stock_runout
+    from rows import payment, ret
+
+    src = write_exports(
+        scratch, customers=[customer("c1"), customer("c2", signup_date=None)],
+        products=[product("p1", stock_quantity=4), product("p2", stock_quantity=None), product("p3")],
+        orders=[order("o1", qty=3, file=D1), order("o2", qty=9, file=D1, status="Cancelled"),
+                order("o3", qty=2, file=D2), order("o4", pid="p2", file=D2)],
+        payments=[payment("a", "o1"), payment("b", "o1"), payment("c", "o3", payment_status="Failed")],
+        returns=[ret("r1", "o1", refund=10.0), ret("r2", "o1", refund=5.0)])
+    settled = {r[0]: tuple(r[1:]) for r in order_settlement(spark, src).collect()}
+    assert settled["o1"] == (D(110), D(220), D(15), D(205), D(-110))
+    assert settled["o3"] == (D(110), D(0), D(0), D(0), D(110)) and len(settled) == 4
+    stock = {r[0]: tuple(r[1:]) for r in product_stock_runout(spark, src).collect()}
+    assert stock == {"p1": (4, 5, dt.date(2024, 1, 2)), "p2": (None, 1, None), "p3": (50, 0, None)}
+    rates = {r[0]: tuple(r[1:]) for r in customer_repeat_purchase_rate(spark, src).collect()}
+    assert rates == {dt.date(2023, 6, 1): (1, 1, 1.0), None: (1, 0, 0.0)}

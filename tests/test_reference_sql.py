@@ -49,6 +49,10 @@ CASES = {
     "top_customers_by_orders": (R.top_customers_by_orders, RSQL.TOP_CUSTOMERS_BY_ORDERS_SQL),
     "daily_category_revenue": (R.daily_category_revenue, RSQL.DAILY_CATEGORY_REVENUE_SQL),
     "refund_totals_by_reason": (R.refund_totals_by_reason, RSQL.REFUND_TOTALS_BY_REASON_SQL),
+    "customer_repeat_purchase_rate": (R.customer_repeat_purchase_rate, RSQL.CUSTOMER_REPEAT_PURCHASE_RATE_SQL),
+    "order_settlement": (R.order_settlement, RSQL.ORDER_SETTLEMENT_SQL),
+    "product_stock_runout": (R.product_stock_runout, RSQL.PRODUCT_STOCK_RUNOUT_SQL),
+    "order_status_history": (S.order_status_history, SSQL.ORDER_STATUS_HISTORY_SQL),
     "silver_customers_clean": (S.silver_customers_clean, SSQL.SILVER_CUSTOMERS_SQL),
     "silver_products_clean": (S.silver_products_clean, SSQL.SILVER_PRODUCTS_SQL),
     "silver_orders_clean": (S.silver_orders_clean, SSQL.SILVER_ORDERS_SQL),
