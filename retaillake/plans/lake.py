@@ -51,8 +51,8 @@ def cluster_by_date(df: DataFrame, spread: list, max_rows_per_date: int) -> Data
 
     Without it every task writes a file for every date it holds (tasks x dates
     small files). With it a date's rows spread over just enough buckets to
-    keep files near :data:`ROWS_PER_FILE` rows, so a busy sale day is written
-    by several tasks while a quiet day gets one file.
+    keep the busiest date's files near :data:`ROWS_PER_FILE` rows; quieter
+    dates get as many files, which are smaller.
     """
     buckets = max(1, -(-max_rows_per_date // ROWS_PER_FILE))
     return df.repartition("partition_date", F.pmod(F.xxhash64(*spread), F.lit(buckets)))
