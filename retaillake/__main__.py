@@ -1,9 +1,9 @@
 """Command line for the scheduled lake jobs; run with ``spark-submit -m`` or ``python -m retaillake``.
 
-    python -m retaillake load     --lake L --landing DIR   append landing folders <DIR>/<dataset>
-    python -m retaillake daily    --lake L                 promote the newest date of each dataset
+    python -m retaillake load     --lake L --landing DIR   load new and changed files <DIR>/.../<dataset>/<date>.parquet
+    python -m retaillake daily    --lake L [--landing DIR] load, then promote every date that is not up to date
     python -m retaillake rebuild  --lake L [--exports E]   rebuild every Silver partition
-    python -m retaillake resume   --lake L [--exports E]   continue a stopped rebuild
+    python -m retaillake resume   --lake L [--exports E]   promote every date that is not up to date
     python -m retaillake backfill --lake L --date D [--exports E]   repromote D and later dates
     python -m retaillake audit    --lake L                 show the counts recorded per date
 
@@ -18,10 +18,10 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from retaillake.plans.lake import (
-    Lake, load_landing, promote_newest, read_audit, rebuild_history, repromote_from, resume_rebuild, store_raw_of,
+    Lake, read_audit, rebuild_history, repromote_from, resume_rebuild, store_raw_of,
 )
+from retaillake.plans.landing import load_landing
 from retaillake.plans.tables import Tables
-from retaillake.schemas import DATASETS
 from retaillake.session import apply_job_conf
 
 
@@ -39,17 +39,15 @@ def main(argv: list[str] | None = None) -> None:
     lake = Lake(args.lake)
     raw_of = Tables(spark, args.exports).raw_of if args.exports else store_raw_of(spark, lake)
 
+    if args.command == "load" and not args.landing:
+        parser.error("load needs --landing")
+    if args.command in ("load", "daily") and args.landing:
+        load_landing(spark, args.landing, lake)
     if args.command == "load":
-        if not args.landing:
-            parser.error("load needs --landing")
-        for name in DATASETS:
-            load_landing(spark, f"{args.landing.rstrip('/')}/{name}", lake, name)
         out = None
-    elif args.command == "daily":
-        out = promote_newest(spark, raw_of, lake)
     elif args.command == "rebuild":
         out = rebuild_history(spark, raw_of, lake)
-    elif args.command == "resume":
+    elif args.command in ("daily", "resume"):
         out = resume_rebuild(spark, raw_of, lake)
     elif args.command == "backfill":
         if not args.date:

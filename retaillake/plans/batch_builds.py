@@ -247,23 +247,55 @@ def append_batch(built: DataFrame, lake: Lake, name: str, day: dt.date) -> DataF
     return stored.select(*typed_cols, "partition_date")
 
 
-def orders_batch_build(spark: SparkSession, source_dir: str, n: int = 5000, seed: int = 42,
-                       batch_id: str = "1", as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Builds ``n`` orders from the newest Bronze customers and products and appends them."""
+def _target(spark: SparkSession, lake: Lake | None) -> Lake:
+    return lake or Lake(new_work_dir(spark, "lake"))
+
+
+def orders_batch_build(spark: SparkSession, source_dir: str, n: int = 5000, seed: int = 42, batch_id: str = "1",
+                       as_of: dt.datetime = DEFAULT_AS_OF, lake: Lake | None = None) -> DataFrame:
+    """Builds ``n`` orders from the newest Bronze customers and products and appends them to ``lake`` or a new one."""
     built = build_orders(spark, read_raw(spark, source_dir, "customers"), read_raw(spark, source_dir, "products"),
                          n, seed, batch_id, as_of)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "orders", as_of.date())
+    return append_batch(built, _target(spark, lake), "orders", as_of.date())
 
 
 def payments_batch_build(spark: SparkSession, source_dir: str, seed: int = 42,
-                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Builds one payment per order of the newest Bronze orders batch and appends them."""
+                         as_of: dt.datetime = DEFAULT_AS_OF, lake: Lake | None = None) -> DataFrame:
+    """Builds one payment per order of the newest Bronze orders batch and appends them to ``lake`` or a new one."""
     built = build_payments(read_raw(spark, source_dir, "orders"), seed, as_of)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "payments", as_of.date())
+    return append_batch(built, _target(spark, lake), "payments", as_of.date())
 
 
-def returns_batch_build(spark: SparkSession, source_dir: str, seed: int = 42,
-                        as_of: dt.datetime = DEFAULT_AS_OF, rate: float | None = None) -> DataFrame:
-    """Builds returns for an exact sample of the newest batch's delivered orders and appends them."""
+def returns_batch_build(spark: SparkSession, source_dir: str, seed: int = 42, as_of: dt.datetime = DEFAULT_AS_OF,
+                        rate: float | None = None, lake: Lake | None = None) -> DataFrame:
+    """Builds returns for an exact sample of the newest batch's delivered orders and appends them likewise."""
     built = build_returns(read_raw(spark, source_dir, "orders"), seed, as_of, rate)
-    return append_batch(built, Lake(new_work_dir(spark, "lake")), "returns", as_of.date())
+    return append_batch(built, _target(spark, lake), "returns", as_of.date())
+
+
+def _append_missing(built: DataFrame, lake: Lake, name: str, day: dt.date) -> DataFrame:
+    """Appends the built rows whose keys the day lacks, and returns the raw stored rows of all built keys."""
+    key = dataset(name).key
+    stored = read_bronze_store(built.sparkSession, lake, name).where(F.col("partition_date") == F.lit(day))
+    append_batch(built.join(stored.select(key), key, "left_anti"), lake, name, day)
+    now = read_bronze_store(built.sparkSession, lake, name).where(F.col("partition_date") == F.lit(day))
+    return now.join(built.select(key), key, "left_semi").select(*now.columns)
+
+
+def build_sales_day(spark: SparkSession, lake: Lake, as_of: dt.datetime, n: int = 5000, seed: int = 42,
+                    rate: float | None = None, batch_id: str = "1") -> DataFrame:
+    """Builds a trading day in a lake: orders, then payments and returns from the orders as stored.
+
+    Customers and products come from the lake's newest batches. Returns one row per
+    order with its payment and, where there is one, its return. Keys follow from the
+    arguments, so a repeated or restarted run adds only what is missing.
+    """
+    day = as_of.date()
+    customers, products = (read_bronze_store(spark, lake, name) for name in ("customers", "products"))
+    orders = _append_missing(build_orders(spark, customers, products, n, seed, batch_id, as_of), lake, "orders", day)
+    payments = _append_missing(build_payments(orders, seed, as_of), lake, "payments", day)
+    returns = _append_missing(build_returns(orders, seed, as_of, rate), lake, "returns", day)
+    return (orders.select("order_id", "order_status", to_money("total_amount").alias("total_amount"))
+            .join(payments.select("order_id", "payment_id", to_money("amount").alias("amount")), "order_id", "left")
+            .join(returns.select("order_id", "return_id", to_money("refund_amount").alias("refund_amount")),
+                  "order_id", "left"))

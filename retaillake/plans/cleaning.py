@@ -24,7 +24,7 @@ dates one at a time gives the same partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retaillake.functions.money import is_positive, is_positive_money, to_money, to_rating
@@ -162,40 +162,37 @@ def clean(raw_dated: DataFrame, name: str, customers: DataFrame | None = None,
     return silver_rows(with_rules(standardize(raw_dated, name), name, customers, products), name)
 
 
+def key_counts(flagged: DataFrame, name: str) -> DataFrame:
+    """Rows and valid rows per key and batch date: all that the audit needs, in narrow rows."""
+    return flagged.groupBy(F.col(dataset(name).key).alias("_key"), "partition_date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if("_valid").alias("_valid"))
+
+
+def date_counts(per_key: DataFrame, *more: Column) -> DataFrame:
+    """Per batch date: rows_before, null_key, invalid and duplicate rows, and ``survivors``, the keys with a valid row."""
+    survivors = F.count_if(F.col("_valid") > 0)
+    null_key = F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_rows"))), F.lit(0))
+    return per_key.groupBy("partition_date").agg(
+        F.sum("_rows").alias("rows_before"), null_key.alias("null_key"),
+        (F.sum("_rows") - null_key - F.sum("_valid")).alias("invalid"),
+        (F.sum("_valid") - survivors).alias("duplicate"), survivors.alias("survivors"), *more)
+
+
 def audit_counts(flagged: DataFrame, name: str) -> DataFrame:
     """Per batch date: rows_before, null_key, invalid, duplicate, seen_earlier, rows_after.
 
     ``rows_before = null_key + invalid + duplicate + seen_earlier + rows_after``.
     Duplicates are valid rows that lost to their key's survivor within the
     date; seen_earlier are date survivors whose key has Silver on an earlier
-    date. Per-key work is bounded by the number of dates a key appears on.
+    date. Rows are counted per key and date first, so that a key's window
+    holds one row per date it appears on.
     """
-    key = dataset(name).key
-    per_date = flagged.groupBy("partition_date").agg(
-        F.count(F.lit(1)).alias("rows_before"),
-        F.count(F.when(F.col("null_key"), 1)).alias("null_key"),
-        F.count(F.when(~F.col("null_key") & ~F.col("_valid"), 1)).alias("invalid"),
-        F.count(F.when(F.col("_valid"), 1)).alias("_valid_rows"),
-    )
-    key_dates = flagged.where(F.col("_valid")).groupBy(key, "partition_date").agg(F.lit(1).alias("_one"))
-    first = key_dates.groupBy(key).agg(F.min("partition_date").alias("_first"))
-    survivors_per_date = (
-        key_dates.join(first, key)
-        .groupBy("partition_date")
-        .agg(
-            F.count(F.lit(1)).alias("_survivors"),
-            F.count(F.when(F.col("partition_date") == F.col("_first"), 1)).alias("rows_after"),
-        )
-    )
-    return (
-        per_date.join(survivors_per_date, "partition_date", "left")
-        .select(
-            "partition_date", "rows_before", "null_key", "invalid",
-            (F.col("_valid_rows") - F.coalesce(F.col("_survivors"), F.lit(0))).alias("duplicate"),
-            (F.coalesce(F.col("_survivors"), F.lit(0)) - F.coalesce(F.col("rows_after"), F.lit(0))).alias("seen_earlier"),
-            F.coalesce(F.col("rows_after"), F.lit(0)).cast("bigint").alias("rows_after"),
-        )
-    )
+    date = F.when(F.col("_valid") > 0, F.col("partition_date"))
+    per_key = key_counts(flagged, name).withColumn("_first", F.min(date).over(Window.partitionBy("_key")))
+    kept = F.count_if(date == F.col("_first")).alias("rows_after")
+    return date_counts(per_key, kept).select(
+        "partition_date", "rows_before", "null_key", "invalid", "duplicate",
+        (F.col("survivors") - F.col("rows_after")).alias("seen_earlier"), "rows_after")
 
 
 def rejected(flagged: DataFrame, name: str) -> DataFrame:

@@ -2,15 +2,17 @@
 
 Layout under one root folder::
 
-    bronze/<dataset>/partition_date=YYYY-MM-DD/   raw rows plus source_file
-    silver/<dataset>/partition_date=YYYY-MM-DD/   cleaned rows
-    quarantine/dataset=<d>/partition_date=.../    rejected rows with reasons
-    _manifest/<dataset>/                          one row per promoted date
-
-Promotion rewrites whole partitions only. A date's manifest row is written
-after its partition is committed, so a partition without one is incomplete
-and a restart rewrites it. Promoting a date reads only Silver of earlier
-dates, so rerunning it gives the same partition.
+    bronze/<dataset>/partition_date=YYYY-MM-DD/landing=<folder>/   raw rows, by the folder they landed in
+    silver/<dataset>/partition_date=YYYY-MM-DD/                    cleaned rows
+    quarantine/dataset=<d>/partition_date=YYYY-MM-DD/              rejected rows with reasons
+    _manifest/<dataset>/                                           what was promoted, with its counts
+    _landed/<dataset>/                                             landed files that Bronze holds
+
+Promotion rewrites whole partitions only. Dates that are about to change are
+first reopened in the manifest, and a date is complete again once its counts
+are recorded after its partition is written. A job that stops anywhere thus
+leaves open dates, which the next run promotes. One job at a time may write to
+a lake.
 """
 
 from __future__ import annotations
@@ -18,28 +20,37 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from retaillake.operators.batches import union_batches
 from retaillake.plans import cleaning
 from retaillake.schemas import DATASETS, dataset
 from retaillake.sources.bronze import SOURCE_FILE, dated, path_exists, raw_schema
 
 RawOf = Callable[[str], DataFrame]
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("dataset", T.StringType(), False),
-    T.StructField("partition_date", T.DateType(), False),
-    T.StructField("bronze_rows", T.LongType(), False),
-    T.StructField("silver_rows", T.LongType(), False),
-    T.StructField("null_key", T.LongType(), True),
-    T.StructField("not_kept", T.LongType(), True),
-    T.StructField("run_id", T.StringType(), False),
-    T.StructField("written_at", T.TimestampNTZType(), False),
-])
+# The landing folder that rows came from; null for rows that were appended.
+LANDING = "landing"
 
+COUNTS = ("rows_before", "null_key", "invalid", "duplicate", "seen_earlier", "rows_after")
+
+# Runs are numbered in the order of writing. A row that isn't finished reopens its date.
+MANIFEST_SCHEMA = T.StructType(
+    [T.StructField("dataset", T.StringType()), T.StructField("partition_date", T.DateType()),
+     T.StructField("run", T.LongType()), T.StructField("finished", T.BooleanType())]
+    + [T.StructField(c, T.LongType()) for c in COUNTS])
+
+QUARANTINE_SCHEMA = T.StructType([
+    T.StructField("record_key", T.StringType()), T.StructField("created_at", T.TimestampNTZType()),
+    T.StructField("source_file", T.StringType()), T.StructField("reasons", T.ArrayType(T.StringType())),
+    T.StructField("dataset", T.StringType()), T.StructField("partition_date", T.DateType())])
+
+# Bronze rows that one promotion step takes, which is the most work that a stop can lose.
+ROWS_PER_STEP = 500_000_000
 
 # Target rows per written file; partitions are clustered so that each date's
 # rows land in ceil(rows / ROWS_PER_FILE) files, written by parallel tasks.
@@ -77,6 +88,9 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    def landed(self, name: str) -> str:
+        return f"{self.root}/_landed/{name}"
+
     def current(self, name: str) -> str:
         return f"{self.root}/current/{name}"
 
@@ -96,37 +110,57 @@ def read_silver(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return read_partitioned(spark, lake.silver(name), silver_schema(name))
 
 
+def store_schema(name: str) -> T.StructType:
+    return T.StructType(list(raw_schema(name).fields) + [
+        T.StructField("partition_date", T.DateType(), True), T.StructField(LANDING, T.StringType(), True)])
+
+
 def read_bronze_store(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """Raw rows of the partitioned Bronze store (declared columns, source_file, partition_date)."""
-    schema = T.StructType(list(raw_schema(name).fields) + [T.StructField("partition_date", T.DateType(), True)])
-    return read_partitioned(spark, lake.bronze(name), schema)
+    return read_partitioned(spark, lake.bronze(name), store_schema(name)).drop(LANDING)
 
 
-def read_manifest(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
-    """The latest manifest row per dataset and date."""
-    frames = [read_partitioned(spark, lake.manifest(n), MANIFEST_SCHEMA) for n in names]
-    allrows = frames[0]
-    for f in frames[1:]:
-        allrows = allrows.unionByName(f)
-    latest = allrows.groupBy("dataset", "partition_date").agg(
-        F.max(F.struct("written_at", "run_id", "bronze_rows", "silver_rows")).alias("m"))
-    return latest.select("dataset", "partition_date", "m.bronze_rows", "m.silver_rows")
+def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Every rejected row with the rules it fails."""
+    return read_partitioned(spark, lake.quarantine, QUARANTINE_SCHEMA).select(
+        "dataset", "partition_date", "record_key", "created_at", "source_file", "reasons")
 
 
 def read_audit(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
-    """Counts recorded per promoted date: Bronze rows, null keys, rows not kept, Silver rows.
+    """The counts recorded for every complete date: see :func:`retaillake.plans.cleaning.audit_counts`."""
+    rows = union_batches(*[read_partitioned(spark, lake.manifest(n), MANIFEST_SCHEMA) for n in names])
+    latest = rows.groupBy("dataset", "partition_date").agg(F.max(F.struct("run", "finished", *COUNTS)).alias("m"))
+    return latest.where("m.finished").select("dataset", "partition_date", *[f"m.{c}" for c in COUNTS])
 
-    Rows not kept are those with a key that failed a rule, lost to their
-    key's survivor, or whose key was already in Silver; the cleaning audit
-    report splits them.
-    """
-    frames = [read_partitioned(spark, lake.manifest(n), MANIFEST_SCHEMA) for n in names]
-    allrows = frames[0]
-    for f in frames[1:]:
-        allrows = allrows.unionByName(f)
-    latest = allrows.groupBy("dataset", "partition_date").agg(
-        F.max(F.struct("written_at", "run_id", "bronze_rows", "null_key", "not_kept", "silver_rows")).alias("m"))
-    return latest.select("dataset", "partition_date", "m.bronze_rows", "m.null_key", "m.not_kept", "m.silver_rows")
+
+def read_manifest(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
+    """Bronze and Silver rows per dataset and complete date."""
+    return read_audit(spark, lake, names).select(
+        "dataset", "partition_date", F.col("rows_before").alias("bronze_rows"), F.col("rows_after").alias("silver_rows"))
+
+
+def _record(spark: SparkSession, lake: Lake, name: str, rows: list[tuple]) -> None:
+    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
+
+
+def reopen(spark: SparkSession, lake: Lake, name: str, start: dt.date | None = None, end: dt.date | None = None) -> int:
+    """Marks the complete dates of ``name`` in ``[start, end]`` as open, and returns the number of this run."""
+    if not path_exists(spark, lake.manifest(name)):
+        return 1
+    last = read_partitioned(spark, lake.manifest(name), MANIFEST_SCHEMA).agg(F.max("run")).first()[0] or 0
+    days = [r[0] for r in between(read_manifest(spark, lake, [name]), start, end).select("partition_date").collect()]
+    if days:
+        _record(spark, lake, name, [(name, d, last + 1, False, *[None] * len(COUNTS)) for d in days])
+    return last + 1
+
+
+def between(rows: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    """Rows of batch dates in ``[start, end]``; a bound that is None doesn't hold."""
+    if start is not None:
+        rows = rows.where(F.col("partition_date") >= F.lit(start))
+    if end is not None:
+        rows = rows.where(F.col("partition_date") <= F.lit(end))
+    return rows
 
 
 # ---------------------------------------------------------------- Bronze
@@ -136,30 +170,12 @@ def append_bronze(raw: DataFrame, lake: Lake, name: str) -> None:
     """Appends raw rows of dated files to the Bronze partitions of their dates.
 
     Rows are stored unchanged and never deduplicated, so appending the same
-    batch twice doubles its rows; stray-file rows are not written.
-    """
-    cols = [f.name for f in raw_schema(name).fields]
-    rows = dated(raw.select(*cols))
-    per_date = rows.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n").alias("m")).first()
-    if per_date is None or per_date["m"] is None:
-        return
-    spread = [F.col(c) for c in cols]
-    (cluster_by_date(rows, spread, int(per_date["m"]))
-     .write.mode("append").partitionBy("partition_date").parquet(lake.bronze(name)))
-
-
-def load_landing(spark: SparkSession, folder: str, lake: Lake, name: str, repeat: bool = False) -> None:
-    """Appends the dated files of a landing folder whose dates Bronze lacks, so a second run adds nothing.
-
-    One append is one commit, so a stopped load leaves no date half-loaded. ``repeat``
-    appends the files of all dates, those already loaded included.
+    batch twice doubles its rows; stray-file rows are not written. Spark
+    balances the files by size as it writes.
     """
-    from retaillake.sources.bronze import path_exists, read_daily_files
-
-    loaded: set[dt.date] = set()
-    if not repeat and path_exists(spark, lake.bronze(name)):
-        loaded = {r[0] for r in read_bronze_store(spark, lake, name).select("partition_date").distinct().collect()}
-    append_bronze(read_daily_files(spark, folder, name, skip_dates=loaded), lake, name)
+    rows = dated(raw).select(*raw_schema(name).fieldNames(), "partition_date", F.lit(None).cast("string").alias(LANDING))
+    (rows.hint("rebalance", "partition_date")
+     .write.mode("append").partitionBy("partition_date", LANDING).parquet(lake.bronze(name)))
 
 
 def store_raw_of(spark: SparkSession, lake: Lake) -> RawOf:
@@ -173,15 +189,9 @@ def store_raw_of(spark: SparkSession, lake: Lake) -> RawOf:
 
 def bronze_partition_counts(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
     """Rows stored per dataset and partition of the Bronze store."""
-    frames = [
+    return union_batches(*[
         read_bronze_store(spark, lake, n).groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(n).alias("dataset"), "partition_date", "rows")
-        for n in names
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        .select(F.lit(n).alias("dataset"), "partition_date", "rows") for n in names])
 
 
 # ---------------------------------------------------------------- Silver
@@ -203,19 +213,15 @@ def flagged_range(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
     Orders are checked against the Silver customers and products already in
     the lake, so those must be promoted up to ``end`` first.
     """
-    rows = dated(raw_of(name))
-    if start is not None:
-        rows = rows.where(F.col("partition_date") >= F.lit(start))
-    if end is not None:
-        rows = rows.where(F.col("partition_date") <= F.lit(end))
+    rows = between(dated(raw_of(name)), start, end)
     return cleaning.with_rules(cleaning.standardize(rows, name), name, **_parents(spark, lake, name))
 
 
-def _write_empty_partitions(spark: SparkSession, lake: Lake, name: str, days: Iterable[dt.date]) -> None:
-    schema = dataset(name).typed
-    for d in days:
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-            f"{lake.silver(name)}/partition_date={d.isoformat()}")
+def write_empty(spark: SparkSession, schema: T.StructType, paths: Iterable[str]) -> None:
+    """Leaves each partition folder without rows."""
+    nothing = spark.createDataFrame([], schema)
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        list(pool.map(lambda path: nothing.write.mode("overwrite").parquet(path), paths))
 
 
 def _written_days(out: DataFrame, obs: Observation) -> list[dt.date]:
@@ -234,105 +240,118 @@ def _written_days(out: DataFrame, obs: Observation) -> list[dt.date]:
     return list(days)
 
 
-def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str,
-            start: dt.date | None = None, end: dt.date | None = None) -> list[tuple]:
+def _steps(counts: dict[dt.date, int], most: int) -> Iterable[list[dt.date]]:
+    """Dates in ascending order, in runs of at most ``most`` rows or of one date."""
+    step, rows = [], 0
+    for day in sorted(counts):
+        if step and rows + counts[day] > most:
+            yield step
+            step, rows = [], 0
+        step.append(day)
+        rows += counts[day]
+    if step:
+        yield step
+
+
+def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str, start: dt.date | None = None,
+            end: dt.date | None = None, quarantine: bool = True, rows_per_step: int = ROWS_PER_STEP) -> None:
     """Promotes every batch date of ``name`` in ``[start, end]`` into Silver.
 
     Only the partitions of dates in the range are replaced (all dates when
-    neither bound is given); keys already in Silver before ``start`` are
-    skipped. The
-    dates that produced rows are observed during the write itself (one
+    neither bound is given); keys already in Silver on earlier dates are
+    skipped. Dates are taken in ascending steps of ``rows_per_step`` Bronze
+    rows, each complete before the next one starts. Rejected rows go to the
+    quarantine unless that is declined.
+    """
+    run = reopen(spark, lake, name, start, end)
+    # One row per date: bounded by the number of days in the range.
+    counts = {r["partition_date"]: r for r in cleaning.date_counts(
+        cleaning.key_counts(flagged_range(spark, raw_of, lake, name, start, end), name)).collect()}
+    for number, days in enumerate(_steps({d: r["rows_before"] for d, r in counts.items()}, rows_per_step)):
+        flagged = flagged_range(spark, raw_of, lake, name, days[0], days[-1])
+        whole = start is None and number == 0
+        kept = _write_silver(spark, lake, name, flagged, days, None if whole else days[0],
+                             max(counts[d]["rows_before"] for d in days))
+        if quarantine:
+            _write_quarantine(spark, lake, name, flagged, {d: counts[d]["null_key"] + counts[d]["invalid"] for d in days})
+        _record(spark, lake, name, [
+            (name, d, run, True, *[counts[d][c] for c in COUNTS[:4]], counts[d]["survivors"] - kept.get(d, 0), kept.get(d, 0))
+            for d in days])
+
+
+def _write_silver(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame, days: list[dt.date],
+                  after: dt.date | None, most: int) -> dict[dt.date, int]:
+    """Replaces the Silver partitions of ``days`` and returns their rows per date.
+
+    The dates that produced rows are observed during the write itself (one
     bounded set); a date whose rows were all rejected or seen earlier gets an
-    empty partition, so no stale rows survive, and Silver rows per date are
-    then read back from the partitions just written. Returns the manifest
-    rows written (one per date with Bronze rows).
+    empty partition, so no stale rows survive.
     """
     key = dataset(name).key
-    raw = raw_of(name)
-    bronze = dated(raw.select(SOURCE_FILE, key, *[c for c in ("partition_date",) if c in raw.columns]))
-    if start is not None:
-        bronze = bronze.where(F.col("partition_date") >= F.lit(start))
-    if end is not None:
-        bronze = bronze.where(F.col("partition_date") <= F.lit(end))
-    # One row per date: bounded by the number of days in the range.
-    counted = bronze.groupBy("partition_date").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col(key).isNull()).alias("null_key")).collect()
-    bronze_counts = {r["partition_date"]: (int(r["n"]), int(r["null_key"])) for r in counted}
-    if not bronze_counts:
-        return []
-    days = sorted(bronze_counts)
-
-    flagged = flagged_range(spark, raw_of, lake, name, start, end)
     out = cleaning.silver_rows(flagged, name)
-    if start is not None:
-        earlier = read_silver(spark, lake, name).where(F.col("partition_date") < F.lit(start)).select(key)
+    if after is not None:
+        earlier = read_silver(spark, lake, name).where(F.col("partition_date") < F.lit(after)).select(key)
         out = out.join(earlier, key, "left_anti")
-    out = cluster_by_date(out, [F.col(key)], max(n for n, _ in bronze_counts.values()))
+    out = cluster_by_date(out, [F.col(key)], most)
     seen = Observation(f"promote_{name}_{uuid.uuid4().hex[:8]}")
     observed = out.observe(seen, F.collect_set("partition_date").alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("partition_date").parquet(lake.silver(name)))
-    with_rows = set(_written_days(out, seen))
-    _write_empty_partitions(spark, lake, name, [d for d in days if d not in with_rows])
-
-    stored = read_silver(spark, lake, name).where(F.col("partition_date").isin(sorted(with_rows))) \
-        if with_rows else None
-    kept = {} if stored is None else {
-        r["partition_date"]: int(r["n"])
-        for r in stored.groupBy("partition_date").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-    run_id = uuid.uuid4().hex
-    now = dt.datetime.now().replace(microsecond=0)
-    rows = []
-    for d in days:
-        n, null_key = bronze_counts[d]
-        k = kept.get(d, 0)
-        rows.append((name, d, n, k, null_key, n - null_key - k, run_id, now))
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
-    return rows
+    with_rows = sorted(_written_days(out, seen))
+    write_empty(spark, dataset(name).typed,
+                [f"{lake.silver(name)}/partition_date={d}" for d in days if d not in with_rows])
+    if not with_rows:
+        return {}
+    stored = read_silver(spark, lake, name).where(F.col("partition_date").isin(with_rows))
+    return {r["partition_date"]: r["count"] for r in stored.groupBy("partition_date").count().collect()}
+
+
+def _write_quarantine(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame, rejects: dict[dt.date, int]) -> None:
+    """Replaces the quarantine of each date in ``rejects``, which holds the number of its rejected rows."""
+    folder = f"{lake.quarantine}/dataset={name}"
+    if any(rejects.values()):
+        rows = cleaning.rejected(flagged, name).drop("dataset")
+        (cluster_by_date(rows, [F.col("record_key"), F.col("created_at")], max(rejects.values()))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("partition_date").parquet(folder))
+    clean = [f"{folder}/partition_date={d}" for d, n in rejects.items() if not n]
+    write_empty(spark, T.StructType(QUARANTINE_SCHEMA.fields[:4]), [p for p in clean if path_exists(spark, p)])
 
 
 # Datasets whose promotion depends on no other; orders wait for customers and products.
 INDEPENDENT = ("customers", "products", "payments", "returns")
 
 
+PARENTS = ("customers", "products")
+
+
 def promote_many(spark: SparkSession, raw_of: RawOf, lake: Lake,
-                 ranges: dict[str, tuple[dt.date | None, dt.date | None]], parallel: bool = True) -> None:
+                 ranges: dict[str, tuple[dt.date | None, dt.date | None]], quarantine: bool = True) -> None:
     """Promotes each named dataset over its own date range, parents before orders.
 
     Datasets that depend on no other are submitted as concurrent Spark jobs
     from driver threads, so their fixed per-job costs overlap and the
     scheduler fills the cluster with all of their tasks; orders follow once
-    customers and products are written.
+    customers and products are written. Orders from the first date of their
+    parents on are reopened before a parent changes.
     """
+    starts = [ranges[n][0] for n in PARENTS if n in ranges]
+    if starts:
+        reopen(spark, lake, "orders", None if None in starts else min(starts))
     first = [n for n in INDEPENDENT if n in ranges]
-    if parallel and len(first) > 1:
-        from concurrent.futures import ThreadPoolExecutor
-
-        with ThreadPoolExecutor(max_workers=len(first)) as pool:
-            for f in [pool.submit(promote, spark, raw_of, lake, n, *ranges[n]) for n in first]:
-                f.result()
-    else:
-        for n in first:
-            promote(spark, raw_of, lake, n, *ranges[n])
+    with ThreadPoolExecutor(max_workers=len(INDEPENDENT)) as pool:
+        for f in [pool.submit(promote, spark, raw_of, lake, n, *ranges[n], quarantine) for n in first]:
+            f.result()
     if "orders" in ranges:
-        promote(spark, raw_of, lake, "orders", *ranges["orders"])
+        promote(spark, raw_of, lake, "orders", *ranges["orders"], quarantine)
 
 
-def promote_all(spark: SparkSession, raw_of: RawOf, lake: Lake, start: dt.date | None = None,
-                end: dt.date | None = None, parallel: bool = True) -> None:
-    """Promotes the same date range of every dataset (see :func:`promote_many`)."""
-    promote_many(spark, raw_of, lake, {n: (start, end) for n in DATASETS}, parallel)
-
-
-def rebuild_history(spark: SparkSession, raw_of: RawOf, lake: Lake, parallel: bool = True) -> DataFrame:
+def rebuild_history(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
     """Rebuilds all Silver partitions of the five datasets from Bronze.
 
-    Each dataset is promoted in one job over all its dates (the same result
-    as promoting date by date in ascending order), customers and products
-    before orders. Returns per dataset and date the Bronze and Silver rows.
+    Dates are promoted in ascending order, customers and products before
+    orders. Returns per dataset and date the Bronze and Silver rows.
     """
-    promote_all(spark, raw_of, lake, parallel=parallel)
+    promote_many(spark, raw_of, lake, {n: (None, None) for n in DATASETS})
     return read_manifest(spark, lake)
 
 
@@ -358,24 +377,27 @@ def promote_newest(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
 
 
 def first_incomplete_date(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str) -> dt.date | None:
-    """The first batch date of ``name`` with no complete Silver partition, or None."""
+    """The first batch date of ``name`` that is open, or whose Bronze rows are not those that were promoted."""
     raw = raw_of(name)
-    bronze_dates = dated(raw.select(SOURCE_FILE, *[c for c in ("partition_date",) if c in raw.columns])) \
-        .select("partition_date").distinct()
-    done = read_manifest(spark, lake, [name]).select("partition_date")
-    row = bronze_dates.join(done, "partition_date", "left_anti").agg(F.min("partition_date").alias("d")).first()
-    return row["d"] if row else None
+    bronze = dated(raw.select(*[c for c in (SOURCE_FILE, "partition_date") if c in raw.columns]))
+    done = read_manifest(spark, lake, [name]).select("partition_date", "bronze_rows")
+    late = bronze.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows")).join(done, "partition_date", "full")
+    return late.where(~F.col("rows").eqNullSafe(F.col("bronze_rows"))).agg(F.min("partition_date")).first()[0]
 
 
-def resume_rebuild(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
-    """Continues a stopped rebuild from each dataset's first incomplete date.
+def resume_rebuild(spark: SparkSession, raw_of: RawOf, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
+    """Brings Silver up to date: promotes each dataset from its first incomplete date on.
 
-    Complete partitions before that date are not rewritten; a partial
-    partition at or after it is replaced. Ends as a full rebuild would.
+    This continues a stopped rebuild or repromotion and takes in new Bronze
+    rows of any date. Complete partitions before that date are not rewritten;
+    a partial partition at or after it is replaced. A parent's change reaches
+    the orders of its date and later. Ends as a full rebuild would.
     """
-    starts = {n: first_incomplete_date(spark, raw_of, lake, n) for n in DATASETS}
+    starts = {n: first_incomplete_date(spark, raw_of, lake, n) for n in names}
+    if "orders" in starts:
+        starts["orders"] = min((starts[n] for n in (*PARENTS, "orders") if starts.get(n)), default=None)
     promote_many(spark, raw_of, lake, {n: (s, None) for n, s in starts.items() if s is not None})
-    return read_manifest(spark, lake)
+    return read_manifest(spark, lake, names)
 
 
 def repromote_from(spark: SparkSession, raw_of: RawOf, lake: Lake, start: dt.date) -> DataFrame:
@@ -384,5 +406,5 @@ def repromote_from(spark: SparkSession, raw_of: RawOf, lake: Lake, start: dt.dat
     Partitions before ``start`` are not touched, and the result equals a
     fresh rebuild.
     """
-    promote_all(spark, raw_of, lake, start=start)
+    promote_many(spark, raw_of, lake, {n: (start, None) for n in DATASETS})
     return read_manifest(spark, lake)

@@ -9,29 +9,24 @@ read back from storage.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retaillake.operators.dedupe import pick_survivors, survivor_order
 from retaillake.plans import cleaning
-from retaillake.plans.lake import Lake, promote_many, read_silver, rebuild_history
+from retaillake.plans.lake import Lake, promote_many, read_audit, read_quarantine, read_silver, rebuild_history
 from retaillake.plans.tables import as_tables
 from retaillake.schemas import DATASETS, dataset
 from retaillake.session import new_work_dir
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def promote_all_dates(spark: SparkSession, source_dir: str, names: tuple[str, ...],
-                      lake: Lake | None = None) -> Lake:
+                      lake: Lake | None = None, quarantine: bool = False) -> Lake:
     """Rebuilds Silver of ``names`` (parents first) into ``lake`` or a fresh one."""
     lake = lake or Lake(new_work_dir(spark, "lake"))
     t = as_tables(spark, source_dir)
-    promote_many(spark, t.raw_of, lake, {n: (None, None) for n in names})
+    promote_many(spark, t.raw_of, lake, {n: (None, None) for n in names}, quarantine)
     return lake
 
 
@@ -72,26 +67,13 @@ def silver_history_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per dataset and batch date: rows rejected, dropped as copies, seen earlier and kept."""
-    t = as_tables(spark, source_dir)
-    return _union([
-        cleaning.audit_counts(t.flagged(n), n).select(F.lit(n).alias("dataset"), "*") for n in DATASETS
-    ])
-
-
-def rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every Bronze row that cleaning rejects, with all the rules it fails."""
-    t = as_tables(spark, source_dir)
-    return _union([cleaning.rejected(t.flagged(n), n) for n in DATASETS])
+    """Promotes all dates and returns the counts recorded for them: rows rejected, copies, seen earlier and kept."""
+    return read_audit(spark, promote_all_dates(spark, source_dir, DATASETS))
 
 
 def rejected_rows_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Writes rejected rows next to Silver, partitioned by dataset and date, and reads them back."""
-    lake = Lake(new_work_dir(spark, "lake"))
-    (rejected_rows(spark, source_dir)
-     .write.mode("overwrite").partitionBy("dataset", "partition_date").parquet(lake.quarantine))
-    back = spark.read.parquet(lake.quarantine)
-    return back.select("dataset", "partition_date", "record_key", "created_at", "source_file", "reasons")
+    """Promotes all dates and returns the quarantine written beside Silver: rejected rows with the rules they fail."""
+    return read_quarantine(spark, promote_all_dates(spark, source_dir, DATASETS, quarantine=True))
 
 
 def _day_survivors(valid: DataFrame) -> DataFrame:

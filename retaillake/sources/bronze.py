@@ -16,7 +16,7 @@ file name and never trusts a file that is not a real calendar date.
 from __future__ import annotations
 
 import datetime as dt
-import re
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -26,9 +26,11 @@ from pyspark.sql import types as T
 
 from retaillake.functions.batch import batch_date
 from retaillake.functions.money import to_money, to_rating
+from retaillake.operators.batches import union_batches
 from retaillake.schemas import BRONZE_SCHEMAS, dataset
 
 SOURCE_FILE = "source_file"
+FILE_PATH = "file_path"
 
 
 def raw_schema(name: str) -> T.StructType:
@@ -74,59 +76,49 @@ def _nanos_columns(spark: SparkSession, path: str, schema: T.StructType) -> list
             if isinstance(f.dataType, T.TimestampNTZType) and isinstance(names.get(f.name), T.LongType)]
 
 
-def file_date(path: str) -> dt.date | None:
-    """The date that a daily file's name states; None for stray files."""
-    found = re.fullmatch(r"(\d{4}-\d{2}-\d{2})\.parquet", path.rsplit("/", 1)[-1], re.ASCII)
-    try:
-        return dt.date.fromisoformat(found[1]) if found else None
-    except ValueError:
-        return None
-
-
-def read_daily_files(spark: SparkSession, folder: str, name: str, skip_dates: set[dt.date] | None = None) -> DataFrame:
-    """Rows of every Parquet file in a landing folder, tagged with their file name.
+def read_files(spark: SparkSession, files: list[str], name: str) -> DataFrame:
+    """Rows of the given Parquet files of a dataset, tagged with the name of their file.
 
     Files written by pandas often store timestamps in nanoseconds, which
     Spark cannot read as timestamps; such files are read with those columns
-    as integers and converted to microsecond ``timestamp_ntz``. Only the
-    footers of the folder's files are inspected (one file per day). A missing
-    or empty folder is an error, as there is nothing to load.
-
-    With ``skip_dates`` only dated files are opened, and none of those dates:
-    stray files may then be half-written or have any name. A file without
-    columns, as pandas leaves for an empty batch, has no rows.
+    as integers and cut to microseconds exactly. Only the footers are
+    inspected, several at a time. Columns that a file lacks are null, and a
+    file without columns, as pandas leaves for an empty batch, has no rows.
     """
-    if not path_exists(spark, folder):
-        raise FileNotFoundError(f"no Bronze folder for {name}: {folder}")
     schema = BRONZE_SCHEMAS[name]
-    files = [unquote(f) for f in spark.read.schema(schema).parquet(folder).inputFiles()]
-    if skip_dates is not None:
-        files = [f for f in files if file_date(f)]
-    if not files:
-        raise FileNotFoundError(f"Bronze folder for {name} has no files: {folder}")
     spark.conf.set(NANOS_AS_LONG, "true")
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        nanos_of = list(pool.map(lambda f: _nanos_columns(spark, f, schema), files))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for f in sorted(files):
-        if skip_dates and file_date(f) in skip_dates:
-            continue
-        nanos = _nanos_columns(spark, f, schema)
+    for f, nanos in zip(files, nanos_of):
         if nanos is not None:
             groups.setdefault(tuple(nanos), []).append(f)
     if not groups:
-        return spark.createDataFrame([], raw_schema(name))
+        return spark.createDataFrame([], raw_schema(name)).withColumn(FILE_PATH, F.lit(None).cast("string"))
     frames = []
     for nanos, paths in groups.items():
         read_schema = T.StructType([T.StructField(f.name, T.LongType() if f.name in nanos else f.dataType, True)
                                     for f in schema.fields])
-        df = spark.read.schema(read_schema).parquet(*paths).withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
+        df = (spark.read.schema(read_schema).parquet(*paths)
+              .select("*", F.col("_metadata.file_name").alias(SOURCE_FILE), F.col("_metadata.file_path").alias(FILE_PATH)))
         for c in nanos:
             epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
             df = df.withColumn(c, F.timestamp_add("MICROSECOND", F.expr(f"`{c}` div 1000"), epoch))
         frames.append(df)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_batches(*frames)
+
+
+def read_daily_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Rows of every Parquet file in one flat landing folder, stray files included (see :func:`read_files`).
+
+    A missing or empty folder is an error, as there is nothing to load.
+    """
+    if not path_exists(spark, folder):
+        raise FileNotFoundError(f"no Bronze folder for {name}: {folder}")
+    files = sorted(unquote(f) for f in spark.read.schema(BRONZE_SCHEMAS[name]).parquet(folder).inputFiles())
+    if not files:
+        raise FileNotFoundError(f"Bronze folder for {name} has no files: {folder}")
+    return read_files(spark, files, name).drop(FILE_PATH)
 
 
 def with_batch_date(raw: DataFrame) -> DataFrame:
@@ -212,4 +204,6 @@ def read_batch(raw: DataFrame, day: dt.date) -> DataFrame:
     pushes down to skip row groups and files of other days.
     """
     name = f"{day.isoformat()}.parquet"
+    if "partition_date" in raw.columns:
+        raw = raw.where(F.col("partition_date") == F.lit(day))
     return raw.where(F.col(SOURCE_FILE) == F.lit(name)).withColumn("partition_date", F.lit(day))

@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from retaillake.functions.money import is_positive_money
 from retaillake.functions.ordering import nulls_last_fields
 from retaillake.operators.dedupe import survivor_order
-from retaillake.plans.lake import Lake, promote
+from retaillake.plans.lake import Lake, resume_rebuild, store_raw_of
+from retaillake.plans.landing import LISTING_SCHEMA, dated_files, load_files
 from retaillake.schemas import BRONZE_SCHEMAS, DATASETS, dataset
 from retaillake.sources.bronze import SOURCE_FILE, dated, typed
 
@@ -163,25 +164,30 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-# ------------------------------------------------------------ Silver orders
+# ------------------------------------------------------------ Silver
 
 
-def run_orders_promotion(spark: SparkSession, landing: str, lake: Lake, checkpoint: str):
-    """Promotes each landing orders file into Silver as it arrives.
+def run_promotion(spark: SparkSession, root: str, lake: Lake, checkpoint: str, names: tuple[str, ...] = DATASETS,
+                  files_per_trigger: int = 1000):
+    """Loads landed files into Bronze as they arrive, in any order, and keeps Silver of ``names`` up to date.
 
-    Every micro-batch is cleaned by the Silver order rules against the Silver
-    customers and products already in the lake, checked against order keys
-    promoted on earlier dates, and written by replacing the partitions of its
-    dates. A replay after a crash rewrites the same partitions.
+    The stream carries the names of the files, which are laid out as
+    :mod:`retaillake.plans.landing` says. Each micro-batch loads its files and
+    promotes from the first date they touch, so a late file for an older date
+    moves its keys there, and late customers and products admit the orders that
+    waited for them. A replay after a stop loads and promotes the same again.
+    The file source takes a path once; files that change later are left to
+    :func:`retaillake.plans.landing.load_landing`.
     """
-    stream = read_landing(spark, landing, "orders")
+    stream = (spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).option("recursiveFileLookup", "true")
+              .option("pathGlobFilter", "*.parquet").option("maxFilesPerTrigger", files_per_trigger).load(root)
+              .select("path", "modificationTime", "length"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = dated(batch).select("partition_date").distinct().collect()
-        if not rows:
-            return
-        days = sorted(r["partition_date"] for r in rows)
-        promote(spark, lambda _name: batch, lake, "orders", start=days[0], end=days[-1])
+        session = batch.sparkSession
+        files = dated_files(session, root, batch)
+        for name in names:
+            load_files(session, root, files, lake, name, complete=False)
+        resume_rebuild(session, store_raw_of(session, lake), lake, names)
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-    return _run(writer)
+    return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
