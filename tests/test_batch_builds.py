@@ -108,6 +108,30 @@ def test_returns_build_without_delivered_orders(spark, scratch):
                            "refund_status", "return_date", "created_at", "partition_date"]
 
 
+def test_sales_day_is_built_once(spark, scratch):
+    from retaillake.plans.batch_builds import build_sales_day
+    from retaillake.plans.lake import append_bronze, bronze_partition_counts
+
+    src, lake = _parents(scratch), Lake(scratch + "/lake")
+    for name in ("customers", "products"):
+        append_bronze(read_raw(spark, src, name), lake, name)
+    built = [sorted(map(tuple, build_sales_day(spark, lake, AS_OF, n=200, rate=0.1).collect()), key=str) for _ in "ab"]
+    assert built[0] == built[1] and len(built[0]) == 200
+    delivered = [r for r in built[0] if r[1] == "Delivered"]
+    assert len([r for r in built[0] if r[5]]) == exact_size(0.1, len(delivered))
+    stored = {r["dataset"]: r["rows"] for r in bronze_partition_counts(spark, lake, ["orders", "payments", "returns"]).collect()}
+    assert stored == {"orders": 200, "payments": 200, "returns": exact_size(0.1, len(delivered))}
+
+
+def test_return_ids_follow_the_order(spark, scratch):
+    batches = []
+    for shop in ("a", "b"):
+        src = write_exports(f"{scratch}/{shop}", orders=[order(f"{shop}{i}", file="2024-02-10.parquet") for i in range(50)])
+        rows = build_returns(read_raw(spark, src, "orders"), seed=3, as_of=AS_OF, rate=0.2).collect()
+        batches.append({r["return_id"] for r in rows})
+    assert len(batches[0]) == len(batches[1]) == 10 and not batches[0] & batches[1]
+
+
 def test_customer_and_product_builds(spark):
     from retaillake.plans.batch_builds import build_customers, build_products, with_selling_price
     from retaillake.plans import cleaning

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from retaillake.plans import cleaning
 from retaillake.plans.lake import (
-    Lake, append_bronze, bronze_partition_counts, load_landing, promote, read_manifest, read_silver,
-    rebuild_history, repromote_from, resume_rebuild,
+    Lake, append_bronze, bronze_partition_counts, promote, read_manifest, read_silver, rebuild_history,
+    repromote_from, resume_rebuild,
 )
+from retaillake.plans.landing import landed_rows, load_landing
 from retaillake.plans.tables import Tables
 from retaillake.sources.bronze import latest_batch_date, read_daily_files, read_raw
 from rows import T0, customer, order, product, write_daily_file, write_exports
@@ -62,11 +63,6 @@ def test_orders_need_parents_at_or_before_their_date(spark, scratch):
 
 
 def test_audit_law_holds(spark, scratch):
-    src = write_exports(scratch, payments=[
-        {"payment_id": "a", "amount": 5.0, "file": D1}, {"payment_id": "a", "amount": 5.0, "file": D1},
-        {"payment_id": "a", "amount": 5.0, "file": D2}, {"payment_id": None, "amount": 5.0, "file": D1},
-        {"payment_id": "b", "amount": -1.0, "file": D1}, {"payment_id": "b", "amount": 3.0, "file": D2},
-    ] and [])
     from rows import payment
 
     src = write_exports(scratch, payments=[
@@ -161,7 +157,7 @@ def test_bronze_append_doubles_and_latest_ignores_stray(spark, scratch):
 def test_daily_files_with_nanosecond_timestamps(spark, scratch):
     import pandas as pd
 
-    folder = scratch + "/landing"
+    folder = scratch + "/landing/customers"
     write_daily_file(folder, "customers", "2024-01-29.parquet", [customer("c1")])
     frame = pd.DataFrame([customer("c2")]).drop(columns=["source_file"])
     frame["created_at"] = pd.to_datetime(["2024-01-30 10:00:00.123456789"])
@@ -172,7 +168,7 @@ def test_daily_files_with_nanosecond_timestamps(spark, scratch):
     assert rows["c3"]["source_file"] == "tmp.parquet"
     assert latest_batch_date(read_daily_files(spark, folder, "customers")) == dt.date(2024, 1, 30)
     lake = Lake(scratch + "/lake")
-    load_landing(spark, folder, lake, "customers")
+    load_landing(spark, scratch + "/landing", lake, ["customers"])
     assert sorted((r["partition_date"], r["rows"]) for r in bronze_partition_counts(spark, lake, ["customers"]).collect()) \
         == [(dt.date(2024, 1, 29), 1), (dt.date(2024, 1, 30), 1)]
     with pytest.raises(FileNotFoundError):
@@ -203,7 +199,7 @@ def test_current_state_merge_day_by_day(spark, scratch):
 
 
 def test_manifest_records_the_audit(spark, scratch):
-    from retaillake.plans.lake import read_audit
+    from retaillake.plans.lake import read_audit, read_quarantine
     from rows import payment
 
     src = write_exports(scratch + "/src", payments=[
@@ -213,12 +209,17 @@ def test_manifest_records_the_audit(spark, scratch):
     t = Tables(spark, src)
     promote(spark, t.raw_of, lake, "payments")
     got = sorted(tuple(r) for r in read_audit(spark, lake, ["payments"]).collect())
-    assert got == [("payments", dt.date(2024, 1, 1), 4, 1, 2, 1), ("payments", dt.date(2024, 1, 2), 2, 0, 1, 1)]
-    audit = {r["partition_date"]: r for r in cleaning.audit_counts(t.flagged("payments"), "payments").collect()}
-    for _, d, before, null_key, not_kept, kept in got:
-        a = audit[d]
-        assert (before, null_key, not_kept, kept) == (
-            a["rows_before"], a["null_key"], a["invalid"] + a["duplicate"] + a["seen_earlier"], a["rows_after"])
+    # Date, rows, null keys, invalid, copies, seen earlier, kept.
+    assert got == [("payments", dt.date(2024, 1, 1), 4, 1, 1, 1, 0, 1), ("payments", dt.date(2024, 1, 2), 2, 0, 0, 0, 1, 1)]
+    counted = cleaning.audit_counts(t.flagged("payments"), "payments").collect()
+    assert sorted(("payments", *r) for r in counted) == got
+    rejected = read_quarantine(spark, lake).collect()
+    assert sorted((r["record_key"] or "", r["partition_date"], r["reasons"]) for r in rejected) == [
+        ("", dt.date(2024, 1, 1), ["null_key"]), ("b", dt.date(2024, 1, 1), ["bad_amount"])]
+    # The day comes again without faults: its quarantine is empty.
+    clean = write_exports(scratch + "/clean", payments=[payment("a", file=D1), payment("b", file=D1)])
+    promote(spark, Tables(spark, clean).raw_of, lake, "payments")
+    assert read_quarantine(spark, lake).count() == 0
 
 
 def test_daily_job_over_the_bronze_store_prunes_partitions(spark, scratch):
@@ -318,23 +319,80 @@ def test_lost_write_metrics_never_empty_a_partition(spark, scratch, monkeypatch)
     assert [r["customer_id"] for r in read_silver(spark, lake, "customers").collect()] == ["c1"]
 
 
-def test_landing_load_takes_new_dated_files_only(spark, scratch):
+def test_bronze_follows_the_landing_folders(spark, scratch):
+    import os
+
     import pandas as pd
 
-    folder, lake = scratch + "/landing", Lake(scratch + "/lake")
-    write_daily_file(folder, "customers", D1, [customer("c1"), customer("c1")])
+    root, lake = scratch + "/landing", Lake(scratch + "/lake")
+    folder = root + "/shop 1+2/customers"
+    write_daily_file(folder, "customers", D1, [customer("c1"), customer("c1"), customer(None)])
+    write_daily_file(root + "/shop-3/customers", "customers", D1, [customer("c1")])
     write_daily_file(folder, "customers", "copy of 2024-01-01.parquet", [customer("c9")])
     with open(folder + "/tmp.parquet", "wb") as half:
         half.write(b"PAR1 half-written, made up for the test")
     pd.DataFrame().to_parquet(folder + "/2024-01-05.parquet")
-    for _ in range(2):
-        load_landing(spark, folder, lake, "customers")
-        assert [r["rows"] for r in bronze_partition_counts(spark, lake, ["customers"]).collect()] == [2]
-    write_daily_file(folder, "customers", D2, [customer("c2")])
-    load_landing(spark, folder, lake, "customers")
-    assert sorted(r["rows"] for r in bronze_partition_counts(spark, lake, ["customers"]).collect()) == [1, 2]
-    load_landing(spark, folder, lake, "customers", repeat=True)
-    assert sorted(r["rows"] for r in bronze_partition_counts(spark, lake, ["customers"]).collect()) == [2, 4]
+    append_bronze(read_raw(spark, write_exports(scratch + "/src", customers=[customer("c0")]), "customers"), lake, "customers")
+
+    def loaded():
+        load_landing(spark, root, lake, ["customers"])
+        return sorted((r["record_key"] or "", r["file_path"]) for r in landed_rows(spark, lake).collect())
+
+    first, other = "shop 1+2/customers/" + D1, "shop-3/customers/" + D1
+    assert loaded() == loaded() == [("", first), ("c1", first), ("c1", first), ("c1", other)]
+    # A day's file grows, a new one lands, and another one loses all of its rows.
+    write_daily_file(folder, "customers", D1, [customer("c1"), customer("c2")])
+    write_daily_file(folder, "customers", D2, [customer("c3")])
+    pd.DataFrame().to_parquet(f"{root}/{other}")
+    assert loaded() == [("c1", first), ("c2", first), ("c3", "shop 1+2/customers/" + D2)]
+    os.remove(f"{folder}/{D2}")
+    assert loaded() == [("c1", first), ("c2", first)]
+    assert [r["rows"] for r in bronze_partition_counts(spark, lake, ["customers"]).collect()] == [3]
+    with pytest.raises(FileNotFoundError):
+        load_landing(spark, root, lake, ["customers", "orders"])
+
+
+def test_stopped_jobs_continue_at_the_first_open_date(spark, scratch, monkeypatch):
+    import glob
+    import os
+
+    from retaillake.plans import lake as lake_jobs
+
+    src = _full_tables(scratch + "/src")
+    t, lake, fresh = Tables(spark, src), Lake(scratch + "/lake"), Lake(scratch + "/fresh")
+    rebuild_history(spark, t.raw_of, fresh)
+    for n in ("customers", "products"):
+        promote(spark, t.raw_of, lake, n)
+    record = lake_jobs._record
+
+    def stop_on(day):
+        def stop(spark, lake, name, rows):
+            if rows[0][3] and rows[0][1] == day:
+                raise KeyboardInterrupt
+            record(spark, lake, name, rows)
+        monkeypatch.setattr(lake_jobs, "_record", stop)
+
+    def files(day):
+        return {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{lake.silver('orders')}/partition_date={day}/*.parquet")}
+
+    # A rebuild in steps of one date stops on the second one.
+    stop_on(dt.date(2024, 1, 2))
+    with pytest.raises(KeyboardInterrupt):
+        promote(spark, t.raw_of, lake, "orders", rows_per_step=1)
+    done = files("2024-01-01")
+    monkeypatch.setattr(lake_jobs, "_record", record)
+    resume_rebuild(spark, t.raw_of, lake)
+    assert files("2024-01-01") == done and _silver_counts(spark, lake) == _silver_counts(spark, fresh)
+    # A repromotion stops too: its dates are open, although they were complete once.
+    stop_on(dt.date(2024, 1, 2))
+    with pytest.raises(KeyboardInterrupt):
+        promote(spark, t.raw_of, lake, "orders", start=dt.date(2024, 1, 2))
+    monkeypatch.setattr(lake_jobs, "_record", record)
+    assert lake_jobs.first_incomplete_date(spark, t.raw_of, lake, "orders") == dt.date(2024, 1, 2)
+    resume_rebuild(spark, t.raw_of, lake)
+    assert files("2024-01-01") == done and _silver_counts(spark, lake) == _silver_counts(spark, fresh)
+    assert sorted(map(tuple, read_silver(spark, lake, "orders").collect())) == \
+        sorted(map(tuple, read_silver(spark, fresh, "orders").collect()))
 
 
 def test_nanoseconds_are_exact(spark, scratch):

@@ -68,12 +68,15 @@ def test_orders_stream_matches_batch_promotion(spark, scratch):
     lake = Lake(scratch + "/lake")
     for name in ("customers", "products"):
         promote(spark, t.raw_of, lake, name)
-    land = scratch + "/landing"
+    root = scratch + "/landing"
+    land = root + "/orders"
     base = time.time() - 10000
-    _land(land, "orders", [(d1, orders[d1])], base)
-    S.run_orders_promotion(spark, land, lake, scratch + "/ck")
-    _land(land, "orders", [(d2, orders[d2]), (d3, orders[d3]), ("tmp.parquet", orders[d1])], base + 10)
-    S.run_orders_promotion(spark, land, lake, scratch + "/ck")
+    # The newest file lands first and the oldest one last; o1 and o2 then move to their first dates.
+    _land(land, "orders", [(d3, orders[d3]), ("tmp.parquet", orders[d1])], base)
+    S.run_promotion(spark, root, lake, scratch + "/ck", ("orders",))
+    assert {r[-1] for r in read_silver(spark, lake, "orders").collect()} == {dt.date(2024, 1, 3)}
+    _land(land, "orders", [(d2, orders[d2]), (d1, orders[d1])], base + 10)
+    S.run_promotion(spark, root, lake, scratch + "/ck", ("orders",))
     got = sorted(map(tuple, read_silver(spark, lake, "orders").collect()))
     want = sorted(map(tuple, t.silver("orders").collect()))
     assert got == want
