@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retaillake.operators.dedupe import pick_survivors, survivor_order
-from retaillake.plans import cleaning
 from retaillake.plans.lake import Lake, promote_many, read_audit, read_quarantine, read_silver, rebuild_history
 from retaillake.plans.tables import as_tables
 from retaillake.schemas import DATASETS, dataset
