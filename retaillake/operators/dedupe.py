@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retaillake.functions.ordering import nulls_last_fields
@@ -38,9 +38,21 @@ def survivor_order(columns: Sequence[str], key: str, first: Sequence[str] = ("cr
     return list(first) + rest + list(last)
 
 
-def full_row_counts(df: DataFrame) -> DataFrame:
-    """Distinct full rows with ``copies``; nulls equal nulls and NaN equals NaN."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+def row_digest(df: DataFrame) -> Column:
+    """128 bits that tell full rows apart; nulls equal nulls and NaN equals NaN."""
+    values = [F.col(c) for c in df.columns]
+    # A hash passes over nulls, so their places are hashed too.
+    nulls = [v.isNull() for v in values]
+    return F.struct(*[F.xxhash64(F.lit(seed), *nulls, *values).alias(f"_{seed}") for seed in (0, 1)])
+
+
+def full_row_counts(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep`` of every distinct full row, with ``copies``.
+
+    Rows are compared by :func:`row_digest` and ``keep``, so only these are shuffled.
+    """
+    rows = df.select(*keep, row_digest(df).alias("_digest"))
+    return rows.groupBy(*keep, "_digest").agg(F.count(F.lit(1)).alias("copies")).drop("_digest")
 
 
 def repeated_keys(df: DataFrame, key: str, date_col: str = "partition_date") -> DataFrame:
@@ -50,7 +62,7 @@ def repeated_keys(df: DataFrame, key: str, date_col: str = "partition_date") ->
     aggregate), then rolled up per key, so a hot key costs one row per
     distinct payload.
     """
-    per_row = full_row_counts(df.where(F.col(key).isNotNull()))
+    per_row = full_row_counts(df.where(F.col(key).isNotNull()), [key, date_col])
     return (
         per_row.groupBy(key)
         .agg(

@@ -4,7 +4,8 @@ Both need each row's position in a fixed pseudo-random order. A global
 ``row_number`` would pull every row into one task, so rows are first counted
 in 4,096 buckets by the top bits of their draw (a bounded, tiny table), the
 buckets' running offsets are broadcast, and rows are ranked only within their
-bucket. Position = bucket offset + rank in bucket.
+bucket. Position = bucket offset + rank in bucket. A sample takes whole buckets
+and ranks only the rows of the last one.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from __future__ import annotations
 import decimal
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-
 BUCKET_BITS = 12
 N_BUCKETS = 1 << BUCKET_BITS
 # Draws are uniform in [0, 2**60); the bucket is their top BUCKET_BITS bits.
@@ -26,13 +26,10 @@ def _bucket(draw: Column) -> Column:
     return F.shiftright(draw, _DRAW_BITS - BUCKET_BITS).cast("int")
 
 
-def bucket_offsets(df: DataFrame, draw_col: str) -> DataFrame:
-    """Per bucket: row count and the number of rows in all earlier buckets.
+def bucket_offsets(df: DataFrame, draw_col: str) -> list[tuple[int, int, int]]:
+    """Per bucket: its number, its rows and the rows in all earlier buckets.
 
-    Computed as one aggregation to at most :data:`N_BUCKETS` rows, brought to
-    the driver (a proven bound) and returned as a small local frame, so the
-    caller learns the total row count from the same pass and the offsets are
-    broadcast without being recomputed.
+    One aggregation to at most :data:`N_BUCKETS` rows, which come to the driver.
     """
     counts = (df.groupBy(_bucket(F.col(draw_col)).alias("_bucket")).agg(F.count(F.lit(1)).alias("_count"))
               .collect())
@@ -40,34 +37,27 @@ def bucket_offsets(df: DataFrame, draw_col: str) -> DataFrame:
     for r in sorted(counts, key=lambda r: r["_bucket"]):
         rows.append((r["_bucket"], r["_count"], running))
         running += r["_count"]
-    spark = df.sparkSession
-    return spark.createDataFrame(rows, "_bucket int, _count bigint, _offset bigint")
+    return rows
 
 
-def with_position(df: DataFrame, draw_col: str, tiebreak: Sequence[str], below: int | None = None,
-                  offsets: DataFrame | None = None) -> DataFrame:
-    """Adds ``_pos``: the 0-based rank of each row by ``(draw, tiebreak...)``.
+def _in_draw_order(draw_col: str, tiebreak: Sequence[str]) -> WindowSpec:
+    order = [F.col(draw_col), *[F.col(c).asc_nulls_last() for c in tiebreak]]
+    return Window.partitionBy("_bucket").orderBy(*order)
 
-    With ``below`` set, only rows whose rank is below it are kept, and only
-    the buckets that can hold them are ranked.
-    """
+
+def with_position(df: DataFrame, draw_col: str, tiebreak: Sequence[str],
+                  offsets: list[tuple[int, int, int]] | None = None) -> DataFrame:
+    """Adds ``_pos``: the 0-based rank of each row by ``(draw, tiebreak...)``."""
     if offsets is None:
         offsets = bucket_offsets(df, draw_col)
-    with_b = df.withColumn("_bucket", _bucket(F.col(draw_col))).join(F.broadcast(offsets), "_bucket")
-    if below is not None:
-        with_b = with_b.where(F.col("_offset") < F.lit(below))
-    order = [F.col(draw_col)] + [f for pair in zip(
-        [F.col(c).isNull() for c in tiebreak], [F.col(c) for c in tiebreak]) for f in pair]
-    w = Window.partitionBy("_bucket").orderBy(*order)
-    ranked = with_b.withColumn("_pos", F.col("_offset") + F.row_number().over(w) - 1)
-    if below is not None:
-        ranked = ranked.where(F.col("_pos") < F.lit(below))
-    return ranked.drop("_bucket", "_count", "_offset")
+    before = df.sparkSession.createDataFrame(offsets, "_bucket int, _count bigint, _offset bigint")
+    with_b = df.withColumn("_bucket", _bucket(F.col(draw_col))).join(F.broadcast(before), "_bucket")
+    rank = F.row_number().over(_in_draw_order(draw_col, tiebreak))
+    return with_b.withColumn("_pos", F.col("_offset") + rank - 1).drop("_bucket", "_count", "_offset")
 
 
-def _total(offsets: DataFrame) -> int:
-    row = offsets.agg(F.sum("_count").alias("n")).first()
-    return int(row["n"] or 0)
+def _total(offsets: list[tuple[int, int, int]]) -> int:
+    return sum(count for _, count, _ in offsets)
 
 
 def exact_size(fraction: float | decimal.Decimal | str, n: int) -> int:
@@ -76,19 +66,24 @@ def exact_size(fraction: float | decimal.Decimal | str, n: int) -> int:
     return int(k.quantize(decimal.Decimal(1), rounding=decimal.ROUND_HALF_EVEN))
 
 
-def exact_sample(df: DataFrame, draw: Column, tiebreak: Sequence[str], fraction, n: int | None = None) -> DataFrame:
+def exact_sample(df: DataFrame, draw: Column, tiebreak: Sequence[str], fraction) -> DataFrame:
     """Exactly ``round_half_even(fraction * n)`` rows without replacement.
 
     The rows with the smallest draws are taken, so for one seed a smaller
     fraction picks a subset of a larger one, and every row has the same
-    chance. ``_pos`` (the row's rank in the draw order) is kept.
+    chance. ``df`` is read three times, so store it first if it is costly.
     """
     staged = df.withColumn("_draw", draw)
     offsets = bucket_offsets(staged, "_draw")
-    k = exact_size(fraction, _total(offsets) if n is None else n)
+    k = exact_size(fraction, _total(offsets))
     if k <= 0:
-        return staged.withColumn("_pos", F.lit(0).cast("bigint")).where(F.lit(False)).drop("_draw")
-    return with_position(staged, "_draw", tiebreak, below=k, offsets=offsets).drop("_draw")
+        return df.where(F.lit(False))
+    last, _, before = [o for o in offsets if o[2] < k][-1]
+    staged = staged.withColumn("_bucket", _bucket(F.col("_draw")))
+    ranked = (staged.where(F.col("_bucket") == last)
+              .withColumn("_rank", F.row_number().over(_in_draw_order("_draw", tiebreak)))
+              .where(F.col("_rank") <= k - before).drop("_rank"))
+    return staged.where(F.col("_bucket") < last).unionByName(ranked).drop("_draw", "_bucket")
 
 
 def dense_index(df: DataFrame, draw: Column, tiebreak: Sequence[str]) -> DataFrame:

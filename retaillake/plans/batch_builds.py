@@ -212,8 +212,8 @@ def build_returns(orders_raw: DataFrame, seed: int = 42, as_of: dt.datetime = DE
     pop = filter_by_status(newest_batch(orders_raw, "orders"), "Delivered").drop(SOURCE_FILE, "partition_date")
     tiebreak = [c for c in pop.columns]
     picked = exact_sample(pop, h(seed, "returns.sample", F.col("order_id")), tiebreak, rate)
-    # Ids follow from the order, and from a number where its row is repeated; the draw order keeps it at any rate.
-    copy = F.row_number().over(Window.partitionBy("order_id").orderBy("_pos"))
+    # Ids follow from the order, and from a number where its row is repeated; the sample's order keeps it at any rate.
+    copy = F.row_number().over(Window.partitionBy("order_id").orderBy(*[F.col(c).asc_nulls_last() for c in tiebreak]))
     picked = picked.withColumn("_copy", copy)
     k = F.concat_ws(":", F.coalesce("order_id", F.lit(day.isoformat())), F.col("_copy").cast("string"))
     out = picked.select(

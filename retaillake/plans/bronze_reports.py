@@ -18,6 +18,7 @@ from retaillake.functions.money import to_money
 from retaillake.functions.text import canonical, email_is_valid, is_member, normalize_email, title_case
 from retaillake.operators.rules import drop_null_keys
 from retaillake.operators.dedupe import full_row_counts, pick_survivors, repeated_keys, survivor_order
+from retaillake.plans.cleaning import standardize
 from retaillake.plans.lake import Lake, append_bronze, bronze_partition_counts
 from retaillake.plans.tables import as_tables
 from retaillake.schemas import DATASETS, KEYS, VOCAB_COLUMNS, dataset
@@ -106,7 +107,7 @@ def exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze rows repeated exactly in every column, such as a batch appended twice."""
     t = as_tables(spark, source_dir)
     return _union([
-        full_row_counts(t.raw(n)).where(F.col("copies") >= 2)
+        full_row_counts(t.raw(n), [KEYS[n], SOURCE_FILE, "created_at"]).where(F.col("copies") >= 2)
         .select(F.lit(n).alias("dataset"), F.col(KEYS[n]).alias("record_key"), SOURCE_FILE, "created_at", "copies")
         for n in DATASETS
     ])
@@ -212,9 +213,15 @@ def order_total_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def late_resent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Orders sent again in a later batch, with their status in the first and last batch."""
+    """Orders sent again in a later batch, with their status in the first and last batch.
+
+    Orders on two or more dates are found by key and date alone; only their rows are cleaned and compared.
+    """
     ds = dataset("orders")
-    std = as_tables(spark, source_dir).standardized("orders").where(F.col(ds.key).isNotNull())
+    rows = as_tables(spark, source_dir).dated("orders").where(F.col(ds.key).isNotNull())
+    resent = (rows.groupBy(ds.key).agg(F.min("partition_date").alias("_from"), F.max("partition_date").alias("_to"))
+              .where("_from < _to").select(ds.key))
+    std = standardize(rows.join(resent, ds.key, "left_semi"), "orders")
     per_date = pick_survivors(std.select(*ds.columns, "partition_date"), [ds.key, "partition_date"],
                               survivor_order(ds.columns, ds.key))
     per_order = per_date.groupBy(ds.key).agg(
@@ -222,7 +229,7 @@ def late_resent_orders(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max(F.struct("partition_date", "order_status")).alias("_last"),
         F.count(F.lit(1)).alias("batches"),
     )
-    return per_order.where(F.col("batches") >= 2).select(
+    return per_order.select(
         ds.key, F.col("_first.partition_date").alias("first_batch_date"),
         F.col("_last.partition_date").alias("last_batch_date"), "batches",
         F.col("_first.order_status").alias("first_status"), F.col("_last.order_status").alias("last_status"))

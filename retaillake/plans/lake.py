@@ -52,22 +52,6 @@ QUARANTINE_SCHEMA = T.StructType([
 # Bronze rows that one promotion step takes, which is the most work that a stop can lose.
 ROWS_PER_STEP = 500_000_000
 
-# Target rows per written file; partitions are clustered so that each date's
-# rows land in ceil(rows / ROWS_PER_FILE) files, written by parallel tasks.
-ROWS_PER_FILE = 1_000_000
-
-
-def cluster_by_date(df: DataFrame, spread: list, max_rows_per_date: int) -> DataFrame:
-    """Hash-partitions rows by ``(partition_date, bucket)`` before a partitioned write.
-
-    Without it every task writes a file for every date it holds (tasks x dates
-    small files). With it a date's rows spread over just enough buckets to
-    keep the busiest date's files near :data:`ROWS_PER_FILE` rows; quieter
-    dates get as many files, which are smaller.
-    """
-    buckets = max(1, -(-max_rows_per_date // ROWS_PER_FILE))
-    return df.repartition("partition_date", F.pmod(F.xxhash64(*spread), F.lit(buckets)))
-
 
 class Lake:
     """Paths of one lake root."""
@@ -240,6 +224,11 @@ def _written_days(out: DataFrame, obs: Observation) -> list[dt.date]:
     return list(days)
 
 
+def _batch_dates(raw: DataFrame) -> DataFrame:
+    """The ``partition_date`` of every row of a dated file, from the columns that tell it."""
+    return dated(raw.select(*[c for c in (SOURCE_FILE, "partition_date") if c in raw.columns]))
+
+
 def _steps(counts: dict[dt.date, int], most: int) -> Iterable[list[dt.date]]:
     """Dates in ascending order, in runs of at most ``most`` rows or of one date."""
     step, rows = [], 0
@@ -261,26 +250,31 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str, start: dt
     neither bound is given); keys already in Silver on earlier dates are
     skipped. Dates are taken in ascending steps of ``rows_per_step`` Bronze
     rows, each complete before the next one starts. Rejected rows go to the
-    quarantine unless that is declined.
+    quarantine unless that is declined. Silver, quarantine and counts of a
+    step are concurrent Spark jobs.
     """
     run = reopen(spark, lake, name, start, end)
-    # One row per date: bounded by the number of days in the range.
-    counts = {r["partition_date"]: r for r in cleaning.date_counts(
-        cleaning.key_counts(flagged_range(spark, raw_of, lake, name, start, end), name)).collect()}
-    for number, days in enumerate(_steps({d: r["rows_before"] for d, r in counts.items()}, rows_per_step)):
+    rows = between(_batch_dates(raw_of(name)), start, end).groupBy("partition_date").count()
+    for number, days in enumerate(_steps({r["partition_date"]: r["count"] for r in rows.collect()}, rows_per_step)):
         flagged = flagged_range(spark, raw_of, lake, name, days[0], days[-1])
         whole = start is None and number == 0
-        kept = _write_silver(spark, lake, name, flagged, days, None if whole else days[0],
-                             max(counts[d]["rows_before"] for d in days))
-        if quarantine:
-            _write_quarantine(spark, lake, name, flagged, {d: counts[d]["null_key"] + counts[d]["invalid"] for d in days})
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            silver = pool.submit(_write_silver, spark, lake, name, flagged, days, None if whole else days[0])
+            rejects = pool.submit(_write_quarantine, spark, lake, name, flagged) if quarantine else None
+            # One row per date: bounded by the number of days in the step.
+            counts = {r["partition_date"]: r for r in
+                      cleaning.date_counts(cleaning.key_counts(flagged, name)).collect()}
+            kept = silver.result()
+        if rejects:
+            rejects.result()
+            _clear_quarantine(spark, lake, name, [d for d in days if not counts[d]["null_key"] + counts[d]["invalid"]])
         _record(spark, lake, name, [
             (name, d, run, True, *[counts[d][c] for c in COUNTS[:4]], counts[d]["survivors"] - kept.get(d, 0), kept.get(d, 0))
             for d in days])
 
 
 def _write_silver(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame, days: list[dt.date],
-                  after: dt.date | None, most: int) -> dict[dt.date, int]:
+                  after: dt.date | None) -> dict[dt.date, int]:
     """Replaces the Silver partitions of ``days`` and returns their rows per date.
 
     The dates that produced rows are observed during the write itself (one
@@ -292,7 +286,7 @@ def _write_silver(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame
     if after is not None:
         earlier = read_silver(spark, lake, name).where(F.col("partition_date") < F.lit(after)).select(key)
         out = out.join(earlier, key, "left_anti")
-    out = cluster_by_date(out, [F.col(key)], most)
+    out = out.hint("rebalance", "partition_date")
     seen = Observation(f"promote_{name}_{uuid.uuid4().hex[:8]}")
     observed = out.observe(seen, F.collect_set("partition_date").alias("days"))
     (observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -306,15 +300,21 @@ def _write_silver(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame
     return {r["partition_date"]: r["count"] for r in stored.groupBy("partition_date").count().collect()}
 
 
-def _write_quarantine(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame, rejects: dict[dt.date, int]) -> None:
-    """Replaces the quarantine of each date in ``rejects``, which holds the number of its rejected rows."""
-    folder = f"{lake.quarantine}/dataset={name}"
-    if any(rejects.values()):
-        rows = cleaning.rejected(flagged, name).drop("dataset")
-        (cluster_by_date(rows, [F.col("record_key"), F.col("created_at")], max(rejects.values()))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("partition_date").parquet(folder))
-    clean = [f"{folder}/partition_date={d}" for d, n in rejects.items() if not n]
-    write_empty(spark, T.StructType(QUARANTINE_SCHEMA.fields[:4]), [p for p in clean if path_exists(spark, p)])
+def _quarantine_of(lake: Lake, name: str) -> str:
+    return f"{lake.quarantine}/dataset={name}"
+
+
+def _write_quarantine(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame) -> None:
+    """Replaces the quarantine of each date that has rejected rows."""
+    (cleaning.rejected(flagged, name).drop("dataset").hint("rebalance", "partition_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("partition_date")
+     .parquet(_quarantine_of(lake, name)))
+
+
+def _clear_quarantine(spark: SparkSession, lake: Lake, name: str, days: Iterable[dt.date]) -> None:
+    """Empties the quarantine of dates whose rows are all sound now."""
+    folders = [f"{_quarantine_of(lake, name)}/partition_date={d}" for d in days]
+    write_empty(spark, T.StructType(QUARANTINE_SCHEMA.fields[:4]), [f for f in folders if path_exists(spark, f)])
 
 
 # Datasets whose promotion depends on no other; orders wait for customers and products.
@@ -378,8 +378,7 @@ def promote_newest(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
 
 def first_incomplete_date(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str) -> dt.date | None:
     """The first batch date of ``name`` that is open, or whose Bronze rows are not those that were promoted."""
-    raw = raw_of(name)
-    bronze = dated(raw.select(*[c for c in (SOURCE_FILE, "partition_date") if c in raw.columns]))
+    bronze = _batch_dates(raw_of(name))
     done = read_manifest(spark, lake, [name]).select("partition_date", "bronze_rows")
     late = bronze.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows")).join(done, "partition_date", "full")
     return late.where(~F.col("rows").eqNullSafe(F.col("bronze_rows"))).agg(F.min("partition_date")).first()[0]

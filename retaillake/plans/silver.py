@@ -13,11 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from retaillake.functions.ordering import nulls_last_fields
 from retaillake.operators.dedupe import pick_survivors, survivor_order
-from retaillake.plans.lake import Lake, promote_many, read_audit, read_quarantine, read_silver, rebuild_history
+from retaillake.plans.lake import (
+    Lake, promote_many, read_audit, read_partitioned, read_quarantine, read_silver, rebuild_history, silver_schema,
+)
 from retaillake.plans.tables import as_tables
 from retaillake.schemas import DATASETS, dataset
-from retaillake.session import new_work_dir
+from retaillake.session import new_work_dir, stored
 
 
 def promote_all_dates(spark: SparkSession, source_dir: str, names: tuple[str, ...],
@@ -81,70 +84,59 @@ def _day_survivors(valid: DataFrame) -> DataFrame:
                           survivor_order(ds.columns, ds.key))
 
 
+CURRENT_COLUMNS = dataset("orders").columns + ["partition_date", "first_batch_date"]
+
+
 def current_orders(flagged_orders: DataFrame, through: dt.date | None = None) -> DataFrame:
     """Current state of each order after merging dates in ascending order.
 
     A valid row of a later date replaces the stored version; invalid rows
-    never remove one. Within a date the usual survivor wins. Computed in one
-    pass: per order, the survivor of its latest valid date and its first
-    valid date.
+    never remove one. Within a date the usual survivor wins. One aggregate
+    per order picks the survivor of its latest valid date and the first one.
     """
     ds = dataset("orders")
     valid = flagged_orders.where(F.col("_valid"))
     if through is not None:
         valid = valid.where(F.col("partition_date") <= F.lit(through))
-    per_date = _day_survivors(valid)
-    payload = ds.columns[1:]
-    latest = per_date.groupBy(ds.key).agg(
-        F.max(F.struct("partition_date", *payload)).alias("_v"),
-        F.min("partition_date").alias("first_batch_date"),
-    )
-    return latest.select(ds.key, *[F.col(f"_v.{c}").alias(c) for c in payload],
-                         F.col("_v.partition_date").alias("partition_date"), "first_batch_date")
-
-
-CURRENT_COLUMNS = dataset("orders").columns + ["partition_date", "first_batch_date"]
+    payload = [c for c in CURRENT_COLUMNS if c not in (ds.key, "first_batch_date")]
+    newest_first = F.struct((-F.unix_date("partition_date")).alias("_age"),
+                            *nulls_last_fields(survivor_order(ds.columns, ds.key)), "partition_date")
+    state = valid.groupBy(ds.key).agg(F.min(newest_first).alias("_v"), F.min("partition_date").alias("first_batch_date"))
+    return state.select(ds.key, *[F.col(f"_v.{c}").alias(c) for c in payload], "first_batch_date")
 
 
-def write_current_version(state: DataFrame, store: str, day: dt.date) -> None:
-    """Stores the current-state table as of ``day`` (replacing that version only)."""
-    state.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(f"{store}/as_of={day.isoformat()}")
+def write_current(state: DataFrame, store: str) -> None:
+    """Replaces the parts of the current-state table that ``state`` has orders of."""
+    (state.select(*CURRENT_COLUMNS).hint("rebalance", "first_batch_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("first_batch_date").parquet(store))
 
 
-def read_current_version(spark: SparkSession, store: str, before: dt.date) -> DataFrame | None:
-    """The newest stored version strictly before ``before``, or None."""
-    from retaillake.sources.bronze import path_exists
-
-    if not path_exists(spark, store):
-        return None
-    versions = spark.read.parquet(store).select("as_of").distinct()
-    row = versions.where(F.col("as_of") < F.lit(before)).agg(F.max("as_of").alias("v")).first()
-    if row is None or row["v"] is None:
-        return None
-    return spark.read.parquet(f"{store}/as_of={row['v'].isoformat()}")
+def read_current(spark: SparkSession, store: str) -> DataFrame:
+    """The current-state table, one row per order."""
+    schema = silver_schema("orders").add("first_batch_date", "date")
+    return read_partitioned(spark, store, schema).select(*CURRENT_COLUMNS)
 
 
 def merge_orders_day(spark: SparkSession, flagged_orders: DataFrame, store: str, day: dt.date) -> DataFrame:
     """Upserts one batch date's valid orders into the current-state table.
 
-    Reads the newest version before ``day``, replaces every order that has a
-    valid row on ``day`` (keeping its first valid date), and stores the
-    result as the version of ``day``. Only versions before ``day`` are read,
-    so merging a date again gives the same table.
+    The table is partitioned by the date an order was first seen, which never
+    changes. A day's batch has new orders and resent ones of the days before,
+    so only these partitions are rewritten. Stored rows of later dates stay,
+    and merging a date again gives the same table.
     """
-    ds = dataset("orders")
+    key = dataset("orders").key
     new = _day_survivors(flagged_orders.where(F.col("_valid") & (F.col("partition_date") == F.lit(day))))
-    prev = read_current_version(spark, store, day)
-    if prev is None:
-        merged = new.withColumn("first_batch_date", F.col("partition_date"))
-    else:
-        firsts = prev.select(ds.key, F.col("first_batch_date").alias("_first"))
-        fresh = (new.join(firsts, ds.key, "left")
-                 .withColumn("first_batch_date", F.coalesce("_first", "partition_date")).drop("_first"))
-        merged = prev.select(*CURRENT_COLUMNS).join(new.select(ds.key), ds.key, "left_anti") \
-            .unionByName(fresh.select(*CURRENT_COLUMNS))
-    write_current_version(merged, store, day)
-    return spark.read.parquet(f"{store}/as_of={day.isoformat()}").select(*CURRENT_COLUMNS)
+    state = read_current(spark, store)
+    held = state.select(key, F.col("partition_date").alias("_held"), F.col("first_batch_date").alias("_first"))
+    changes = stored(new.join(held, key, "left").where(F.coalesce(F.col("_held") <= F.lit(day), F.lit(True)))
+                     .withColumn("first_batch_date", F.coalesce("_first", "partition_date"))
+                     .select(*CURRENT_COLUMNS), "order-changes")
+    # Bounded by the number of batch dates.
+    touched = [r[0] for r in changes.select("first_batch_date").distinct().collect()]
+    others = state.where(F.col("first_batch_date").isin(touched)).join(changes.select(key), key, "left_anti")
+    write_current(stored(others.unionByName(changes), "order-state"), store)
+    return read_current(spark, store)
 
 
 def orders_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -155,8 +147,7 @@ def orders_current_state(spark: SparkSession, source_dir: str) -> DataFrame:
     t = as_tables(spark, source_dir)
     store = Lake(new_work_dir(spark, "lake")).current("orders")
     newest = latest_batch_date(t.raw("orders"), "orders")
-    write_current_version(current_orders(t.flagged("orders"), newest - dt.timedelta(days=1)), store,
-                          newest - dt.timedelta(days=1))
+    write_current(current_orders(t.flagged("orders"), newest - dt.timedelta(days=1)), store)
     return merge_orders_day(spark, t.flagged("orders"), store, newest)
 
 

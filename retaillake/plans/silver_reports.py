@@ -20,6 +20,7 @@ from retaillake.operators.rules import filter_by_status, orphans
 from retaillake.operators.sampling import exact_sample
 from retaillake.plans.tables import Tables, as_tables
 from retaillake.schemas import BRANDS, CATEGORIES, MONEY, MONEY_SUM
+from retaillake.session import stored
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -45,11 +46,12 @@ def returns_exact_sample(spark: SparkSession, source_dir: str, fraction: float =
     """Exactly round-half-even(fraction x n) delivered orders, without replacement.
 
     Rows with the smallest draws win, so a smaller fraction picks a subset of
-    a larger one and reruns pick the same rows under any partitioning.
+    a larger one and reruns pick the same rows under any partitioning. The
+    population is stored once, as it is first counted and then picked from.
     """
-    pop = delivered(as_tables(spark, source_dir))
+    pop = stored(delivered(as_tables(spark, source_dir)), "delivered")
     draw = h(seed, "returns.sample", F.col("order_id"))
-    return exact_sample(pop, draw, ["order_id"], fraction).drop("_pos")
+    return exact_sample(pop, draw, ["order_id"], fraction)
 
 
 def order_copy_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,7 +184,7 @@ def payment_status_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     pay = as_tables(spark, source_dir).silver("payments")
     counts = pay.groupBy("payment_status").agg(F.count(F.lit(1)).alias("payments"))
     # One row: the total, broadcast next to the handful of statuses.
-    total = pay.agg(F.count(F.lit(1)).alias("_total"))
+    total = counts.agg(F.sum("payments").alias("_total"))
     return counts.crossJoin(F.broadcast(total)).select(
         "payment_status", "payments", (F.col("payments") / F.col("_total")).alias("share"))
 
@@ -234,7 +236,7 @@ def top_customers_by_orders(spark: SparkSession, source_dir: str, k: int = 10) -
     """
     t = as_tables(spark, source_dir)
     per_customer = t.silver("orders").groupBy("customer_id").agg(F.count(F.lit(1)).alias("orders"))
-    total = t.silver("orders").agg(F.count(F.lit(1)).alias("_total"))
+    total = per_customer.agg(F.sum("orders").alias("_total"))
     top = per_customer.orderBy(F.col("orders").desc(), F.col("customer_id").asc()).limit(k)
     names = t.silver("customers").select("customer_id", "customer_name")
     ranked = top.join(names, "customer_id", "left").crossJoin(F.broadcast(total))
