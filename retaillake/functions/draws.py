@@ -72,30 +72,3 @@ def date_between(start: Column, end: Column, draw: Column) -> Column:
     """A uniform date in ``[start, end]``."""
     span = F.datediff(end, start) + 1
     return F.date_add(start, (draw % span).cast("int"))
-
-
-def uniform_decimal(lo: str, hi: str, scale: int, draw: Column) -> Column:
-    """A value in ``[lo, hi]`` at ``scale`` decimal places, like rounding a uniform float.
-
-    Works in smallest units: each inner value has full weight and each end
-    half weight, as ``round(uniform(lo, hi), scale)`` gives.
-    """
-    import decimal
-
-    unit = decimal.Decimal(1).scaleb(-scale)
-    lo_u = int(decimal.Decimal(lo) / unit)
-    hi_u = int(decimal.Decimal(hi) / unit)
-    span = 2 * (hi_u - lo_u)
-    units = F.lit(lo_u) + F.floor((draw % F.lit(span) + 1) / 2)
-    precision = len(str(hi_u)) + 1
-    return (units.cast(f"decimal({precision},0)") * F.lit(unit).cast(f"decimal({scale + 1},{scale})")).cast(
-        f"decimal({precision + scale},{scale})")
-
-
-def dependent_pick(options: dict[str, Sequence[str]], parent: Column, draw: Column) -> Column:
-    """A uniform choice among the options of the row's ``parent`` value (e.g. names of a category)."""
-    pairs = []
-    for k, vs in options.items():
-        pairs += [F.lit(k), F.array(*[F.lit(v) for v in vs])]
-    arr = F.element_at(F.create_map(*pairs), parent)
-    return F.element_at(arr, (draw % F.size(arr)).cast("int") + 1)

@@ -7,7 +7,7 @@ into null instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retaillake.schemas import MONEY, RATING
@@ -37,3 +37,10 @@ def is_positive_money(col: str | Column) -> Column:
     """
     raw = _c(col).cast("double")
     return F.coalesce((raw > 0) & (raw < F.lit(float("inf"))), F.lit(False))
+
+
+def with_selling_price(df: DataFrame, name: str = "selling_price") -> DataFrame:
+    """Adds ``cost_price`` plus the whole-percent markup ``margin_percent``, half up to 2 places."""
+    markup = (F.lit(100) + F.col("margin_percent")).cast("decimal(20,0)")
+    price = F.round(F.col("cost_price") * markup * F.lit(0.01).cast("decimal(3,2)"), 2)
+    return df.withColumn(name, price.try_cast(MONEY))

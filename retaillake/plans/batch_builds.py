@@ -16,16 +16,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retaillake.functions.draws import (
-    date_between, dependent_pick, h, pattern_code, pick, uniform_decimal, uniform_int, uuid4_text, weighted_pick,
+    date_between, h, pattern_code, pick, uniform_int, uuid4_text, weighted_pick,
 )
 from retaillake.functions.money import to_money
 from retaillake.operators.rules import drop_null_keys, filter_by_status
 from retaillake.operators.sampling import attach_random_parent, exact_sample
 from retaillake.plans.lake import Lake, append_bronze, read_bronze_store
 from retaillake.schemas import (
-    BRANDS, BRONZE_SCHEMAS, CATEGORIES, CATEGORY_PRODUCTS, CITIES, FIRST_NAMES, LAST_NAMES, LOYALTY_LEVELS,
-    MAIL_DOMAINS, MONEY, ORDER_STATUSES, STATES, SUPPLIERS, PAYMENT_METHODS, PAYMENT_STATUS_WEIGHTS, PAYMENT_STATUSES,
-    REFUND_STATUSES, RETURN_REASONS, dataset,
+    BRONZE_SCHEMAS, MONEY, ORDER_STATUSES, PAYMENT_METHODS, PAYMENT_STATUS_WEIGHTS, PAYMENT_STATUSES, REFUND_STATUSES,
+    RETURN_REASONS, dataset,
 )
 from retaillake.session import new_work_dir
 from retaillake.sources.bronze import SOURCE_FILE, latest_batch_date, read_batch, read_raw
@@ -59,77 +58,12 @@ def _batch_keys(spark: SparkSession, n: int, batch_id: str, as_of: dt.datetime)
     return spark.range(n).select(key.alias("_k"))
 
 
-def with_contact_profile(df: DataFrame, seed: int, key: str = "_k") -> DataFrame:
-    """Name, e-mail, phone, city and state, each drawn independently; country India."""
-    k = F.col(key)
-    first = pick(FIRST_NAMES, h(seed, "customers.first_name", k))
-    last = pick(LAST_NAMES, h(seed, "customers.last_name", k))
-    mail_first = pick(FIRST_NAMES, h(seed, "customers.email_first", k))
-    mail_last = pick(LAST_NAMES, h(seed, "customers.email_last", k))
-    email = F.lower(F.concat(mail_first, F.lit("."), mail_last,
-                             (h(seed, "customers.email_number", k) % 100).cast("string"), F.lit("@"),
-                             pick(MAIL_DOMAINS, h(seed, "customers.email_domain", k))))
-    phone = F.concat(F.lit("+91 "), F.lit(6) + h(seed, "customers.phone_lead", k) % 4,
-                     F.lpad((h(seed, "customers.phone", k) % 1000000000).cast("string"), 9, "0"))
-    return df.select(
-        "*",
-        F.concat_ws(" ", first, last).alias("customer_name"), email.alias("email"), phone.alias("phone"),
-        pick(CITIES, h(seed, "customers.city", k)).alias("city"),
-        pick(STATES, h(seed, "customers.state", k)).alias("state"),
-        F.lit("India").alias("country"),
-    )
-
-
-def build_customers(spark: SparkSession, n: int = 1000, seed: int = 42, batch_id: str = "1",
-                    as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """A batch of ``n`` new customers; a single map-only stage (no shuffle)."""
-    day = as_of.date()
-    base = with_contact_profile(_batch_keys(spark, n, batch_id, as_of), seed)
-    k = F.col("_k")
-    out = base.select(
-        uuid4_text(seed, "customers.customer_id", k).alias("customer_id"),
-        "customer_name", "email", "phone", "city", "state", "country",
-        pick(LOYALTY_LEVELS, h(seed, "customers.loyalty_level", k)).alias("loyalty_level"),
-        date_between(F.date_sub(F.lit(day), 730), F.lit(day), h(seed, "customers.signup_date", k)).alias("signup_date"),
-    )
-    return _output(stamp_batch(out, as_of), "customers")
-
-
 def with_total_amount(df: DataFrame) -> DataFrame:
     """Total = quantity x unit price in exact decimal, as decimal(12,2)."""
     total = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
     return df.withColumn("total_amount", total.try_cast(MONEY))
 
 
-def with_selling_price(df: DataFrame, cost: str = "cost_price", markup: str = "margin_percent") -> DataFrame:
-    """Selling price = cost plus a whole-percent markup, exact decimal, half up to 2 places."""
-    price = F.round(F.col(cost) * (F.lit(100) + F.col(markup)).cast("decimal(20,0)") * F.lit(0.01).cast("decimal(3,2)"), 2)
-    return df.withColumn("selling_price", price.try_cast(MONEY))
-
-
-def build_products(spark: SparkSession, n: int = 500, seed: int = 42, batch_id: str = "1",
-                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """A batch of ``n`` new priced products; a single map-only stage (no shuffle)."""
-    day = as_of.date()
-    k = F.col("_k")
-    category = pick(CATEGORIES, h(seed, "products.category", k))
-    base = _batch_keys(spark, n, batch_id, as_of).withColumn("category", category)
-    out = base.select(
-        uuid4_text(seed, "products.product_id", k).alias("product_id"),
-        pattern_code("SKU-", 5, h(seed, "products.sku", k)).alias("sku"),
-        dependent_pick(CATEGORY_PRODUCTS, F.col("category"), h(seed, "products.product_name", k)).alias("product_name"),
-        "category",
-        pick(BRANDS, h(seed, "products.brand", k)).alias("brand"),
-        pick(SUPPLIERS, h(seed, "products.supplier", k)).alias("supplier"),
-        uniform_decimal("100", "10000", 2, h(seed, "products.cost_price", k)).try_cast(MONEY).alias("cost_price"),
-        uniform_int(10, 50, h(seed, "products.margin_percent", k)).alias("margin_percent"),
-        uniform_int(20, 1000, h(seed, "products.stock_quantity", k)).alias("stock_quantity"),
-        uniform_decimal("3", "5", 1, h(seed, "products.rating", k)).try_cast("decimal(2,1)").alias("rating"),
-        date_between(F.date_sub(F.lit(day), 730), F.lit(day), h(seed, "products.launch_date", k)).alias("launch_date"),
-    )
-    return _output(stamp_batch(with_selling_price(out), as_of), "products")
-
-
 def build_orders(spark: SparkSession, customers_raw: DataFrame, products_raw: DataFrame, n: int = 5000,
                  seed: int = 42, batch_id: str = "1", as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """``n`` orders, each with a random customer and product of their newest batches.

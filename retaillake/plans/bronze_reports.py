@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retaillake.functions.batch import batch_date
-from retaillake.functions.money import to_money
+from retaillake.functions.money import to_money, with_selling_price
 from retaillake.functions.text import canonical, email_is_valid, is_member, normalize_email, title_case
 from retaillake.operators.rules import drop_null_keys
 from retaillake.operators.dedupe import full_row_counts, pick_survivors, repeated_keys, survivor_order
@@ -194,11 +194,9 @@ def nonpositive_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def selling_price_recompute(spark: SparkSession, source_dir: str) -> DataFrame:
     """Selling price recomputed from cost and whole-percent markup, in exact decimal."""
     rows = as_tables(spark, source_dir).dated("products").where(F.col("product_id").isNotNull())
-    cost = to_money("cost_price")
-    markup = (F.lit(100) + F.col("margin_percent")).cast("decimal(20,0)")
-    expected = F.round(cost * markup * F.lit(0.01).cast("decimal(3,2)"), 2).try_cast("decimal(12,2)")
-    out = rows.select("product_id", "partition_date", cost.alias("cost_price"), "margin_percent",
-                      to_money("selling_price").alias("selling_price"), expected.alias("expected_selling_price"))
+    out = with_selling_price(
+        rows.select("product_id", "partition_date", to_money("cost_price").alias("cost_price"), "margin_percent",
+                    to_money("selling_price").alias("selling_price")), "expected_selling_price")
     return out.withColumn("matches", F.col("selling_price") == F.col("expected_selling_price"))
 
 

@@ -81,18 +81,8 @@ MONEY_COLUMNS: dict[str, tuple[str, ...]] = {
 }
 
 # Canonical spellings of the enumerated columns, in the source's order.
-LOYALTY_LEVELS = ("Bronze", "Silver", "Gold", "Platinum")
 CATEGORIES = ("Electronics", "Home Appliances", "Fashion", "Books", "Sports")
-# Product names offered in each category, as the source draws them.
-CATEGORY_PRODUCTS: dict[str, tuple[str, ...]] = {
-    "Electronics": ("Laptop", "Mobile Phone", "Smart Watch", "Tablet", "Headphones", "Power Bank"),
-    "Home Appliances": ("Microwave", "Refrigerator", "Washing Machine", "Mixer", "Air Conditioner"),
-    "Fashion": ("Shirt", "Jeans", "Jacket", "Shoes", "T-Shirt"),
-    "Books": ("Novel", "Programming Book", "Data Science Book", "Biography", "Business Book"),
-    "Sports": ("Cricket Bat", "Football", "Badminton Racket", "Gym Gloves", "Yoga Mat"),
-}
 BRANDS = ("TechMax", "PrimeTech", "EliteStore", "FutureTech", "SmartCart", "MegaBrand", "UltraGear", "NextGen")
-SUPPLIERS = ("ABC Distributors", "Prime Suppliers", "National Traders", "Tech Wholesale", "Global Supply Co")
 ORDER_STATUSES = ("Placed", "Confirmed", "Packed", "Shipped", "Delivered", "Cancelled")
 PAYMENT_STATUSES = ("Success", "Pending", "Failed", "Refunded")
 # Weights of the payment statuses above, in percent.
@@ -154,24 +144,3 @@ def dataset(name: str) -> Dataset:
     if name not in BRONZE_SCHEMAS:
         raise ValueError(f"unknown dataset {name!r}; expected one of {DATASETS}")
     return Dataset(name, KEYS[name], BRONZE_SCHEMAS[name], MONEY_COLUMNS[name])
-
-
-# Word lists for synthetic Indian-locale contact details, written for this
-# library: given names, family names, cities, states and mail domains.
-FIRST_NAMES = (
-    "Aarav", "Vivaan", "Aditya", "Vihaan", "Arjun", "Sai", "Reyansh", "Krishna", "Ishaan", "Rohan",
-    "Ananya", "Diya", "Saanvi", "Aadhya", "Kavya", "Priya", "Meera", "Isha", "Neha", "Pooja",
-)
-LAST_NAMES = (
-    "Sharma", "Verma", "Gupta", "Patel", "Reddy", "Nair", "Iyer", "Rao", "Singh", "Kumar",
-    "Das", "Mehta", "Joshi", "Chopra", "Bose", "Menon", "Pillai", "Kapoor", "Malhotra", "Banerjee",
-)
-CITIES = (
-    "Mumbai", "Delhi", "Bengaluru", "Hyderabad", "Chennai", "Kolkata", "Pune", "Ahmedabad", "Jaipur",
-    "Lucknow", "Kochi", "Indore", "Bhopal", "Nagpur", "Surat", "Patna",
-)
-STATES = (
-    "Andhra Pradesh", "Assam", "Bihar", "Gujarat", "Haryana", "Karnataka", "Kerala", "Madhya Pradesh",
-    "Maharashtra", "Odisha", "Punjab", "Rajasthan", "Tamil Nadu", "Telangana", "Uttar Pradesh", "West Bengal",
-)
-MAIL_DOMAINS = ("gmail.com", "yahoo.co.in", "outlook.com", "rediffmail.com", "example.in")

@@ -130,28 +130,3 @@ def test_return_ids_follow_the_order(spark, scratch):
         rows = build_returns(read_raw(spark, src, "orders"), seed=3, as_of=AS_OF, rate=0.2).collect()
         batches.append({r["return_id"] for r in rows})
     assert len(batches[0]) == len(batches[1]) == 10 and not batches[0] & batches[1]
-
-
-def test_customer_and_product_builds(spark):
-    from retaillake.plans.batch_builds import build_customers, build_products, with_selling_price
-    from retaillake.plans import cleaning
-    from retaillake.schemas import CATEGORY_PRODUCTS
-
-    cust = build_customers(spark, n=3000, seed=4, batch_id="x", as_of=AS_OF)
-    rows = cust.collect()
-    assert len(rows) == 3000 and len({r["customer_id"] for r in rows}) == 3000
-    assert all(UUID4.match(r["customer_id"]) for r in rows)
-    assert all(AS_OF.date() - dt.timedelta(days=730) <= r["signup_date"] <= AS_OF.date() for r in rows)
-    # Generated customers pass Silver cleaning untouched.
-    valid = cleaning.with_rules(cleaning.standardize(cust, "customers"), "customers")
-    assert valid.where("_valid").count() == 3000
-    prod = build_products(spark, n=4000, seed=4, batch_id="x", as_of=AS_OF).collect()
-    assert all(r["product_name"] in CATEGORY_PRODUCTS[r["category"]] for r in prod)
-    assert all(100 <= float(r["cost_price"]) <= 10000 and 3 <= float(r["rating"]) <= 5 for r in prod)
-    assert {float(r["rating"]) for r in prod} == {3.0 + i / 10 for i in range(21)}
-    assert all(10 <= r["margin_percent"] <= 50 and 20 <= r["stock_quantity"] <= 1000 for r in prod)
-    one = spark.createDataFrame([(101.35, 10)], "c double, m bigint").selectExpr(
-        "cast(c as decimal(12,2)) as cost_price", "m as margin_percent")
-    import decimal
-
-    assert with_selling_price(one).first()["selling_price"] == decimal.Decimal("111.49")

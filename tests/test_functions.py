@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retaillake.functions import draws
 from retaillake.functions.batch import batch_date
-from retaillake.functions.money import is_positive, to_money
+from retaillake.functions.money import is_positive, to_money, with_selling_price
 from retaillake.functions.text import canonical, email_is_valid, is_member, normalize_email, title_case
 from retaillake.schemas import BRANDS, PAYMENT_METHODS
 
@@ -104,3 +104,8 @@ def test_weighted_pick_frequencies(spark):
     counts = {r["v"]: r["count"] for r in df.groupBy("v").count().collect()}
     for v, w in zip("abcd", [85, 7, 5, 3]):
         assert abs(counts[v] / n - w / 100) < 0.01
+
+
+def test_selling_price_rounds_half_up(spark):
+    one = spark.range(1).selectExpr("cast(101.35 as decimal(12,2)) as cost_price", "10L as margin_percent")
+    assert str(with_selling_price(one).first()["selling_price"]) == "111.49"
