@@ -69,6 +69,16 @@ def test_language_models(docs, no_docs, spark):
     assert language.with_language(no_docs, language.learn(no_docs)).count() == 0
 
 
+def test_rare_language_beside_millions_of_grams(spark):
+    # Made-up text: random Chinese characters, every 4-gram of which occurs twice.
+    draw = np.random.default_rng(5)
+    common = ["".join(map(chr, draw.integers(0x4E00, 0x9F00, 21_000))) for _ in range(100)]
+    rows = [(i, text, "zh") for i, text in enumerate(common * 2)] + [(200, "ᎣᏏᏲ ᏙᎯᏧ ᎤᏙᎯᏳ ᎠᏂᏴᏫᏯ", "chr")]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["chr", "zh"]
+    assert model.identify(["ᎤᏙᎯᏳ ᎣᏏᏲ", common[0][:50]])[0] == ["chr", "zh"]
+
+
 def test_targets_share_what_small_sources_cannot_take():
     sizes = {"a": 100, "b": 10, "c": 0, None: 50}
     targets = mixing.fill_targets(sizes, {"a": 1, "b": 2, "c": 3, None: 1}, 160)
