@@ -2,9 +2,11 @@
 
 Every sentence starts and ends a span: the shortest run of whole sentences with
 :data:`MIN_WORDS` words, at least two sentences unless one is very long. Where a
-span occurs a passage occurs, whatever stands around it. The first document with a
-span, by doc_id, keeps it; elsewhere its sentences are removed, as are later
-occurrences within one document.
+span occurs a passage occurs, whatever stands around it. A passage can also start and
+end within long sentences and hold too few whole ones for a span; these count
+together with the words beside them. So of every passage of :data:`PASSAGE_WORDS`
+words all whole sentences are found. The first document with a span, by doc_id, keeps
+it; elsewhere its sentences are removed, as are later occurrences within one document.
 
 Sentences end at a line end, or at ``.``, ``!`` or ``?`` before white space. Null and
 empty texts stay as they are. Null ids come last and are told apart by their texts;
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import xxhash
@@ -28,6 +30,8 @@ from retaillake.llm.text_batches import chunks, prepare_workers
 MIN_WORDS = 16
 #: A sentence of so many words is a span by itself.
 LONG_SENTENCE = 25
+#: In a passage of so many words, a shorter sentence has enough words on one side to make up LONG_SENTENCE.
+PASSAGE_WORDS = 2 * LONG_SENTENCE
 _END = re.compile(r"[.!?]\s+|\n\s*")
 
 
@@ -37,13 +41,31 @@ def sentences(text: str) -> list[str]:
     return [text[a:b] for a, b in pairwise(ends) if a < b]
 
 
-def spans(parts: list[str]) -> Iterator[tuple[int, int, int]]:
-    """First and last sentence of every span in ``parts``, and a hash of its words."""
-    sizes = [len(p.split()) for p in parts]
+def enough(words: int, count: int) -> bool:
+    """Whether ``count`` sentences with so many words are a span."""
+    return words >= (MIN_WORDS if count > 1 else LONG_SENTENCE)
+
+
+def between_long(sizes: list[int]) -> list[int]:
+    """Sentences that a passage of PASSAGE_WORDS can hold without holding a span, by the words of all sentences."""
+    found, around = set(), [0, *sizes, 0]
+    for first in range(len(sizes)):
+        words = 0
+        for last in range(first, len(sizes)):
+            words += sizes[last]
+            if enough(words, last - first + 1):
+                break
+            if around[first] + words + around[last + 2] >= PASSAGE_WORDS:
+                found.update(range(first, last + 1))
+    return sorted(found)
 
-    def enough(words: int, count: int) -> bool:
-        return words >= (MIN_WORDS if count > 1 else LONG_SENTENCE)
 
+def spans(parts: list[str]) -> Iterator[tuple[int, int, int]]:
+    """First and last sentence of every span in ``parts``, and a hash of its words.
+
+    Sentences of :func:`between_long` come by themselves, hashed with the words before and with those behind.
+    """
+    sizes = [len(p.split()) for p in parts]
     found, last, words = set(), -1, 0
     for first in range(len(parts)):
         while last + 1 < len(parts) and (last < first or not enough(words, last - first + 1)):
@@ -63,6 +85,14 @@ def spans(parts: list[str]) -> Iterator[tuple[int, int, int]]:
     for first, last in sorted(found):
         same = " ".join("".join(parts[first:last + 1]).split())
         yield first, last, xxhash.xxh64_intdigest(same) - (1 << 63)
+    if short := between_long(sizes):
+        every, ends = "".join(parts).split(), [0, *accumulate(sizes)]
+        for i in short:
+            # The seeds keep the two apart: the same words can be one sentence's before and another's behind.
+            for seed, start in (1, ends[i]), (2, ends[i + 1] - LONG_SENTENCE):
+                if sizes[i] and 0 <= start <= len(every) - LONG_SENTENCE:
+                    same = " ".join(every[start:start + LONG_SENTENCE])
+                    yield i, i, xxhash.xxh64_intdigest(same, seed) - (1 << 63)
 
 
 def _doc_key():

@@ -114,3 +114,20 @@ def test_spans_depend_on_the_passage_alone(seed):
     assert inner <= outer
     text = "".join(parts)
     assert repeated_passages.sentences(text) == parts
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_whole_sentences_of_a_passage_cut_at_both_ends_go(seed):
+    draw = random.Random(seed)
+
+    def words(n):
+        return " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+
+    whole = [words(draw.randint(1, 12)) + ". " for _ in range(draw.randint(1, 3))]
+    rest = 50 - sum(len(p.split()) for p in whole)
+    left = draw.randint(0, rest)
+    passage = words(left) + " end. " + "".join(whole) + words(rest - left)
+    first, second = (f"{words(5)}. {words(3)} {passage} {words(4)}. {words(6)}." for _ in range(2))
+    known = {h for *_, h in repeated_passages.spans(repeated_passages.sentences(first))}
+    assert repeated_passages.cut(first, set())[0] == first
+    assert repeated_passages.cut(second, known)[0].split() == second.replace("".join(whole), "").split()
