@@ -11,7 +11,8 @@ Layout under one root folder::
 Promotion rewrites whole partitions only. Dates that are about to change are
 first reopened in the manifest, and a date is complete again once its counts
 are recorded after its partition is written. A job that stops anywhere thus
-leaves open dates, which the next run promotes. One job at a time may write to
+leaves open dates, which the next run promotes. A date whose Bronze rows are
+all gone is emptied and recorded without rows. One job at a time may write to
 a lake.
 """
 
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 from retaillake.operators.batches import union_batches
 from retaillake.plans import cleaning
 from retaillake.schemas import DATASETS, dataset
+from retaillake.session import stored
 from retaillake.sources.bronze import SOURCE_FILE, dated, path_exists, raw_schema
 
 RawOf = Callable[[str], DataFrame]
@@ -110,11 +112,16 @@ def read_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
         "dataset", "partition_date", "record_key", "created_at", "source_file", "reasons")
 
 
-def read_audit(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
-    """The counts recorded for every complete date: see :func:`retaillake.plans.cleaning.audit_counts`."""
+def _states(spark: SparkSession, lake: Lake, names: Iterable[str]) -> DataFrame:
+    """The newest manifest row of every date that was ever promoted, open dates included."""
     rows = union_batches(*[read_partitioned(spark, lake.manifest(n), MANIFEST_SCHEMA) for n in names])
     latest = rows.groupBy("dataset", "partition_date").agg(F.max(F.struct("run", "finished", *COUNTS)).alias("m"))
-    return latest.where("m.finished").select("dataset", "partition_date", *[f"m.{c}" for c in COUNTS])
+    return latest.select("dataset", "partition_date", "m.finished", *[f"m.{c}" for c in COUNTS])
+
+
+def read_audit(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
+    """The counts recorded for every complete date with rows: see :func:`retaillake.plans.cleaning.audit_counts`."""
+    return _states(spark, lake, names).where("finished and rows_before > 0").drop("finished")
 
 
 def read_manifest(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
@@ -250,20 +257,26 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str, start: dt
     neither bound is given); keys already in Silver on earlier dates are
     skipped. Dates are taken in ascending steps of ``rows_per_step`` Bronze
     rows, each complete before the next one starts. Rejected rows go to the
-    quarantine unless that is declined. Silver, quarantine and counts of a
-    step are concurrent Spark jobs.
+    quarantine unless that is declined. The rows of a step are checked once and
+    stored; Silver, quarantine and counts are concurrent Spark jobs over them.
+    Dates without Bronze rows are emptied first.
     """
     run = reopen(spark, lake, name, start, end)
-    rows = between(_batch_dates(raw_of(name)), start, end).groupBy("partition_date").count()
-    for number, days in enumerate(_steps({r["partition_date"]: r["count"] for r in rows.collect()}, rows_per_step)):
-        flagged = flagged_range(spark, raw_of, lake, name, days[0], days[-1])
+    found = between(_batch_dates(raw_of(name)), start, end).groupBy("partition_date").count()
+    rows = {r["partition_date"]: r["count"] for r in found.collect()}
+    _clear_dates(spark, lake, name, run, start, end, rows)
+    # Dates are on record before their partitions are, so that none is ever overlooked.
+    if rows:
+        _record(spark, lake, name, [(name, d, run, False, *[None] * len(COUNTS)) for d in rows])
+    for number, days in enumerate(_steps(rows, rows_per_step)):
+        checked = stored(flagged_range(spark, raw_of, lake, name, days[0], days[-1]), "checked-rows")
         whole = start is None and number == 0
         with ThreadPoolExecutor(max_workers=3) as pool:
-            silver = pool.submit(_write_silver, spark, lake, name, flagged, days, None if whole else days[0])
-            rejects = pool.submit(_write_quarantine, spark, lake, name, flagged) if quarantine else None
+            silver = pool.submit(_write_silver, spark, lake, name, checked, days, None if whole else days[0])
+            rejects = pool.submit(_write_quarantine, spark, lake, name, checked) if quarantine else None
             # One row per date: bounded by the number of days in the step.
             counts = {r["partition_date"]: r for r in
-                      cleaning.date_counts(cleaning.key_counts(flagged, name)).collect()}
+                      cleaning.date_counts(cleaning.key_counts(checked, name)).collect()}
             kept = silver.result()
         if rejects:
             rejects.result()
@@ -273,6 +286,18 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str, start: dt
             for d in days])
 
 
+def _clear_dates(spark: SparkSession, lake: Lake, name: str, run: int, start: dt.date | None, end: dt.date | None,
+                 present: Iterable[dt.date]) -> None:
+    """Empties Silver and quarantine of the dates in ``[start, end]`` that no longer have Bronze rows."""
+    held = between(_states(spark, lake, [name]), start, end).where("rows_before is null or rows_before > 0")
+    gone = sorted({r[0] for r in held.select("partition_date").collect()} - set(present))
+    if gone:
+        folders = [f"{lake.silver(name)}/partition_date={d}" for d in gone]
+        write_empty(spark, dataset(name).typed, [f for f in folders if path_exists(spark, f)])
+        _clear_quarantine(spark, lake, name, gone)
+        _record(spark, lake, name, [(name, d, run, True, *[0] * len(COUNTS)) for d in gone])
+
+
 def _write_silver(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame, days: list[dt.date],
                   after: dt.date | None) -> dict[dt.date, int]:
     """Replaces the Silver partitions of ``days`` and returns their rows per date.
@@ -296,8 +321,8 @@ def _write_silver(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame
                 [f"{lake.silver(name)}/partition_date={d}" for d in days if d not in with_rows])
     if not with_rows:
         return {}
-    stored = read_silver(spark, lake, name).where(F.col("partition_date").isin(with_rows))
-    return {r["partition_date"]: r["count"] for r in stored.groupBy("partition_date").count().collect()}
+    written = read_silver(spark, lake, name).where(F.col("partition_date").isin(with_rows))
+    return {r["partition_date"]: r["count"] for r in written.groupBy("partition_date").count().collect()}
 
 
 def _quarantine_of(lake: Lake, name: str) -> str:
@@ -378,10 +403,10 @@ def promote_newest(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
 
 def first_incomplete_date(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str) -> dt.date | None:
     """The first batch date of ``name`` that is open, or whose Bronze rows are not those that were promoted."""
-    bronze = _batch_dates(raw_of(name))
-    done = read_manifest(spark, lake, [name]).select("partition_date", "bronze_rows")
-    late = bronze.groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows")).join(done, "partition_date", "full")
-    return late.where(~F.col("rows").eqNullSafe(F.col("bronze_rows"))).agg(F.min("partition_date")).first()[0]
+    rows = _batch_dates(raw_of(name)).groupBy("partition_date").agg(F.count(F.lit(1)).alias("rows"))
+    late = rows.join(_states(spark, lake, [name]), "partition_date", "full").where(
+        ~F.coalesce("finished", F.lit(False)) | (F.coalesce("rows", F.lit(0)) != F.col("rows_before")))
+    return late.agg(F.min("partition_date")).first()[0]
 
 
 def resume_rebuild(spark: SparkSession, raw_of: RawOf, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:

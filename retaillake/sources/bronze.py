@@ -16,17 +16,18 @@ file name and never trusts a file that is not a real calendar date.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+import re
+from collections.abc import Iterator
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retaillake.functions.batch import batch_date
 from retaillake.functions.money import to_money, to_rating
-from retaillake.operators.batches import union_batches
 from retaillake.schemas import BRONZE_SCHEMAS, dataset
 
 SOURCE_FILE = "source_file"
@@ -58,54 +59,60 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(raw_schema(name)).parquet(path)
 
 
-NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+# A file without columns holds nothing but its footer, far below this size in bytes.
+MOST_OF_A_FOOTER = 64 * 1024
 
 
-def _nanos_columns(spark: SparkSession, path: str, schema: T.StructType) -> list[str] | None:
-    """Timestamp columns that a file stores in nanoseconds (they read as bigint); None for a file without columns."""
-    try:
-        found = spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        return None
-    if not found.fields:
-        return None
-    names = {f.name: f.dataType for f in found.fields}
-    return [f.name for f in schema.fields
-            if isinstance(f.dataType, T.TimestampNTZType) and isinstance(names.get(f.name), T.LongType)]
+def _without_columns(spark: SparkSession, files: list[str]) -> set[str]:
+    """Those of ``files`` that have no columns, which Spark can't read; tasks look into small files only."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+                try:
+                    bare = not pq.read_schema(pa.BufferReader(content)).names
+                except pa.ArrowInvalid:
+                    bare = False  # A damaged file is an error once it is read.
+                found += [path] * bare
+            yield pa.RecordBatch.from_pydict({"path": pa.array(found, pa.string())})
+
+    small = spark.read.format("binaryFile").load(files).where(F.col("length") <= MOST_OF_A_FOOTER)
+    return {_plain(r[0]) for r in small.select("path", "content").mapInArrow(find, "path string").collect()}
+
+
+def _plain(path: str) -> str:
+    return re.sub("^file:/+", "/", path)
+
+
+def _timestamp(ticks: Column) -> Column:
+    """A time stored as a whole number of milli-, micro- or nanoseconds, cut to microseconds.
+
+    The unit follows from the size of the number, which is clear for all times from 1973 to 5138.
+    """
+    micros = (F.when(F.abs(ticks) >= 10 ** 17, F.call_function("div", ticks, F.lit(1000)))
+              .when(F.abs(ticks) < 10 ** 14, ticks * 1000).otherwise(ticks))
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def read_files(spark: SparkSession, files: list[str], name: str) -> DataFrame:
     """Rows of the given Parquet files of a dataset, tagged with the name of their file.
 
-    Files written by pandas often store timestamps in nanoseconds, which
-    Spark cannot read as timestamps; such files are read with those columns
-    as integers and cut to microseconds exactly. Only the footers are
-    inspected, several at a time. Columns that a file lacks are null, and a
-    file without columns, as pandas leaves for an empty batch, has no rows.
+    Files written by pandas often store timestamps in nanoseconds, which Spark
+    cannot read as timestamps. All timestamps are therefore read as the numbers
+    they are stored as; see :func:`_timestamp`. Columns that a file lacks are null,
+    and a file without columns, as pandas leaves for an empty batch, has no rows.
+    The number of Spark jobs doesn't depend on the number of files.
     """
-    schema = BRONZE_SCHEMAS[name]
-    spark.conf.set(NANOS_AS_LONG, "true")
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        nanos_of = list(pool.map(lambda f: _nanos_columns(spark, f, schema), files))
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for f, nanos in zip(files, nanos_of):
-        if nanos is not None:
-            groups.setdefault(tuple(nanos), []).append(f)
-    if not groups:
+    bare = _without_columns(spark, files) if files else set()
+    files = [f for f in files if _plain(f) not in bare]
+    if not files:
         return spark.createDataFrame([], raw_schema(name)).withColumn(FILE_PATH, F.lit(None).cast("string"))
-    frames = []
-    for nanos, paths in groups.items():
-        read_schema = T.StructType([T.StructField(f.name, T.LongType() if f.name in nanos else f.dataType, True)
-                                    for f in schema.fields])
-        df = (spark.read.schema(read_schema).parquet(*paths)
-              .select("*", F.col("_metadata.file_name").alias(SOURCE_FILE), F.col("_metadata.file_path").alias(FILE_PATH)))
-        for c in nanos:
-            epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-            df = df.withColumn(c, F.timestamp_add("MICROSECOND", F.expr(f"`{c}` div 1000"), epoch))
-        frames.append(df)
-    return union_batches(*frames)
+    times = [f.name for f in BRONZE_SCHEMAS[name].fields if isinstance(f.dataType, T.TimestampNTZType)]
+    stored_as = T.StructType([T.StructField(f.name, T.LongType() if f.name in times else f.dataType, True)
+                              for f in BRONZE_SCHEMAS[name].fields])
+    return (spark.read.schema(stored_as).parquet(*files)
+            .select("*", F.col("_metadata.file_name").alias(SOURCE_FILE), F.col("_metadata.file_path").alias(FILE_PATH))
+            .withColumns({c: _timestamp(F.col(c)) for c in times}))
 
 
 def read_daily_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
