@@ -19,11 +19,12 @@ a lake.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,12 +117,20 @@ def _states(spark: SparkSession, lake: Lake, names: Iterable[str]) -> DataFrame:
     """The newest manifest row of every date that was ever promoted, open dates included."""
     rows = union_batches(*[read_partitioned(spark, lake.manifest(n), MANIFEST_SCHEMA) for n in names])
     latest = rows.groupBy("dataset", "partition_date").agg(F.max(F.struct("run", "finished", *COUNTS)).alias("m"))
-    return latest.select("dataset", "partition_date", "m.finished", *[f"m.{c}" for c in COUNTS])
+    return latest.select("dataset", "partition_date", "m.run", "m.finished", *[f"m.{c}" for c in COUNTS])
 
 
 def read_audit(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
     """The counts recorded for every complete date with rows: see :func:`retaillake.plans.cleaning.audit_counts`."""
-    return _states(spark, lake, names).where("finished and rows_before > 0").drop("finished")
+    return _states(spark, lake, names).where("finished and rows_before > 0").drop("run", "finished")
+
+
+def read_runs(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
+    """Silver rows of every date, and the number of the run that promoted it; an open date is an error."""
+    states = _states(spark, lake, names)
+    whole = F.when(~F.col("finished"), F.raise_error(F.concat(F.lit("not promoted: "), "dataset", F.lit(" "), "partition_date")))
+    return states.select("dataset", "partition_date", F.coalesce(whole.cast("long"), "run").alias("run"),
+                         F.col("rows_after").alias("rows"))
 
 
 def read_manifest(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASETS) -> DataFrame:
@@ -130,19 +139,33 @@ def read_manifest(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASE
         "dataset", "partition_date", F.col("rows_before").alias("bronze_rows"), F.col("rows_after").alias("silver_rows"))
 
 
+# Jobs of one process may touch the same manifest from several threads, such as that of orders for both of its parents.
+_MANIFESTS = threading.RLock()
+
+
 def _record(spark: SparkSession, lake: Lake, name: str, rows: list[tuple]) -> None:
-    spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
+    with _MANIFESTS:
+        spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
 
 
 def reopen(spark: SparkSession, lake: Lake, name: str, start: dt.date | None = None, end: dt.date | None = None) -> int:
     """Marks the complete dates of ``name`` in ``[start, end]`` as open, and returns the number of this run."""
-    if not path_exists(spark, lake.manifest(name)):
-        return 1
-    last = read_partitioned(spark, lake.manifest(name), MANIFEST_SCHEMA).agg(F.max("run")).first()[0] or 0
-    days = [r[0] for r in between(read_manifest(spark, lake, [name]), start, end).select("partition_date").collect()]
-    if days:
-        _record(spark, lake, name, [(name, d, last + 1, False, *[None] * len(COUNTS)) for d in days])
-    return last + 1
+    with _MANIFESTS:
+        known, run = _known(spark, lake, name)
+        days = [d for d, r in known.items() if r["finished"] and _within(d, start, end)]
+        if days:
+            _record(spark, lake, name, [(name, d, run, False, *[None] * len(COUNTS)) for d in days])
+        return run
+
+
+def _known(spark: SparkSession, lake: Lake, name: str) -> tuple[dict[dt.date, Row], int]:
+    """The newest manifest row of each date of ``name``, and the number of the next run."""
+    known = {r["partition_date"]: r for r in _states(spark, lake, [name]).collect()}
+    return known, max((r["run"] for r in known.values()), default=0) + 1
+
+
+def _within(day: dt.date, start: dt.date | None, end: dt.date | None) -> bool:
+    return (start is None or day >= start) and (end is None or day <= end)
 
 
 def between(rows: DataFrame, start: dt.date | None, end: dt.date | None) -> DataFrame:
@@ -261,13 +284,17 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str, start: dt
     stored; Silver, quarantine and counts are concurrent Spark jobs over them.
     Dates without Bronze rows are emptied first.
     """
-    run = reopen(spark, lake, name, start, end)
     found = between(_batch_dates(raw_of(name)), start, end).groupBy("partition_date").count()
     rows = {r["partition_date"]: r["count"] for r in found.collect()}
-    _clear_dates(spark, lake, name, run, start, end, rows)
-    # Dates are on record before their partitions are, so that none is ever overlooked.
-    if rows:
-        _record(spark, lake, name, [(name, d, run, False, *[None] * len(COUNTS)) for d in rows])
+    with _MANIFESTS:
+        known, run = _known(spark, lake, name)
+        gone = [d for d, r in known.items() if d not in rows and _within(d, start, end) and r["rows_before"] != 0]
+        # Dates are on record before their partitions are, so that none is ever overlooked.
+        if rows or gone:
+            _record(spark, lake, name, [(name, d, run, False, *[None] * len(COUNTS)) for d in [*rows, *gone]])
+    if gone:
+        _clear_dates(spark, lake, name, gone)
+        _record(spark, lake, name, [(name, d, run, True, *[0] * len(COUNTS)) for d in gone])
     for number, days in enumerate(_steps(rows, rows_per_step)):
         checked = stored(flagged_range(spark, raw_of, lake, name, days[0], days[-1]), "checked-rows")
         whole = start is None and number == 0
@@ -286,16 +313,11 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str, start: dt
             for d in days])
 
 
-def _clear_dates(spark: SparkSession, lake: Lake, name: str, run: int, start: dt.date | None, end: dt.date | None,
-                 present: Iterable[dt.date]) -> None:
-    """Empties Silver and quarantine of the dates in ``[start, end]`` that no longer have Bronze rows."""
-    held = between(_states(spark, lake, [name]), start, end).where("rows_before is null or rows_before > 0")
-    gone = sorted({r[0] for r in held.select("partition_date").collect()} - set(present))
-    if gone:
-        folders = [f"{lake.silver(name)}/partition_date={d}" for d in gone]
-        write_empty(spark, dataset(name).typed, [f for f in folders if path_exists(spark, f)])
-        _clear_quarantine(spark, lake, name, gone)
-        _record(spark, lake, name, [(name, d, run, True, *[0] * len(COUNTS)) for d in gone])
+def _clear_dates(spark: SparkSession, lake: Lake, name: str, days: Iterable[dt.date]) -> None:
+    """Empties Silver and quarantine of dates that no longer have Bronze rows."""
+    folders = [f"{lake.silver(name)}/partition_date={d}" for d in days]
+    write_empty(spark, dataset(name).typed, [f for f in folders if path_exists(spark, f)])
+    _clear_quarantine(spark, lake, name, days)
 
 
 def _write_silver(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame, days: list[dt.date],
@@ -417,7 +439,9 @@ def resume_rebuild(spark: SparkSession, raw_of: RawOf, lake: Lake, names: Iterab
     a partial partition at or after it is replaced. A parent's change reaches
     the orders of its date and later. Ends as a full rebuild would.
     """
-    starts = {n: first_incomplete_date(spark, raw_of, lake, n) for n in names}
+    names = list(names)
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        starts = dict(zip(names, pool.map(lambda n: first_incomplete_date(spark, raw_of, lake, n), names), strict=True))
     if "orders" in starts:
         starts["orders"] = min((starts[n] for n in (*PARENTS, "orders") if starts.get(n)), default=None)
     promote_many(spark, raw_of, lake, {n: (s, None) for n, s in starts.items() if s is not None})

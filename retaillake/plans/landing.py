@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,8 +115,14 @@ def load_landing(spark: SparkSession, root: str, lake: Lake, names: Iterable[str
     for name in names:
         if name not in present:
             raise FileNotFoundError(f"no dated file for {name} below {root}")
-    for name in names:
-        load_files(spark, root, files, lake, name, complete=True)
+    load_all(spark, root, files, lake, names, complete=True)
+
+
+def load_all(spark: SparkSession, root: str, files: DataFrame, lake: Lake, names: Iterable[str], complete: bool) -> None:
+    """Loads the files of each dataset as jobs of their own; see :func:`load_files`."""
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        for job in [pool.submit(load_files, spark, root, files, lake, n, complete) for n in names]:
+            job.result()
 
 
 def landed_rows(spark: SparkSession, lake: Lake) -> DataFrame:

@@ -23,7 +23,7 @@ from retaillake.functions.money import is_positive_money
 from retaillake.functions.ordering import nulls_last_fields
 from retaillake.operators.dedupe import survivor_order
 from retaillake.plans.lake import Lake, resume_rebuild, store_raw_of
-from retaillake.plans.landing import LISTING_SCHEMA, dated_files, load_files
+from retaillake.plans.landing import LISTING_SCHEMA, dated_files, load_all
 from retaillake.schemas import BRONZE_SCHEMAS, DATASETS, dataset
 from retaillake.sources.bronze import SOURCE_FILE, dated, typed
 
@@ -186,8 +186,7 @@ def run_promotion(spark: SparkSession, root: str, lake: Lake, checkpoint: str, n
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         files = dated_files(session, root, batch)
-        for name in names:
-            load_files(session, root, files, lake, name, complete=False)
+        load_all(session, root, files, lake, names, complete=False)
         resume_rebuild(session, store_raw_of(session, lake), lake, names)
 
     return _run(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
