@@ -28,3 +28,15 @@ pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)
 SELECT product_a, product_b, customers,
   customers * (SELECT count(DISTINCT customer_id) FROM baskets)::DOUBLE / (a.n * b.n) AS lift
 FROM pairs JOIN buyers a ON product_a = a.product_id JOIN buyers b ON product_b = b.product_id"""
+
+UNPAID_ORDERS_SQL = silver_ctes(("customers", "products", "orders", "payments")) + """
+SELECT order_id, customer_id, partition_date, total_amount FROM silver_orders o
+WHERE partition_date + 2 < (SELECT max(partition_date) FROM payments_std)
+  AND NOT EXISTS (FROM silver_payments p WHERE p.order_id = o.order_id AND p.partition_date <= o.partition_date + 2)"""
+
+PURCHASE_SPELLS_SQL = COP + """SELECT customer_id, min(order_date) AS first_date, max(order_date) AS last_date,
+  count(*) AS orders, sum(total_amount)::DECIMAL(22,2) AS spent
+FROM (SELECT *, count(*) FILTER (new) OVER (PARTITION BY customer_id ORDER BY order_date) AS spell
+  FROM (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) > 7 AS new
+    FROM silver_orders WHERE order_date IS NOT NULL))
+GROUP BY customer_id, spell"""
