@@ -23,6 +23,10 @@ from retaillake.llm.tables import fresh, read, stored
 
 WEIGHTS = (1, 2, 3)
 MAX_REPEATS = 3
+#: Share of a source's target that may be left when filling ends.
+NEAR = 0.001
+#: A fill takes the documents between two places whose size is within what was left.
+FILLS = "fills array<struct<after: long, last: long, most: double>>"
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -53,14 +57,18 @@ def _place() -> F.Column:
     return hash_key(F.lit("mix"), "doc_id", "text")
 
 
+def _words() -> F.Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """doc_id, source, place and size (words) of every document."""
     return docs.select("doc_id", F.col("source").cast("string").alias("source"), _place().alias("place"),
-                       F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+                       _words().alias("size"))
 
 
 def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """One row per source: source_size, target, whole passes, and the places taken once more.
+    """One row per source: source_size, target, whole passes, and the ranges of places taken once more.
 
     ``sizes`` has the columns of :func:`measured`. Only the sources' totals
     come to the driver, one row per source.
@@ -69,35 +77,54 @@ def plan_mix(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats
     totals = {r.source: r.n for r in sizes.groupBy("source").agg(F.sum("size").alias("n")).collect()}
     by_source = dict(zip(sorted(totals, key=_code_point_order), cycle(weights), strict=False))
     targets = fill_targets(totals, by_source, sum(totals.values()), max_repeats)
-    rows = [(s, totals[s], targets[s], int(targets[s] // totals[s]) if totals[s] else 0,
-             targets[s] % totals[s] if totals[s] else 0.0) for s in by_source]
-    budgets = spark.createDataFrame(
-        rows, "mix_source string, source_size long, target double, passes int, rest double")
-    # The last, partial pass takes documents in order while they fit. What is then left of the
-    # budget goes to the one further document whose size comes closest to it.
-    rest = (with_total_before(sizes, "source", "place", "size", "before")
-            .join(F.broadcast(budgets), F.col("source").eqNullSafe(F.col("mix_source")))
-            .select("mix_source", "place", "size", "rest", (F.col("before") + F.col("size")).alias("upto")))
-    fits = F.col("upto") <= F.col("rest")
-    cuts = rest.groupBy(F.col("mix_source").alias("cut_source")).agg(
-        F.coalesce(F.max(F.when(fits, F.col("place"))), F.lit(-1)).alias("last_place"),
-        (F.max("rest") - F.coalesce(F.max(F.when(fits, F.col("upto"))), F.lit(0))).alias("left"))
+    passes = {s: int(targets[s] // totals[s]) if totals[s] else 0 for s in totals}
+    left = {s: targets[s] - passes[s] * totals[s] for s in totals}
+    fills: dict[str | None, list[tuple]] = {s: [] for s in totals}
+    after = {s: -1 for s in totals if left[s] > 0}
+    while after:
+        # Documents behind the last cut that still fit, taken in order while their sum does.
+        limits = spark.createDataFrame([(s, after[s], left[s], passes[s], fills[s]) for s in after],
+                                       f"mix_source string, after long, most double, passes int, {FILLS}")
+        fitting = (sizes.where("size > 0").join(F.broadcast(limits), F.col("source").eqNullSafe(F.col("mix_source")))
+                   .where((F.col("place") > F.col("after")) & (F.col("size") <= F.col("most")) & (_times() < max_repeats))
+                   .select("source", "place", "size", "most"))
+        upto = F.col("before") + F.col("size")
+        cuts = {c.source: c for c in with_total_before(fitting, "source", "place", "size", "before")
+                .where(upto <= F.col("most")).groupBy("source")
+                .agg(F.max("place").alias("last"), F.max(upto).alias("taken")).collect()}
+        for s in list(after):
+            if s in cuts:
+                fills[s].append((after[s], cuts[s].last, left[s]))
+                after[s], left[s] = cuts[s].last, left[s] - cuts[s].taken
+            if (s not in cuts and after[s] == -1) or left[s] <= NEAR * targets[s]:
+                del after[s]
+            elif s not in cuts:
+                after[s] = -1
+    plan = spark.createDataFrame(
+        [(s, totals[s], targets[s], passes[s], left[s], fills[s]) for s in totals],
+        f"mix_source string, source_size long, target double, passes int, left double, {FILLS}")
+    # What is then left of the budget goes to the one further document whose size comes closest to it.
     miss = F.abs(F.col("size") - F.col("left"))
-    extra = (rest.join(F.broadcast(cuts), F.col("mix_source").eqNullSafe(F.col("cut_source")))
-             .where((F.col("place") > F.col("last_place")) & (miss < F.col("left")))
-             .groupBy(F.col("cut_source").alias("extra_source"))
+    extra = (sizes.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("mix_source")))
+             .where((_times() < max_repeats) & (miss < F.col("left"))).groupBy(F.col("source").alias("extra_source"))
              .agg(F.min(F.struct(miss.alias("miss"), "place"))["place"].alias("extra_place")))
-    return stored(
-        budgets.join(cuts, F.col("mix_source").eqNullSafe(F.col("cut_source")))
-        .join(extra, F.col("mix_source").eqNullSafe(F.col("extra_source")), "left")
-        .select("mix_source", "source_size", "target", "passes", "last_place",
-                F.coalesce("extra_place", F.lit(-1)).alias("extra_place")), "mix-plan")
+    return stored(plan.join(extra, F.col("mix_source").eqNullSafe(F.col("extra_source")), "left").select(
+        "mix_source", "source_size", "target", "passes", "fills",
+        F.coalesce("extra_place", F.lit(-1)).alias("extra_place")), "mix-plan")
+
+
+def _times() -> F.Column:
+    """Whole passes, and fills that took the document; one without words is taken by one fill at most."""
+    fills = F.size(F.filter("fills", lambda f: (F.col("place") > f["after"]) & (F.col("place") <= f["last"])
+                            & (F.col("size") <= f["most"])))
+    return F.col("passes") + F.when(F.col("size") > 0, fills).otherwise(F.least(fills, F.lit(1)))
 
 
-def _with_repeats(rows: DataFrame, plan: DataFrame, source: F.Column, place: F.Column, name: str) -> DataFrame:
-    again = (place <= F.col("last_place")) | (place == F.col("extra_place"))
-    repeats = F.col("passes") + again.cast("int")
-    return rows.join(F.broadcast(plan), source.eqNullSafe(F.col("mix_source"))).withColumn(name, repeats)
+def _with_repeats(rows: DataFrame, plan: DataFrame, name: str) -> DataFrame:
+    """Adds how often the mix takes each of ``rows``, which have source, place and size."""
+    extra = (F.col("place") == F.col("extra_place")).cast("int")
+    return rows.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("mix_source"))).withColumn(
+        name, _times() + extra)
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -105,8 +132,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
     plan = plan_mix(stored(measured(docs), "mix-sizes"), weights, max_repeats)
     row, = fresh(plan, "row")
     packed = docs.select(F.struct(*docs.columns).alias(row), F.col("source").cast("string").alias("source"),
-                         _place().alias("place"))
-    taken = _with_repeats(packed, plan, F.col("source"), F.col("place"), "repeats").where("repeats > 0")
+                         _place().alias("place"), _words().alias("size"))
+    taken = _with_repeats(packed, plan, "repeats").where("repeats > 0")
     return (taken.select(row, F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("copy"))
             .select(*[F.col(row)[c].alias(c) for c in docs.columns]))
 
@@ -114,6 +141,6 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repeats: int
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its source's target and the words that the mix takes from it."""
     sizes = stored(measured(read(spark, folder, "documents")), "mix-sizes")
-    return (_with_repeats(sizes, plan_mix(sizes), F.col("source"), F.col("place"), "repeats")
+    return (_with_repeats(sizes, plan_mix(sizes), "repeats")
             .select("doc_id", "size", "source_size", "target",
                     (F.col("size") * F.col("repeats")).alias("taken"), "source", "repeats"))

@@ -6,8 +6,9 @@ by narrowing a range of sort keys: each pass sums the bytes in a few thousand
 parts of the range and keeps the part that holds the median, so no pass sorts
 or gathers documents. The finished tree is one nested condition per row.
 
-Ties in a dimension are ordered by the text's hash and then by the document's,
-so equal texts share a shard unless their group is too heavy to stay whole.
+Ties in a dimension are ordered by the text's hash and then by the document's, and
+copies in several languages count for the first of them. So equal texts share a
+shard, unless they weigh more than :data:`WHOLE_SHARE` of one.
 Null texts have no bytes, null dimensions count as 0, and an empty table has no
 shards.
 """
@@ -27,6 +28,8 @@ SHARDS = 16
 DIM_BITS, TEXT_BITS, DOC_BITS = 18, 20, 12
 #: Bits by which each pass narrows the range that holds a median.
 PASS_BITS = 13
+#: Equal texts up to this share of a shard's bytes are never split.
+WHOLE_SHARE = 0.25
 
 
 @dataclass
@@ -91,7 +94,9 @@ def _cuts(rows: DataFrame, root: Node, spans: dict, nodes: dict[int, Node],
                     break
                 at += size
             start = low[n] + part_no * 2 ** step
-            if size <= tolerance * widest[n][1] or step == 0:
+            # From this step on, a part of the range is a single text with all of its copies.
+            whole = WHOLE_SHARE * widest[n][1] / nodes[n].leaves if step == DOC_BITS else 0
+            if size <= max(tolerance * widest[n][1] / nodes[n].leaves, whole) or step == 0:
                 # The part that holds the median goes whole to the side where it does less harm.
                 cuts[n] = start if goal[n] - at < at + size - goal[n] else start + 2 ** step
             low[n], before[n] = start, at
@@ -139,9 +144,18 @@ def measured(docs: DataFrame) -> DataFrame:
                        F.log2(size).alias("length"))
 
 
+def with_one_language(rows: DataFrame) -> DataFrame:
+    """``rows`` with the same ``language`` for all copies of a text; only texts that have several are joined."""
+    text = F.shiftright("tie", DOC_BITS).alias("text")
+    mixed = (rows.groupBy(text, "text_crc32", "size").agg(F.min("language").alias("first"), F.max("language").alias("last"))
+             .where("first != last").select("text", "text_crc32", "size", "first"))
+    return (rows.withColumn("text", text).join(mixed, ["text", "text_crc32", "size"], "left")
+            .withColumn("language", F.coalesce("first", "language")).drop("text", "first"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 16 shards of near-equal bytes, split by language and length."""
-    rows = stored(measured(read(spark, folder, "documents")), "shard-sizes")
+    rows = stored(with_one_language(stored(measured(read(spark, folder, "documents")), "sizes")), "shard-sizes")
     total = rows.agg(F.sum("size")).first()[0] or SHARDS
     return shard(rows, ["language", "length"], total / SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),

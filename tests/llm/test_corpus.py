@@ -223,3 +223,27 @@ def test_piece_columns(clashing, no_docs):
     marks = ["a▁ b", "▁▁ x", " ▁\n ▁", "x  \n\n  y "]
     ids, agreed = pieces.codec(path).encode(marks)
     assert [list(struct.unpack(f"<{len(x) // 4}I", x)) for x in ids] == whole.encode(marks)
+
+
+def test_long_documents_do_not_stop_the_fill(spark):
+    draw = random.Random(8)
+    rows = [(i, "w " * draw.randint(1, 20), "ab"[i % 2]) for i in range(2000)] + [(5000 + i, "w " * 5000, "a") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes = mixing.measured(docs)
+    plan = {r.mix_source: r for r in mixing.plan_mix(sizes).collect()}
+    taken = Counter()
+    for r in mixing.mix(docs).collect():
+        taken[r.source] += len(r.text) // 2
+    assert all(abs(taken[s] - plan[s].target) <= max(20, 0.001 * plan[s].target) for s in "ab")
+    assert max(Counter(r.doc_id for r in mixing.mix(docs).collect()).values()) <= 3
+
+
+def test_equal_texts_share_a_shard_whatever_their_language(spark):
+    rows = [(i, "x" * (i * 7919 % 900), ("en", "de", None)[i % 3]) for i in range(3000)]
+    rows += [(3000 + i, f"text {i // 5} " * 40, ("en", "de", "fr", None)[i % 4]) for i in range(200)]
+    table = sharding.with_one_language(sharding.measured(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    total = table.agg(F.sum("size")).first()[0]
+    shards = defaultdict(set)
+    for r in sharding.shard(table, ["language", "length"], total / 16).collect():
+        shards[rows[r.doc_id][1]].add(r.shard)
+    assert all(len(s) == 1 for s in shards.values())
