@@ -7,6 +7,8 @@ import pytest
 from compare import diff, duck
 from retaillake.plans import bronze_reports as B
 from retaillake.plans import bronze_reports_sql as BSQL
+from retaillake.plans import sales_reports as P
+from retaillake.plans import sales_reports_sql as PSQL
 from retaillake.plans import silver as S
 from retaillake.plans import silver_reports as R
 from retaillake.plans import silver_reports_sql as RSQL
@@ -50,6 +52,9 @@ CASES = {
     "daily_category_revenue": (R.daily_category_revenue, RSQL.DAILY_CATEGORY_REVENUE_SQL),
     "refund_totals_by_reason": (R.refund_totals_by_reason, RSQL.REFUND_TOTALS_BY_REASON_SQL),
     "customer_repeat_purchase_rate": (R.customer_repeat_purchase_rate, RSQL.CUSTOMER_REPEAT_PURCHASE_RATE_SQL),
+    "order_price_as_of": (P.order_price_as_of, PSQL.ORDER_PRICE_AS_OF_SQL),
+    "sales_cube": (P.sales_cube, PSQL.SALES_CUBE_SQL),
+    "products_bought_together": (P.products_bought_together, PSQL.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "order_settlement": (R.order_settlement, RSQL.ORDER_SETTLEMENT_SQL),
     "product_stock_runout": (R.product_stock_runout, RSQL.PRODUCT_STOCK_RUNOUT_SQL),
     "order_status_history": (S.order_status_history, SSQL.ORDER_STATUS_HISTORY_SQL),
