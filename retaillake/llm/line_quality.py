@@ -213,7 +213,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> LineField:
     sample = (labels.where("quality in (0, 1)").select("doc_id", "quality").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(SAMPLE_DOCS))
     text = F.coalesce("text", F.lit(""))
-    chosen = (docs.join(F.broadcast(sample), "doc_id")
+    chosen = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
               .where((F.octet_length(text) <= SAMPLE_BYTES)
                      & (F.length(text) - F.length(F.translate(text, "\n", "")) < SAMPLE_LINES))
               .select("doc_id", "quality", "text"))

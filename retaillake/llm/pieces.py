@@ -4,7 +4,7 @@ The model file is a protobuf message. Its pieces, scores and normaliser become a
 tokenizers pipeline: the compiled character map, the marker for spaces, a unigram
 model or the merges of a BPE model, and bytes for unknown characters. Every
 distinct word is also encoded by the sentencepiece library; where the two differ,
-its ids count and the document is marked, so results always equal SentencePiece's.
+the document is marked.
 
 Null texts count as empty and have no ids. Decoding gives back the normalised text.
 """
@@ -30,8 +30,8 @@ SPACE = "▁"
 #: Kinds of pieces and of models in the file.
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-#: Words that a worker remembers; two libraries and a model take memory beside them.
-MAX_WORDS = 200_000
+#: Bytes of words and ids that a worker remembers; two libraries and a model take memory beside them.
+MAX_BYTES = 50 << 20
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -136,7 +136,7 @@ class PieceCodec:
         # No piece holds a space after another character, nor a line end: words can be encoded alone.
         self.by_word = (self.model.byte_fallback and not self.model.char_map and not self.model.single_spaces
                         and not any("\n" in p or SPACE in p.lstrip(SPACE) for p in normal))
-        self.words = WordCache(self._encode_new, MAX_WORDS)
+        self.words = WordCache(self._encode_new, MAX_BYTES)
         self.odd: set[str] = set()
         self.bytes = [bytes([int(p[3:-1], 16)]) if kind == BYTE else
                       b"" if kind == CONTROL else " ⁇ ".encode() if kind == UNKNOWN else
@@ -144,6 +144,8 @@ class PieceCodec:
 
     def _encode_new(self, words: list[str]) -> Iterator[bytes]:
         """Ids of new words, compared with those of the sentencepiece library."""
+        if not self.words.known:
+            self.odd = set()
         marked = [w.replace(" ", SPACE) for w in words]
         made = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
         if self.by_word:
@@ -153,7 +155,7 @@ class PieceCodec:
         else:
             right = self.judge.encode([w.removeprefix(SPACE).replace(SPACE, " ") for w in words], num_threads=1)
         self.odd |= {w for w, a, b in zip(words, made, right, strict=True) if a != b}
-        return map(packed, right)
+        return map(packed, made)
 
     def encode(self, texts: list[str | None]) -> tuple[list[bytes], list[bool]]:
         """Ids of each text, as 32-bit integers, and whether both libraries agree on them."""

@@ -142,11 +142,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     group = F.coalesce("component_id", "print")
     kept = groups.groupBy(group.alias("group")).agg(F.min(place).alias("kept"))
+    text_hash, gone_id, gone_hash = fresh(docs, "text_hash", "gone_id", "gone_hash")
     others = (groups.select(group.alias("group"), place.alias("place")).join(kept, "group").where("place != kept")
-              .select(F.col("place.doc_id").alias("gone_id"), F.col("place.text_hash").alias("gone_hash")).distinct())
-    text_hash, = fresh(docs, "text_hash")
+              .select(F.col("place.doc_id").alias(gone_id), F.col("place.text_hash").alias(gone_hash)).distinct())
     return (docs.withColumn(text_hash, F.xxhash64("text"))
-            .join(others, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col(text_hash) == F.col("gone_hash")),
+            .join(others, F.col("doc_id").eqNullSafe(F.col(gone_id)) & (F.col(text_hash) == F.col(gone_hash)),
                   "left_anti").select(*docs.columns))
 
 

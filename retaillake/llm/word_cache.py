@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import sys
 from array import array
 from collections.abc import Callable, Iterable
 
-#: Words that a cache holds before it starts afresh, some 200 MB; results don't depend on it.
-MAX_WORDS = 1_000_000
+#: Bytes that a cache holds before it starts afresh, and those of a word's place in it; results don't depend on them.
+MAX_BYTES, PLACE_BYTES = 200 << 20, 100
 
 
 def packed(ids: Iterable[int]) -> bytes:
@@ -20,13 +21,15 @@ class WordCache:
     Right only for words that a tokenizer treats alike wherever they stand.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = MAX_WORDS):
-        self.encode, self.limit, self.known = encode, limit, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = MAX_BYTES):
+        self.encode, self.limit, self.known, self.bytes = encode, limit, {}, 0
 
     def ids(self, texts: list[list[str]]) -> list[bytes]:
         """The packed ids of each text, given as a list of words."""
-        if len(self.known) > self.limit:
-            self.known = {}
+        if self.bytes > self.limit:
+            self.known, self.bytes = {}, 0
         new = list(set().union(*texts) - self.known.keys())
-        self.known.update(zip(new, self.encode(new), strict=True))
+        for word, ids in zip(new, self.encode(new), strict=True):
+            self.known[word] = ids
+            self.bytes += sys.getsizeof(word) + sys.getsizeof(ids) + PLACE_BYTES
         return [b"".join(map(self.known.__getitem__, words)) for words in texts]

@@ -31,5 +31,6 @@ def clashing(docs):
     """The documents with more columns, named as the operators name theirs."""
     from pyspark.sql import functions as F
 
-    names = ["digest", "salt", "row", "rank", "key", "score", "Text_Hash", "repeats", "doc", "place", "size", "ids"]
+    names = ["digest", "salt", "row", "rank", "key", "score", "Text_Hash", "repeats", "doc", "place", "size", "ids",
+             "quality", "gone_id"]
     return docs.select("*", *[F.lit(i).alias(n) for i, n in enumerate(names)])

@@ -247,3 +247,38 @@ def test_equal_texts_share_a_shard_whatever_their_language(spark):
     for r in sharding.shard(table, ["language", "length"], total / 16).collect():
         shards[rows[r.doc_id][1]].add(r.shard)
     assert all(len(s) == 1 for s in shards.values())
+
+
+def test_word_cache_forgets_by_bytes_and_keeps_its_ids():
+    from retaillake.llm.word_cache import WordCache, packed
+
+    cache = WordCache(lambda words: [packed(map(ord, w)) for w in words], limit=100_000)
+    for i in range(50):
+        # Lines without spaces, made up for the test: each is one long word.
+        lines = [chr(0x4E00 + i) * 200 + str(j) for j in range(20)]
+        assert cache.ids([[w, w] for w in lines]) == [packed(map(ord, w + w)) for w in lines]
+        assert sum(map(len, cache.known.values())) < 150_000
+
+
+def test_ids_come_from_the_rebuilt_tokenizer_and_differences_are_marked(monkeypatch):
+    codec = pieces.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    good, _ = codec.encode(["The cat", "sat"])
+    broken = pieces.PieceCodec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+    class Judge:
+        def encode(self, texts, **_):
+            return [5] if isinstance(texts, str) else [[5, 7] if "sat" in t else [5, *good_ids[t]] for t in texts]
+
+    good_ids = {"\n The": codec.judge.encode("The"), "\n cat": codec.judge.encode("cat")}
+    monkeypatch.setattr(broken, "judge", Judge())
+    assert broken.encode(["The cat", "sat"]) == (good, [True, False])
+
+
+def test_all_stages_take_columns_with_their_own_names(spark, clashing):
+    from retaillake.llm import exact_dedup, mixing, simhash
+
+    labels = spark.createDataFrame([(1, 1), (8, 0)], "doc_id long, quality int")
+    scored = line_quality.with_quality(clashing, line_quality.learn(clashing, labels))
+    kept = simhash.drop_near_duplicates(exact_dedup.drop_duplicates(scored.select(*clashing.columns)))
+    assert kept.columns == clashing.columns and kept.count() == kept.select("text").distinct().count()
+    assert set(clashing.columns) <= set(mixing.mix(kept).columns)
