@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from retaillake.plans.silver_sql import _order_by, canonical_sql, silver_ctes, title_sql
+from retaillake.plans.silver_sql import ORDERS_PER_DATE, _order_by, canonical_sql, silver_ctes, title_sql
 from retaillake.schemas import CATEGORIES
 
 COP = silver_ctes(("customers", "products", "orders"))
@@ -40,3 +40,29 @@ FROM (SELECT *, count(*) FILTER (new) OVER (PARTITION BY customer_id ORDER BY or
   FROM (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) > 7 AS new
     FROM silver_orders WHERE order_date IS NOT NULL))
 GROUP BY customer_id, spell"""
+
+
+# Orders still under way at the end of the day on which they were due.
+STUCK_ORDERS_SQL = ORDERS_PER_DATE + """due AS (
+  SELECT order_id, partition_date + estimated_delivery_days::INTEGER AS due_date
+  FROM silver_orders WHERE estimated_delivery_days >= 0)
+SELECT d.order_id, due_date, order_status
+FROM due d ASOF JOIN per_date p ON d.order_id = p.order_id AND d.due_date >= p.partition_date
+WHERE due_date < (SELECT max(partition_date) FROM orders_std)
+  AND coalesce(order_status NOT IN ('Delivered', 'Cancelled'), true)"""
+
+# The median of the same weekday in the eight weeks known before the forecast.
+DEMAND_FORECAST_SQL = COP + f""", sold AS MATERIALIZED (
+  SELECT {canonical_sql('category', CATEGORIES)} AS category, partition_date AS day, sum(quantity) AS units
+  FROM silver_orders GROUP BY ALL),
+days AS (SELECT g.category, g.day::DATE AS day, coalesce(units, 0)::BIGINT AS units, last
+  FROM (SELECT unnest({list(CATEGORIES)}) AS category, day, last
+        FROM (SELECT last, unnest(generate_series(first, last + 14, INTERVAL 1 DAY)) AS day
+              FROM (SELECT min(day) AS first, max(day) AS last FROM sold))) g
+  LEFT JOIN sold USING (category, day))
+SELECT t.category, t.day AS forecast_date, CASE WHEN t.day <= t.last THEN t.units END AS units,
+  coalesce((SELECT median(p.units) FROM days p
+            WHERE p.category = t.category AND (t.day - p.day) % 7 = 0
+              AND p.day <= CASE WHEN t.day > t.last THEN t.last ELSE t.last - 14 END
+              AND p.day > CASE WHEN t.day > t.last THEN t.last ELSE t.last - 14 END - 56), 0)::DOUBLE AS forecast_units
+FROM days t WHERE t.day > t.last - 14"""

@@ -7,6 +7,7 @@ import pytest
 from compare import diff, duck
 from retaillake.plans import bronze_reports as B
 from retaillake.plans import bronze_reports_sql as BSQL
+from retaillake.plans import demand
 from retaillake.plans import sales_reports as P
 from retaillake.plans import sales_reports_sql as PSQL
 from retaillake.plans import silver as S
@@ -52,6 +53,7 @@ CASES = {
     "daily_category_revenue": (R.daily_category_revenue, RSQL.DAILY_CATEGORY_REVENUE_SQL),
     "refund_totals_by_reason": (R.refund_totals_by_reason, RSQL.REFUND_TOTALS_BY_REASON_SQL),
     "customer_repeat_purchase_rate": (R.customer_repeat_purchase_rate, RSQL.CUSTOMER_REPEAT_PURCHASE_RATE_SQL),
+    "category_demand_forecast": (demand.category_demand_forecast, PSQL.DEMAND_FORECAST_SQL),
     "order_price_as_of": (P.order_price_as_of, PSQL.ORDER_PRICE_AS_OF_SQL),
     "sales_cube": (P.sales_cube, PSQL.SALES_CUBE_SQL),
     "products_bought_together": (P.products_bought_together, PSQL.PRODUCTS_BOUGHT_TOGETHER_SQL),
