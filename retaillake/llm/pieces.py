@@ -31,7 +31,9 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Bytes of words and ids that a worker remembers; two libraries and a model take memory beside them.
-MAX_BYTES = 50 << 20
+MAX_BYTES = 30 << 20
+#: New words encoded together: what the libraries return for a word takes far more memory than its ids.
+WORDS_AT_ONCE = 4000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -146,6 +148,10 @@ class PieceCodec:
         """Ids of new words, compared with those of the sentencepiece library."""
         if not self.words.known:
             self.odd = set()
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            yield from self._compared(words[i:i + WORDS_AT_ONCE])
+
+    def _compared(self, words: list[str]) -> Iterator[bytes]:
         marked = [w.replace(" ", SPACE) for w in words]
         made = [e.ids for e in self.tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
         if self.by_word:
