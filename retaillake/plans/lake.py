@@ -23,6 +23,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -140,17 +141,21 @@ def read_manifest(spark: SparkSession, lake: Lake, names: Iterable[str] = DATASE
 
 
 # Jobs of one process may touch the same manifest from several threads, such as that of orders for both of its parents.
-_MANIFESTS = threading.RLock()
+_MANIFESTS: dict[str, threading.RLock] = {}
+
+
+def _manifest_lock(lake: Lake, name: str) -> threading.RLock:
+    return _MANIFESTS.setdefault(lake.manifest(name), threading.RLock())
 
 
 def _record(spark: SparkSession, lake: Lake, name: str, rows: list[tuple]) -> None:
-    with _MANIFESTS:
+    with _manifest_lock(lake, name):
         spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(lake.manifest(name))
 
 
 def reopen(spark: SparkSession, lake: Lake, name: str, start: dt.date | None = None, end: dt.date | None = None) -> int:
     """Marks the complete dates of ``name`` in ``[start, end]`` as open, and returns the number of this run."""
-    with _MANIFESTS:
+    with _manifest_lock(lake, name):
         known, run = _known(spark, lake, name)
         days = [d for d, r in known.items() if r["finished"] and _within(d, start, end)]
         if days:
@@ -286,7 +291,7 @@ def promote(spark: SparkSession, raw_of: RawOf, lake: Lake, name: str, start: dt
     """
     found = between(_batch_dates(raw_of(name)), start, end).groupBy("partition_date").count()
     rows = {r["partition_date"]: r["count"] for r in found.collect()}
-    with _MANIFESTS:
+    with _manifest_lock(lake, name):
         known, run = _known(spark, lake, name)
         gone = [d for d, r in known.items() if d not in rows and _within(d, start, end) and r["rows_before"] != 0]
         # Dates are on record before their partitions are, so that none is ever overlooked.
@@ -343,7 +348,9 @@ def _write_silver(spark: SparkSession, lake: Lake, name: str, flagged: DataFrame
                 [f"{lake.silver(name)}/partition_date={d}" for d in days if d not in with_rows])
     if not with_rows:
         return {}
-    written = read_silver(spark, lake, name).where(F.col("partition_date").isin(with_rows))
+    # Only the folders just written are listed, not all dates of the lake.
+    written = spark.read.schema(silver_schema(name)).option("basePath", lake.silver(name)).parquet(
+        *[f"{lake.silver(name)}/partition_date={d}" for d in with_rows])
     return {r["partition_date"]: r["count"] for r in written.groupBy("partition_date").count().collect()}
 
 
@@ -379,17 +386,22 @@ def promote_many(spark: SparkSession, raw_of: RawOf, lake: Lake,
     from driver threads, so their fixed per-job costs overlap and the
     scheduler fills the cluster with all of their tasks; orders follow once
     customers and products are written. Orders from the first date of their
-    parents on are reopened before a parent changes.
+    parents on are reopened before a parent changes. Bronze is listed once per
+    dataset, as it doesn't change meanwhile.
     """
+    raw_of = cache(raw_of)
     starts = [ranges[n][0] for n in PARENTS if n in ranges]
     if starts:
         reopen(spark, lake, "orders", None if None in starts else min(starts))
-    first = [n for n in INDEPENDENT if n in ranges]
     with ThreadPoolExecutor(max_workers=len(INDEPENDENT)) as pool:
-        for f in [pool.submit(promote, spark, raw_of, lake, n, *ranges[n], quarantine) for n in first]:
-            f.result()
-    if "orders" in ranges:
-        promote(spark, raw_of, lake, "orders", *ranges["orders"], quarantine)
+        jobs = {n: pool.submit(promote, spark, raw_of, lake, n, *ranges[n], quarantine) for n in INDEPENDENT if n in ranges}
+        for n in PARENTS:
+            if n in jobs:
+                jobs[n].result()
+        if "orders" in ranges:
+            promote(spark, raw_of, lake, "orders", *ranges["orders"], quarantine)
+        for job in jobs.values():
+            job.result()
 
 
 def rebuild_history(spark: SparkSession, raw_of: RawOf, lake: Lake) -> DataFrame:
@@ -439,7 +451,7 @@ def resume_rebuild(spark: SparkSession, raw_of: RawOf, lake: Lake, names: Iterab
     a partial partition at or after it is replaced. A parent's change reaches
     the orders of its date and later. Ends as a full rebuild would.
     """
-    names = list(names)
+    names, raw_of = list(names), cache(raw_of)
     with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
         starts = dict(zip(names, pool.map(lambda n: first_incomplete_date(spark, raw_of, lake, n), names), strict=True))
     if "orders" in starts:
