@@ -26,6 +26,8 @@ from retaillake.llm.text_batches import prepare_workers
 
 #: Components in one shard of vectors and in one block of queries.
 SHARD_SIZE, QUERY_SIZE = 1 << 19, 1 << 16
+#: Query blocks that meet a shard in one group; more queries make more groups, not longer ones.
+GROUP_BLOCKS = 64
 #: Terms probed at a time, and the share of all bounds that essential terms have.
 PROBE, ESSENTIAL = 8, 0.6
 _LONG = 2 ** 63 - 1
@@ -105,16 +107,19 @@ def best_of_shard(queries: np.ndarray, query_ids: np.ndarray, shard: np.ndarray,
             yield own, int(ids[rows[i]]), max(-_LONG - 1, min(_LONG, int(score[i])))
 
 
-def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+def top_k(queries: DataFrame, vectors: DataFrame, k: int, group_blocks: int = GROUP_BLOCKS) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product for each of ``queries``, except itself.
 
-    Both have vec_id and vector. Returns query_id, rank, vec_id and score. Blocks of
-    queries meet every shard once; no shard or block grows with the tables.
+    Both have vec_id and vector. Returns query_id, rank, vec_id and score; without
+    queries or vectors there are no rows. Blocks of queries meet every shard once, a
+    bounded number of them together; no shard, block or group grows with the tables.
     """
     shards = stored(_blocks(vectors, SHARD_SIZE), "vector-shards")
-    cells = max(1, shards.count())
-    placed = shards.withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(cells)))
-    asked = (stored(_blocks(queries, QUERY_SIZE), "query-blocks").toDF("query_ids", "queries", "query_width")
+    blocks = stored(_blocks(queries, QUERY_SIZE), "query-blocks").toDF("query_ids", "queries", "query_width")
+    cells, groups = max(1, shards.count()), -(-blocks.count() // group_blocks) or 1
+    placed = (shards.withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(cells)))
+              .withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))))
+    asked = (blocks.withColumn("group", F.pmod(F.xxhash64("query_ids"), F.lit(groups)))
              .withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(cells - 1)))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +133,7 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                     [pa.array(x, pa.int64()) for x in (zip(*found, strict=True) if found else ([], [], []))],
                     names=["query_id", "vec_id", "score"])
 
-    found = asked.join(placed, "cell").drop("cell").mapInArrow(
+    found = asked.join(placed, ["cell", "group"]).drop("cell", "group").mapInArrow(
         run, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

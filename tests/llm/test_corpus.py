@@ -136,6 +136,9 @@ def test_search_equals_brute_force(spark, monkeypatch):
         want |= {(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)}
     queries = vectors.where("vec_id % 20 = 0 and vec_id < 200")
     assert {tuple(r) for r in top_k.top_k(queries, vectors, 5).collect()} == want
+    monkeypatch.setattr(top_k, "QUERY_SIZE", 13)
+    grouped = top_k.top_k(queries, vectors, 5, group_blocks=2)
+    assert {tuple(r) for r in grouped.collect()} == want
     assert top_k.top_k(queries, vectors.where("false"), 5).count() == 0
 
 
