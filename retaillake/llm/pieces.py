@@ -34,6 +34,8 @@ UNIGRAM, BPE = 1, 2
 MAX_BYTES = 30 << 20
 #: New words encoded together: what the libraries return for a word takes far more memory than its ids.
 WORDS_AT_ONCE = 4000
+#: Bytes of text split into words together; as separate strings, words take some ten times their text's memory.
+CHUNK_BYTES = 1 << 20
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -195,7 +197,8 @@ def with_pieces(docs: DataFrame, model: str, drop_text: bool = False) -> DataFra
         back = [codec(model).decode(x) == (t or "") for x, t in zip(ids, texts, strict=True)]
         return flat, sizes, parity, back
 
-    return with_text_columns(docs, run, "ids array<int>, n_tokens int, parity boolean, round_trip boolean", drop_text)
+    return with_text_columns(docs, run, "ids array<int>, n_tokens int, parity boolean, round_trip boolean", drop_text,
+                             CHUNK_BYTES)
 
 
 def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

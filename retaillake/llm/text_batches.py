@@ -48,11 +48,11 @@ def prepare_workers(df: DataFrame) -> None:
 
 
 def with_text_columns(df: DataFrame, function: Callable[[list[str | None]], Sequence], schema: str,
-                      drop_text: bool = False) -> DataFrame:
+                      drop_text: bool = False, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Adds columns that ``function`` computes from ``text``.
 
     ``function`` takes a list of texts and returns one list or array for each
-    field of ``schema``. Texts come in chunks of :data:`CHUNK_BYTES`, so memory
+    field of ``schema``. Texts come in chunks of ``chunk_bytes``, so memory
     doesn't grow with the size of a partition. A new column whose name is taken
     gets underscores in front; see :func:`retaillake.llm.tables.fresh`.
     """
@@ -68,7 +68,7 @@ def with_text_columns(df: DataFrame, function: Callable[[list[str | None]], Sequ
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrow = {"double": pa.float64(), "bigint": pa.int64(), "int": pa.int32(), "string": pa.string(),
                  "boolean": pa.bool_(), "binary": pa.binary(), "array<int>": pa.list_(pa.int32())}
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, limit=chunk_bytes):
             made = function(chunk.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [chunk.column(c) for c in kept]
