@@ -142,6 +142,13 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert top_k.top_k(queries, vectors.where("false"), 5).count() == 0
 
 
+def test_search_never_broadcasts_copies_of_vectors(spark):
+    vectors = top_k.whole_vectors(spark.range(40).selectExpr("id as vec_id", "array(double(id), 1.0D) as embedding"))
+    found = top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, 5)
+    assert found.count() == 10
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_scores_too_large_for_floats():
     big = np.array([[2.0 ** 40, 1.0], [2.0 ** 40, 2.0], [0.0, 0.0]])
     found = list(top_k.best_of_shard(np.array([[2.0 ** 20, 1.0]]), np.array([9]), big, np.arange(3), 2))
