@@ -107,3 +107,17 @@ def test_late_orders_give_one_alert_each(spark, scratch):
     assert alerts() == want
     land(7, ("silent", "Placed", 0, {}))
     assert alerts() == want
+
+
+def test_late_orders_of_one_bucket_have_their_own_days(spark, scratch, monkeypatch):
+    monkeypatch.setattr(order_alerts.stuck_orders, "__defaults__", (1,))
+    tables = Tables(spark, write_exports(scratch + "/in", customers=[customer("c")], products=[product("p")]))
+    lake = Lake(scratch + "/lake")
+    for name in ("customers", "products"):
+        promote(spark, tables.raw_of, lake, name)
+    for day, rows in ((1, [("a", 1), ("b", 2), ("c", 8)]), (3, [("d", 1)]), (5, [("e", 9)])):
+        write_daily_file(scratch + "/orders", "orders", f"2024-01-0{day}.parquet", [
+            order(i, "c", "p", status="Placed", estimated_delivery_days=days) for i, days in rows])
+        order_alerts.run_stuck_orders(spark, scratch + "/orders", lake, scratch + "/sink", scratch + "/checkpoint")
+    rows = spark.read.schema(order_alerts.STUCK).parquet(scratch + "/sink").collect()
+    assert sorted((r.order_id, r.due_date.day) for r in rows) == [("a", 2), ("b", 3), ("d", 4)]
