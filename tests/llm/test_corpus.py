@@ -69,6 +69,17 @@ def test_language_models(docs, no_docs, spark):
     assert language.with_language(no_docs, language.learn(no_docs)).count() == 0
 
 
+def test_language_limit_follows_from_all_documents(spark):
+    # Made-up text: many short documents of one word, and a long one, in a language of its own, of random letters.
+    draw = np.random.default_rng(6)
+    long = "".join(map(chr, draw.integers(0x4E00, 0x9F00, 21_000)))
+    rows = [(i, "water", "en") for i in range(100)] + [(100, long, "zh")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn(docs)
+    right = model.entropies([long])[0, model.languages.index("zh")]
+    assert 1.25 * right <= model.limit <= 1.25 * (right + 1 / language.STEPS)
+
+
 def test_rare_language_beside_millions_of_grams(spark):
     # Made-up text: random Chinese characters, every 4-gram of which occurs twice.
     draw = np.random.default_rng(5)
