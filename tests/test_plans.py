@@ -54,3 +54,20 @@ def test_latest_dates_fail_without_a_dated_file(spark, scratch):
     src = write_exports(scratch, customers=[customer("c1", file="tmp.parquet")])
     with pytest.raises(Exception, match="no dated Bronze file for"):
         B.latest_partition_dates(spark, src).collect()
+
+
+@pytest.mark.parametrize("report", [R.delivered_orders])
+def test_whole_orders_are_shuffled_once_and_sorted_after_it(spark, scratch, report):
+    from rows import customer, order, product, write_exports
+
+    src = write_exports(scratch, customers=[customer("c1"), customer("c2", file="2024-01-02.parquet")], products=[product("p1")],
+                        orders=[order("o1"), order("o2", cid="c2"), order("o3", cid=None), order("o4", pid="gone"),
+                                order("o5", cid="c2", file="2024-01-03.parquet")])
+    df = report(spark, src)
+    plan = _plan(df)
+    # Neither customers nor products deal out the orders, and what a task has read isn't sorted.
+    assert "hashpartitioning(customer_id" not in plan and "hashpartitioning(product_id" not in plan
+    assert plan.count("hashpartitioning(order_id") == 1
+    assert plan.rindex("Sort [order_id") < plan.index("hashpartitioning(order_id")
+    if report is R.delivered_orders:
+        assert {r["order_id"] for r in df.collect()} == {"o1", "o5"}
