@@ -67,7 +67,10 @@ def test_files_of_the_masked_copy_hold_no_personal_columns(spark, scratch):
     lake = Lake(scratch + "/lake")
     for name in ("customers", "products", "orders", "payments", "returns"):
         promote(spark, tables.raw_of, lake, name)
+    plan = masking.masked_rows(spark, lake, "customers", b"of the test")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "REBALANCE" not in plan
     masking.write_masked(spark, lake, scratch + "/copy", b"of the test")
+    assert len(glob.glob(scratch + "/copy/customers/partition_date=*/*.parquet")) == 1
     assert masking.read_masked(spark, scratch + "/copy", "customers").first().city == "Pune"
     files = glob.glob(scratch + "/copy/**/*.parquet", recursive=True)
     assert files
