@@ -13,7 +13,7 @@ from retaillake.plans.lake import (
 from retaillake.plans.landing import landed_rows, load_landing
 from retaillake.plans.tables import Tables
 from retaillake.sources.bronze import latest_batch_date, read_daily_files, read_raw
-from rows import T0, customer, order, product, write_daily_file, write_exports
+from rows import T0, customer, order, payment, product, write_daily_file, write_exports
 
 D1, D2 = "2024-01-01.parquet", "2024-01-02.parquet"
 
@@ -428,3 +428,19 @@ def test_settlement_and_stock_by_hand(spark, scratch):
     assert stock == {"p1": (4, 5, dt.date(2024, 1, 2)), "p2": (None, 1, None), "p3": (50, 0, None)}
     rates = {r[0]: tuple(r[1:]) for r in customer_repeat_purchase_rate(spark, src).collect()}
     assert rates == {dt.date(2023, 6, 1): (1, 1, 1.0), None: (1, 0, 0.0)}
+
+
+def test_promotion_keeps_no_copy_of_bronze(spark, scratch):
+    import glob
+
+    from retaillake.session import shared_dir
+
+    def copies():
+        return set(glob.glob(shared_dir(spark).removeprefix("file:") + "/checked-rows-*"))
+
+    before = copies()
+    t = Tables(spark, write_exports(scratch + "/in", payments=[payment("a"), payment("b", amount=-1.0)]))
+    lake = Lake(scratch + "/lake")
+    promote(spark, t.raw_of, lake, "payments")
+    assert copies() == before
+    assert [r.payment_id for r in read_silver(spark, lake, "payments").collect()] == ["a"]
