@@ -56,7 +56,8 @@ def test_latest_dates_fail_without_a_dated_file(spark, scratch):
         B.latest_partition_dates(spark, src).collect()
 
 
-@pytest.mark.parametrize("report", [R.delivered_orders, R.approx_order_total_quantiles, R.daily_category_revenue])
+@pytest.mark.parametrize("report", [R.delivered_orders, R.approx_order_total_quantiles, R.daily_category_revenue,
+                                    R.order_status_daily_counts])
 def test_whole_orders_are_shuffled_once_and_sorted_after_it(spark, scratch, report):
     from rows import customer, order, product, write_exports
 
