@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from retaillake.functions.draws import h
-from retaillake.operators.dedupe import pick_survivors, repeated_keys
+from retaillake.operators import dedupe
+from retaillake.operators.dedupe import keep_one, pick_survivors, repeated_keys
 from retaillake.operators.sampling import attach_random_parent, dense_index, exact_sample, exact_size
 
 
@@ -21,6 +22,21 @@ def test_pick_survivors_independent_of_partitioning(spark):
         assert {tuple(r) for r in got} == want
 
 
+@pytest.mark.parametrize("most", [4_000_000, 1])
+def test_rows_of_single_keys_stay_where_they_are(spark, monkeypatch, most):
+    monkeypatch.setattr(dedupe, "MOST_HASHES", most)
+    # Every tenth key has two rows, and two rows have none.
+    rows = spark.range(0, 1100, 1, 4).select(
+        F.when(F.col("id") < 1098, F.when(F.col("id") < 1000, F.col("id")).otherwise((F.col("id") - 1000) * 10).cast("string")).alias("k"),
+        F.col("id").alias("n"), F.spark_partition_id().alias("read_in"))
+    got = keep_one(rows, ["k"], ["n"]).withColumn("left_in", F.spark_partition_id()).collect()
+    assert sorted(map(str, (r[:3] for r in got))) == sorted(
+        str(tuple(r)) for r in pick_survivors(rows, ["k"], ["n"]).collect())
+    assert len(got) == 1001
+    if most > 1:
+        assert sum(r["read_in"] == r["left_in"] for r in got) >= 900
+
+
 def test_repeated_keys_counts_distinct_rows(spark):
     rows = [("k1", 1.0, dt.date(2024, 1, 1)), ("k1", 1.0, dt.date(2024, 1, 1)),
             ("k1", float("nan"), dt.date(2024, 1, 3)), ("k1", float("nan"), dt.date(2024, 1, 3)),
