@@ -72,3 +72,27 @@ def test_whole_orders_are_shuffled_once_and_sorted_after_it(spark, scratch, repo
     assert plan.rindex("Sort [order_id") < plan.index("hashpartitioning(order_id")
     if report is R.delivered_orders:
         assert {r["order_id"] for r in df.collect()} == {"o1", "o5"}
+
+
+def test_a_days_promotion_does_not_shuffle_the_history(spark, scratch, monkeypatch):
+    from retaillake.plans import lake as L
+    from rows import customer, write_exports
+
+    days = [f"2024-01-0{d}.parquet" for d in range(1, 5)]
+    src = write_exports(scratch, customers=[customer(f"c{i}", file=f) for f in days for i in range(3)]
+                        + [customer(f"{f}-{i}", file=f) for f in days for i in range(3)])
+    lake = L.Lake(f"{scratch}/lake")
+    L.append_bronze(Tables(spark, src).raw("customers"), lake, "customers")
+    L.promote(spark, L.store_raw_of(spark, lake), lake, "customers")
+    kept = []
+    monkeypatch.setattr(L, "stored", lambda df, label: kept.append((label, df)) or df)
+    last = dt.date(2024, 1, 4)
+    L.promote(spark, L.store_raw_of(spark, lake), lake, "customers", last, last)
+    seen = dict(kept)["seen-earlier"]
+    assert {r[0] for r in seen.collect()} == {"c0", "c1", "c2"}
+    assert "Exchange hashpartitioning" not in _plan(seen)
+    silver = L.read_silver(spark, lake, "customers")
+    assert {r[0] for r in silver.where(F.col("partition_date") == last).select("customer_id").collect()} == {
+        f"2024-01-04.parquet-{i}" for i in range(3)}
+    # Silver is written from Bronze that is stored by date, and both are compressed well.
+    assert silver.count() == 15 and all(f.endswith(".zstd.parquet") for f in silver.where("partition_date < '2024-01-04'").inputFiles())
