@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retaillake.functions.draws import h
 from retaillake.operators import dedupe
-from retaillake.operators.dedupe import keep_one, pick_survivors, repeated_keys
+from retaillake.operators.dedupe import keep_one, key_hash, pick_survivors, repeated_hashes, repeated_keys
 from retaillake.operators.sampling import attach_random_parent, dense_index, exact_sample, exact_size
 
 
@@ -37,6 +37,16 @@ def test_rows_of_single_keys_stay_where_they_are(spark, monkeypatch, most):
         assert sum(r["read_in"] == r["left_in"] for r in got) >= 900
 
 
+def test_repeated_hashes_are_found_without_a_hash_table(spark):
+    df = spark.createDataFrame([("a",), ("a",), ("a",), ("b",), (None,), (None,), ("c",), ("c",)], "k string")
+    found = repeated_hashes(df, ["k"])
+    # A table of groups would hold every key that a task meets; sorted rows can be spilled.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+    want = df.where("k is null or k in ('a', 'c')").distinct().select(key_hash(["k"]))
+    assert sorted(r[0] for r in found.collect()) == sorted(r[0] for r in want.collect())
+
+
 def test_repeated_keys_counts_distinct_rows(spark):
     rows = [("k1", 1.0, dt.date(2024, 1, 1)), ("k1", 1.0, dt.date(2024, 1, 1)),
             ("k1", float("nan"), dt.date(2024, 1, 3)), ("k1", float("nan"), dt.date(2024, 1, 3)),
