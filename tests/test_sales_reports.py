@@ -55,6 +55,18 @@ def test_pairs_count_customers_set_apart(spark, tables):
     assert sales_reports.products_bought_together(spark, tables, least=3).count() == 0
 
 
+def test_rare_pairs_are_dropped_where_they_are_counted(spark, tables):
+    plan = sales_reports.products_bought_together(spark, tables, least=2)._jdf.queryExecution().executedPlan().toString()
+    # Pairs are counted by numbers and filtered before they meet a product's long id.
+    assert "hashpartitioning(product_" not in plan and "hashpartitioning(a#" in plan
+    # Products 1 and 2 share the buyer of bit 1, who isn't in the baskets; 1 and 3 share none.
+    bits = {1: 0b11, 2: 0b01, 3: 0b00}
+    baskets = spark.createDataFrame([(c, n, bits[n]) for c, ns in {"x": [3, 1, 2], "y": [1, 3]}.items() for n in ns],
+                                    "customer_id string, number long, bits long")
+    assert _rows(sales_reports.frequent_pairs(baskets, 2)) == [(1, 2, 2), (1, 3, 2)]
+    assert _rows(sales_reports.frequent_pairs(baskets, 3)) == []
+
+
 def test_cube_totals(spark, tables):
     cube = sales_reports.sales_cube(spark, tables)
     total, = cube.where("not by_date and not by_category and not by_city").collect()
